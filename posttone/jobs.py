@@ -5,6 +5,10 @@ DataFrame.  Jobs that store results (the posts table, its quarantine,
 exports, layouts, models) write them under the shared folder named by
 ``spark.checkpoint.dir``; report jobs read the stored posts table and run
 the backfill first when it does not exist yet.
+
+Input tables: ``post_messages`` (raw topic records), ``labelled_posts``
+(hand-labelled posts), ``tweets`` (live-client deliveries), ``lexicon`` and
+``track_rules``.
 """
 
 from __future__ import annotations
@@ -12,13 +16,32 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from posttone.plans import reports
+from posttone.functions import text as text_fns
+from posttone.functions.labels import classify_polarity
+from posttone.ml import features as ml_features
+from posttone.ml import model as ml_model
+from posttone.operators.custom import word_balance_scorer
+from posttone.operators.dedupe import dedupe_posts as dedupe_accepted
+from posttone.operators.dedupe import duplicate_post_ids as duplicates_of
+from posttone.operators.enrich import add_text_features, enrich
+from posttone.operators.lexicon import lexicon_entries as prepare_entries
+from posttone.operators.parse import decode_messages as decode_records
+from posttone.operators.scoring import add_scores
+from posttone.operators.tracking import normalize_tweets as normalize_deliveries
+from posttone.plans import evaluation, layout, records, reports, tweets
 from posttone.plans.context import Dataset
-from posttone.plans.ingest import IngestResult, ingest_messages
-from posttone.sources.store import KeyedTable
+from posttone.plans.ingest import IngestResult, checked_records, ingest_messages, rejected_records
+from posttone.plans.publish import labelled_messages, publish
+from posttone.sources import jdbc, jsonl
+from posttone.sources.store import KeyedTable, now_utc, path_exists, posts_table, quarantine_table
+from posttone.sources.tables import LABELLED_POSTS, LEXICON, TRACK_RULES, TWEETS
 
 UTC = dt.timezone.utc
+MERGE_CUTOFF = dt.datetime(2025, 5, 1, tzinfo=UTC)
+RANGE_LO = dt.datetime(2025, 4, 1, tzinfo=UTC)
+RANGE_HI = dt.datetime(2025, 4, 8, tzinfo=UTC)
 
 
 def backfill(ds: Dataset) -> IngestResult:
@@ -34,6 +57,143 @@ def stored_posts(ds: Dataset) -> DataFrame:
     return store.read()
 
 
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_posts(Dataset(spark, data_dir))
+
+
+# ------------------------------------------------------------ topic records
+
+
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's value bytes as a UTF-8 string, with its topic position."""
+    return decode_records(Dataset(spark, data_dir).messages())
+
+
+def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record parsed against the six-field wire schema."""
+    return records.parsed_view(Dataset(spark, data_dir).messages())
+
+
+def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's wire timestamp parsed to a UTC instant (null if invalid)."""
+    return records.event_times(Dataset(spark, data_dir).messages())
+
+
+def check_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's first broken store constraint, or null when accepted."""
+    return records.reject_reasons(Dataset(spark, data_dir).messages())
+
+
+def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write rejected records to the quarantine table and read it back."""
+    ds = Dataset(spark, data_dir)
+    quarantine = ds.quarantine()
+    quarantine.append_unseen(rejected_records(checked_records(ds.messages())))
+    return quarantine.read()
+
+
+def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest accepted record per id, with the number of distinct copies."""
+    rows = checked_records(Dataset(spark, data_dir).messages())
+    return dedupe_accepted(rows.where(F.col("reject_reason").isNull()))
+
+
+def duplicate_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids carried by several accepted records: resends versus conflicts."""
+    rows = checked_records(Dataset(spark, data_dir).messages())
+    return duplicates_of(rows.where(F.col("reject_reason").isNull()))
+
+
+def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct accepted record enriched, without deduplication by id."""
+    ds = Dataset(spark, data_dir)
+    accepted = records.accepted_distinct(
+        ds.messages(),
+        ["id", "text", "username", "timestamp", "like_count", "retweet_count"],
+    )
+    return enrich(accepted, ["kpartition", "koffset"], ds.scorer())
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.late_arrivals(Dataset(spark, data_dir).messages(), 3600.0)
+
+
+def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.lateness_quantiles(Dataset(spark, data_dir).messages())
+
+
+def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.formatted_event_times(Dataset(spark, data_dir).messages())
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.reject_reason_counts(Dataset(spark, data_dir).messages())
+
+
+# ----------------------------------------------------------- text functions
+
+
+def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.post_texts(Dataset(spark, data_dir).messages())
+
+
+def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _post_texts(spark, data_dir)
+    return t.select("id", text_fns.strip_urls("text").alias("stripped"))
+
+
+def strip_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _post_texts(spark, data_dir)
+    return t.select("id", text_fns.strip_mentions("text").alias("stripped"))
+
+
+def strip_hash_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _post_texts(spark, data_dir)
+    return t.select("id", text_fns.strip_hash_marks("text").alias("stripped"))
+
+
+def strip_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _post_texts(spark, data_dir)
+    return t.select("id", text_fns.strip_symbols("text").alias("stripped"))
+
+
+def normalize_space_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _post_texts(spark, data_dir)
+    return t.select("id", text_fns.normalize_space_case("text").alias("normalized"))
+
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _post_texts(spark, data_dir)
+    return t.select("id", text_fns.clean_text("text").alias("clean_text"))
+
+
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _post_texts(spark, data_dir)
+    return t.select("id", text_fns.tokenize(text_fns.clean_text("text")).alias("tokens"))
+
+
+def lexicon_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring lexicon, one entry per normalized word."""
+    return prepare_entries(Dataset(spark, data_dir).table(LEXICON))
+
+
+def _scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    featured = add_text_features(records.post_texts(ds.messages()))
+    return add_scores(featured, ["id"], ds.scorer())
+
+
+def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity and subjectivity of each stored post's tokens."""
+    return _scored_texts(spark, data_dir).select("id", "polarity", "subjectivity")
+
+
+def classify_polarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's rounded polarity and its label."""
+    scored = _scored_texts(spark, data_dir)
+    return scored.select("id", "polarity", classify_polarity("polarity").alias("label"))
+
+
 # ---------------------------------------------------------------- ingestion
 
 
@@ -44,12 +204,333 @@ def batch_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.posts().read()
 
 
+def merge_new_posts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
+    """Upsert: store records before ``cutoff``, then append the later ones.
+
+    Returns exactly the rows the second step appended.  Each run uses its
+    own store folder, so the result does not depend on earlier runs.
+    """
+    ds = Dataset(spark, data_dir)
+    folder = ds.fresh_out("merge")
+    store = posts_table(spark, f"{folder}/posts")
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    messages = ds.messages()
+    at = F.col("broker_time") < F.lit(cutoff)
+    ingest_messages(messages.where(at), ds.scorer(), store, quarantine)
+    merged_at = now_utc()
+    ingest_messages(messages.where(~at), ds.scorer(), store, quarantine, ingested_at=merged_at)
+    return store.read().where(F.col("ingested_at") == F.lit(merged_at))
+
+
 # ------------------------------------------------------------------ reports
 
 
 def post_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.post_count(stored_posts(Dataset(spark, data_dir)))
+    return reports.post_count(_posts(spark, data_dir))
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.label_summary(stored_posts(Dataset(spark, data_dir)))
+    return reports.label_summary(_posts(spark, data_dir))
+
+
+def label_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the label summary as the SQL view ``post_summary``."""
+    reports.register_summary_view(_posts(spark, data_dir), "post_summary")
+    return spark.sql("SELECT label, total, avg_polarity FROM post_summary")
+
+
+def sentiment_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sentiment_by_window(_posts(spark, data_dir), "1 hour")
+
+
+def daily_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_label_share(_posts(spark, data_dir))
+
+
+def engagement_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.engagement_by_label(_posts(spark, data_dir))
+
+
+def author_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.author_label_summary(_posts(spark, data_dir))
+
+
+def top_negative_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_negative_authors(_posts(spark, data_dir), 10)
+
+
+def approx_distinct_authors_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_authors_by_label(_posts(spark, data_dir))
+
+
+def polarity_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.polarity_quantiles_by_label(_posts(spark, data_dir))
+
+
+def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.filter_time_range(_posts(spark, data_dir), RANGE_LO, RANGE_HI)
+
+
+def filter_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.filter_label(_posts(spark, data_dir), ("negative",))
+
+
+def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.preview_posts(_posts(spark, data_dir), 10)
+
+
+def keyword_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return tweets.keyword_sentiment_summary(stored_posts(ds), ds.table(TRACK_RULES))
+
+
+# ------------------------------------------------------- layouts and sinks
+
+
+def posts_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored posts partitioned by event date; read them back."""
+    ds = Dataset(spark, data_dir)
+    path = ds.fresh_out("layout")
+    layout.write_layout(stored_posts(ds), path)
+    return layout.read_layout(spark, path)
+
+
+def export_posts_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored posts as JSON Lines; read the folder back."""
+    ds = Dataset(spark, data_dir)
+    path = ds.fresh_out("export")
+    jsonl.write_posts_jsonl(stored_posts(ds), path)
+    return jsonl.read_posts_jsonl(spark, path).drop(jsonl.CORRUPT_LINE)
+
+
+def jdbc_append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored posts to an embedded database table, twice.
+
+    The second append adds nothing.  The embedded database lives in this
+    process only; point ``JdbcTarget`` at a shared server in production.
+    """
+    ds = Dataset(spark, data_dir)
+    folder = ds.fresh_out("jdbc")
+    target = jdbc.JdbcTarget(
+        url=f"jdbc:derby:{folder.removeprefix('file:')}/db;create=true",
+        table="posts",
+        driver="org.apache.derby.jdbc.EmbeddedDriver",
+    )
+    posts = stored_posts(ds)
+    jdbc.append_posts(posts, target)
+    jdbc.append_posts(posts, target)
+    return jdbc.read_posts(spark, target)
+
+
+# --------------------------------------------------------------- evaluation
+
+
+def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return evaluation.predict_labels(ds.table(LABELLED_POSTS), ds.scorer())
+
+
+def label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.label_accuracy(_predicted(spark, data_dir))
+
+
+def accuracy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.accuracy_gate(label_accuracy(spark, data_dir), 0.70)
+
+
+def misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.misclassified(_predicted(spark, data_dir))
+
+
+def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.label_confusion(_predicted(spark, data_dir))
+
+
+def label_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.label_precision_recall(_predicted(spark, data_dir))
+
+
+def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = Dataset(spark, data_dir).table(LABELLED_POSTS)
+    return evaluation.evaluation_sample(labelled, 5000).select(
+        "post_id", "text", "expected_label"
+    )
+
+
+def error_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    sample = evaluation.evaluation_sample(ds.table(LABELLED_POSTS), 5000)
+    return evaluation.error_examples(evaluation.predict_labels(sample, ds.scorer()))
+
+
+def validate_sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the first 5,000 labelled posts; report accuracy and the gate.
+
+    The labelled posts are read through the fixed seven-field schema, as
+    they arrive in JSON Lines.
+    """
+    ds = Dataset(spark, data_dir)
+    labelled = _labelled_with_fixed_schema(ds.table(LABELLED_POSTS))
+    return evaluation.validate(labelled, ds.scorer(), 5000).report
+
+
+def _labelled_with_fixed_schema(labelled: DataFrame) -> DataFrame:
+    return labelled.select(
+        F.col("post_id").cast("bigint").alias("post_id"),
+        F.col("text").cast("string").alias("text"),
+        F.col("user").cast("string").alias("user"),
+        F.col("timestamp").cast("string").alias("timestamp"),
+        F.col("like_count").cast("bigint").alias("like_count"),
+        F.col("retweet_count").cast("bigint").alias("retweet_count"),
+        F.col("expected_label").cast("string").alias("expected_label"),
+    )
+
+
+def read_labelled_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write labelled posts as JSON Lines and read them back, fixed schema."""
+    ds = Dataset(spark, data_dir)
+    path = ds.fresh_out("labelled-jsonl")
+    jsonl.write_labelled_jsonl(ds.table(LABELLED_POSTS), path)
+    return jsonl.read_labelled_jsonl(spark, path).drop(jsonl.CORRUPT_LINE)
+
+
+def publish_labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish labelled posts offline as text records; return the messages."""
+    ds = Dataset(spark, data_dir)
+    messages = labelled_messages(ds.table(LABELLED_POSTS))
+    publish(messages.select("key", "value"), folder=ds.fresh_out("published"))
+    return messages.select("id", "value")
+
+
+def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish labelled posts offline and report sent, failed and rate."""
+    ds = Dataset(spark, data_dir)
+    messages = labelled_messages(ds.table(LABELLED_POSTS))
+    report = publish(messages.select("key", "value"), folder=ds.fresh_out("published"))
+    return spark.createDataFrame(
+        [(report.sent, report.failed, report.seconds, report.rate)],
+        "sent bigint, failed bigint, seconds double, rate double",
+    )
+
+
+# ------------------------------------------------------------------- tweets
+
+
+def normalize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery as a wire post, redeliveries included."""
+    return normalize_deliveries(Dataset(spark, data_dir).table(TWEETS))
+
+
+def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    posts = tweets.delivered_posts(ds.table(TWEETS))
+    return tweets.tracked_pairs(posts, ds.table(TRACK_RULES))
+
+
+def cap_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = tweets.delivered_posts(Dataset(spark, data_dir).table(TWEETS))
+    return tweets.capped_ids(posts, 1000)
+
+
+def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked, capped tweets as wire messages, published offline."""
+    ds = Dataset(spark, data_dir)
+    out = tweets.ingest_tweets(ds.table(TWEETS), ds.table(TRACK_RULES), 1000)
+    path = ds.fresh_out("tweets-published")
+    out.write.parquet(path)
+    stored = spark.read.parquet(path)
+    publish(stored.select(F.lit(None).cast("string").alias("key"), "value"), folder=f"{path}-messages")
+    return stored
+
+
+def tracked_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return tweets.tracked_tweet_sentiment(ds.table(TWEETS), ds.table(TRACK_RULES), ds.scorer())
+
+
+# ----------------------------------------------------------------------- ML
+
+
+def ml_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_features.ml_words(Dataset(spark, data_dir).table(LABELLED_POSTS))
+
+
+def ml_hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    words = ml_features.ml_words(Dataset(spark, data_dir).table(LABELLED_POSTS))
+    return ml_features.hashed_counts(words)
+
+
+def ml_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = Dataset(spark, data_dir).table(LABELLED_POSTS)
+    words = ml_features.ml_words(labelled)
+    posts = labelled.where(F.col("text").isNotNull()).count()
+    return ml_features.idf_weights(ml_features.hashed_counts(words), posts)
+
+
+def saved_model_path(ds: Dataset) -> str:
+    """The dataset's saved classifier, fitted and saved on first use."""
+    path = ds.out("model")
+    if not path_exists(ds.spark, path):
+        ml_model.save(ml_model.fit(ds.table(LABELLED_POSTS)), path)
+    return path
+
+
+def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the classifier, save it, reload it and label every post with text."""
+    ds = Dataset(spark, data_dir)
+    path = ds.fresh_out("model")
+    ml_model.save(ml_model.fit(ds.table(LABELLED_POSTS)), path)
+    reloaded = ml_model.load(path)
+    return ml_model.predict(reloaded, ds.table(LABELLED_POSTS), "post_id")
+
+
+def predict_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    model = ml_model.load(saved_model_path(ds))
+    return ml_model.predict(model, stored_posts(ds), "id")
+
+
+def validate_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    model = ml_model.load(saved_model_path(ds))
+    labelled = ds.table(LABELLED_POSTS)
+    predicted = ml_model.predict(model, labelled, "post_id").join(
+        labelled.select("post_id", "expected_label"), "post_id"
+    )
+    rows = predicted.withColumnRenamed("predicted_label", "label")
+    acc = evaluation.label_accuracy(rows)
+    return acc.select(
+        "total", "correct", "accuracy", (F.col("accuracy") >= 0.70).alias("passed")
+    )
+
+
+def model_lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    posts = stored_posts(ds)
+    model = ml_model.load(saved_model_path(ds))
+    predicted = ml_model.predict(model, posts, "id")
+    joined = posts.select("id", "label").join(predicted, "id", "left")
+    agg = joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("predicted_label") == F.col("label")).alias("agree"),
+    )
+    return agg.withColumn("agree_share", F.col("agree") / F.col("posts"))
+
+
+# -------------------------------------------------------------- extensions
+
+
+def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with a user-supplied scorer; report the label summary.
+
+    The example scorer counts positive and negative lexicon words; parsing,
+    cleaning, storage and reports are unchanged.
+    """
+    ds = Dataset(spark, data_dir)
+    folder = ds.fresh_out("custom-scorer")
+    store = posts_table(spark, f"{folder}/posts")
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    scorer = word_balance_scorer(ds.lexicon())
+    ingest_messages(ds.messages(), scorer, store, quarantine)
+    return reports.label_summary(store.read())
+

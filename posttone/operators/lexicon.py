@@ -79,8 +79,3 @@ class Lexicon:
     def table(self) -> DataFrame:
         """The entries, hinted for broadcast when their size allows it."""
         return F.broadcast(self.entries) if self.broadcastable else self.entries
-
-    def negated(self) -> "Lexicon":
-        """The same entries with every polarity negated."""
-        flipped = self.entries.withColumn("polarity", -F.col("polarity"))
-        return Lexicon(flipped, self.size, self.broadcastable)
