@@ -72,7 +72,10 @@ class Lexicon:
     def prepare(
         cls, lexicon: DataFrame, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
     ) -> "Lexicon":
-        entries = lexicon_entries(lexicon)
+        # The prepared entries are small and joined several times per
+        # scoring pass; caching them avoids re-reading and re-normalizing
+        # the source table for every join.
+        entries = lexicon_entries(lexicon).cache()
         size = entries.count()
         return cls(entries, size, size <= max_broadcast_entries)
 

@@ -36,7 +36,7 @@ class Dataset:
         return tables.read_table(self.spark, self.data_dir, name)
 
     def messages(self) -> DataFrame:
-        return tables.read_messages(self.spark, self.data_dir)
+        return tables.spread(tables.read_messages(self.spark, self.data_dir))
 
     def lexicon(self) -> Lexicon:
         if self._lexicon is None:

@@ -51,6 +51,13 @@ def checked_records(messages: DataFrame) -> DataFrame:
     return checked_messages(messages, keep=("broker_time", "value"))
 
 
+def lean_checked(messages: DataFrame) -> DataFrame:
+    """Checked records keeping raw bytes only where a reject needs them."""
+    checked = checked_records(messages)
+    keep_raw = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    return checked.withColumn("value", keep_raw)
+
+
 def accepted_records(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reject_reason").isNull())
 
@@ -70,13 +77,17 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     )
 
 
-def posts_to_store(checked: DataFrame, scorer: Scorer) -> DataFrame:
-    """Enriched posts, one per id, chosen by earliest arrival."""
+def first_posts(checked: DataFrame) -> DataFrame:
+    """The earliest-arriving accepted record per id, parsed fields only."""
     accepted = accepted_records(checked).select(
         "kpartition", "koffset", "broker_time", *PARSED_FIELDS
     )
-    firsts = first_arrivals(accepted).drop("broker_time", "kpartition", "koffset")
-    return enrich(firsts, ["id"], scorer)
+    return first_arrivals(accepted).drop("broker_time", "kpartition", "koffset")
+
+
+def posts_to_store(checked: DataFrame, scorer: Scorer) -> DataFrame:
+    """Enriched posts, one per id, chosen by earliest arrival."""
+    return enrich(first_posts(checked), ["id"], scorer)
 
 
 def ingest_messages(
@@ -88,7 +99,9 @@ def ingest_messages(
     strict: bool = False,
 ) -> IngestResult:
     """Quarantine rejects and append unseen posts; idempotent on rerun."""
-    checked = checked_records(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once, read by the counts, the quarantine and the posts.
+    checked = lean_checked(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = None
     try:
         counts = checked.agg(
             F.count(F.lit(1)).alias("read"),
@@ -109,11 +122,16 @@ def ingest_messages(
             quarantined = quarantine.append_unseen(rejected_records(checked))
         written = 0
         if accepted:
-            enriched = posts_to_store(checked, scorer)
+            # The scorer and the posts it is joined back to both start from
+            # the deduplicated posts: keep them so the dedupe runs once.
+            firsts = first_posts(checked).persist(StorageLevel.MEMORY_AND_DISK)
+            enriched = enrich(firsts, ["id"], scorer)
             written = posts.append_unseen(stamp_ingestion(enriched, ingested_at or now_utc()))
         return IngestResult(read, accepted, rejected, quarantined, written)
     finally:
         checked.unpersist()
+        if firsts is not None:
+            firsts.unpersist()
 
 
 def new_posts(
