@@ -47,38 +47,50 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_json_post(json_str: Column) -> tuple[Column, Column]:
-    """Parse a JSON string against the wire schema.
-
-    Returns the parsed struct (null for empty or non-object input) and an
-    ``is_object`` flag.  Wrongly typed fields come back null with the
-    struct's corrupt-record field set; whether the value was a JSON object
-    at all is only re-checked for those flagged rows, so clean records are
-    parsed once.
+def parse_json_post(json_str: Column) -> Column:
+    """Parse a JSON string against the wire schema (null for empty input).
+
+    Wrongly typed fields come back null with the struct's corrupt-record
+    field set.
+    """
+    return F.from_json(json_str, _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def is_json_object(post: Column, json_str: Column) -> Column:
+    """Whether the value was one JSON object.
+
+    Only records flagged corrupt are parsed a second time (for their keys),
+    so clean records are parsed once.
     """
-    post = F.from_json(json_str, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    is_object = F.when(post.isNull(), F.lit(False)).when(
-        post[CORRUPT_FIELD].isNull(), F.lit(True)
-    ).otherwise(F.json_object_keys(json_str).isNotNull())
-    return post, is_object
+    return (
+        F.when(post.isNull(), F.lit(False))
+        .when(post[CORRUPT_FIELD].isNull(), F.lit(True))
+        .otherwise(F.json_object_keys(json_str).isNotNull())
+    )
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each record into the flat wire fields, ``user`` as ``username``.
 
     Output columns: kpartition, koffset, the parsed fields, ``malformed``
-    (true for any non-empty value that is not a clean wire object) and
-    ``is_object``; plus any extra message columns named in ``keep``.
+    (true for any non-empty value that is not a clean wire object),
+    ``is_object`` and ``has_bytes``; plus any extra message columns named in
+    ``keep``.
+
+    The parsed struct is produced by a generator (``inline`` of a one-element
+    array).  Filters on parsed fields then stay above it instead of being
+    pushed down with a copy of ``from_json`` per referenced field, so each
+    value is parsed once, after any repartitioning of the input.
     """
-    json_str = decode_value()
-    post, is_object = parse_json_post(json_str)
-    staged = messages.select(
+    decoded = messages.select(
         "kpartition",
         "koffset",
         *keep,
         F.length(F.col("value")).alias("_value_bytes"),
-        post.alias("_post"),
-        is_object.alias("is_object"),
+        decode_value().alias("_json"),
+    )
+    staged = decoded.select(
+        "*", F.inline(F.array(F.struct(parse_json_post(F.col("_json")).alias("_post"))))
     )
     has_bytes = F.coalesce(F.col("_value_bytes") > 0, F.lit(False))
     malformed = has_bytes & (
@@ -95,7 +107,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         F.col("_post.like_count").alias("like_count"),
         F.col("_post.retweet_count").alias("retweet_count"),
         malformed.alias("malformed"),
-        "is_object",
+        is_json_object(F.col("_post"), F.col("_json")).alias("is_object"),
         has_bytes.alias("has_bytes"),
     )
 

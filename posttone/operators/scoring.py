@@ -142,7 +142,9 @@ def add_scores(posts: DataFrame, keys: list[str], scorer: Scorer) -> DataFrame:
     has nothing to say about (posts without terms); they score 0.0.
     """
     scores = scorer(posts.select(*keys, "clean_text", "tokens"), keys)
-    return posts.join(scores, keys, "left").withColumns(
+    # Scores are one small row per scored post and usually share the posts'
+    # partitioning by key: hash them per partition instead of sorting both.
+    return posts.join(scores.hint("shuffle_hash"), keys, "left").withColumns(
         {
             "polarity": F.coalesce(F.col("polarity"), F.lit(0.0)),
             "subjectivity": F.coalesce(F.col("subjectivity"), F.lit(0.0)),
