@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,22 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_posts(Dataset(spark, data_dir))
 
 
+def materialized(ds: Dataset, name: str, shared: DataFrame, build) -> DataFrame:
+    """Write ``build(shared)`` under the run folder and return it read back.
+
+    ``shared`` feeds several branches of the result (for example the posts
+    and the scores joined back to them); it is persisted for the write so it
+    is computed once, and released before returning.
+    """
+    path = ds.fresh_out(name)
+    kept = shared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        build(kept).write.parquet(path)
+    finally:
+        kept.unpersist()
+    return ds.spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ topic records
 
 
@@ -111,7 +128,10 @@ def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         ds.messages(),
         ["id", "text", "username", "timestamp", "like_count", "retweet_count"],
     )
-    return enrich(accepted, ["kpartition", "koffset"], ds.scorer())
+    scorer = ds.scorer()
+    return materialized(
+        ds, "enriched", accepted, lambda rows: enrich(rows, ["kpartition", "koffset"], scorer)
+    )
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +150,11 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.reject_reason_counts(Dataset(spark, data_dir).messages())
 
 
+def reject_reasons_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts per topic partition, to find where bad input comes from."""
+    return records.reject_reasons_by_partition(Dataset(spark, data_dir).messages())
+
+
 # ----------------------------------------------------------- text functions
 
 
@@ -267,6 +292,11 @@ def polarity_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.polarity_quantiles_by_label(_posts(spark, data_dir))
 
 
+def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily label shares against their trailing seven-day mean."""
+    return reports.label_drift(_posts(spark, data_dir), 7)
+
+
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.filter_time_range(_posts(spark, data_dir), RANGE_LO, RANGE_HI)
 
@@ -445,7 +475,14 @@ def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
-    return tweets.tracked_tweet_sentiment(ds.table(TWEETS), ds.table(TRACK_RULES), ds.scorer())
+    delivered = tweets.delivered_posts(ds.table(TWEETS)).select("id", "text")
+    rules, scorer = ds.table(TRACK_RULES), ds.scorer()
+    return materialized(
+        ds,
+        "tracked-tweet-sentiment",
+        delivered,
+        lambda posts: tweets.tracked_post_sentiment(posts, rules, scorer),
+    )
 
 
 # ----------------------------------------------------------------------- ML

@@ -17,10 +17,14 @@ from posttone.operators.lexicon import Lexicon
 from posttone.operators.scoring import Scorer, lexicon_scorer
 from posttone.session import apply_defaults, dataset_key, run_id, work_dir
 from posttone.sources import tables
-from posttone.sources.store import KeyedTable, posts_table, quarantine_table
+from posttone.sources.store import KeyedTable, path_version, posts_table, quarantine_table
 
 STORE_VERSION = "v1"
 
+# Prepared lexicons per session and lexicon table version: jobs of one
+# session share one prepared (cached, counted) lexicon.
+_LEXICONS: dict[tuple, Lexicon] = {}
+
 
 @dataclass
 class Dataset:
@@ -40,7 +44,15 @@ class Dataset:
 
     def lexicon(self) -> Lexicon:
         if self._lexicon is None:
-            self._lexicon = Lexicon.prepare(self.table(tables.LEXICON))
+            path = tables.table_path(self.data_dir, tables.LEXICON)
+            key = (
+                self.spark.sparkContext.applicationId,
+                path,
+                path_version(self.spark, path),
+            )
+            if key not in _LEXICONS:
+                _LEXICONS[key] = Lexicon.prepare(self.table(tables.LEXICON))
+            self._lexicon = _LEXICONS[key]
         return self._lexicon
 
     def scorer(self) -> Scorer:

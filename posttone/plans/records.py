@@ -136,3 +136,19 @@ def reject_reason_counts(messages: DataFrame) -> DataFrame:
 def post_texts(messages: DataFrame) -> DataFrame:
     """``id`` and ``text`` of each stored post (earliest accepted per id)."""
     return first_posts(messages).select("id", "text")
+
+
+def reject_reasons_by_partition(messages: DataFrame) -> DataFrame:
+    """Per topic partition and outcome: distinct records and their share of
+    the partition, to find the producer or partition that sends bad input."""
+    outcomes = (
+        checked(messages)
+        .select(*POSITION, F.coalesce("reject_reason", F.lit(ACCEPTED)).alias("outcome"))
+        .dropDuplicates(POSITION)
+    )
+    counts = outcomes.groupBy("kpartition", "outcome").agg(F.count(F.lit(1)).alias("records"))
+    # At most a handful of outcomes per partition: a tiny window.
+    total = F.sum("records").over(Window.partitionBy("kpartition"))
+    return counts.select(
+        "kpartition", "outcome", "records", (F.col("records") / total).alias("share")
+    )

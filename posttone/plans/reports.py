@@ -165,3 +165,27 @@ def filter_label(posts: DataFrame, labels: tuple[str, ...] = (NEGATIVE,)) -> Dat
 def preview_posts(posts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` posts with least id (a top-n, not a full sort)."""
     return posts.select("id", "clean_text", "tokens", "label").orderBy("id").limit(n)
+
+
+def label_drift(posts: DataFrame, days: int = 7) -> DataFrame:
+    """Per UTC day and label: the label's share of the day's posts, its mean
+    share over the previous ``days`` days that had posts, and the difference.
+
+    Works on the per-day summary (at most three rows a day), so the windows
+    over days are small whatever the number of posts.
+    """
+    daily = daily_label_share(posts)
+    # Every label on every day with posts, so a label missing on a day
+    # counts as a share of 0 in later trailing means.
+    all_labels = F.array(*[F.lit(x) for x in (POSITIVE, NEUTRAL, NEGATIVE)])
+    grid = daily.select("day").distinct().select("day", F.explode(all_labels).alias("label"))
+    full = grid.join(daily.select("day", "label", "share"), ["day", "label"], "left").fillna(
+        0.0, subset=["share"]
+    )
+    trailing = Window.partitionBy("label").orderBy("day").rowsBetween(-days, -1)
+    return full.select(
+        "day",
+        "label",
+        "share",
+        F.avg("share").over(trailing).alias("trailing_share"),
+    ).withColumn("drift", F.col("share") - F.col("trailing_share"))

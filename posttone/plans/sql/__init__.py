@@ -48,6 +48,8 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "late_arrivals": (RECORDS, "late_arrivals"),
     "format_event_time": (RECORDS, "format_event_time"),
     "reject_reason_counts": (RECORDS, "reject_reason_counts"),
+    "reject_reasons_by_partition": (RECORDS, "reject_reasons_by_partition"),
+    "label_drift": (STORED_POSTS, "label_drift"),
     "strip_urls": (POST_TEXTS, "strip_urls"),
     "strip_mentions": (POST_TEXTS, "strip_mentions"),
     "strip_hash_marks": (POST_TEXTS, "strip_hash_marks"),

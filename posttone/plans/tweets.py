@@ -61,7 +61,11 @@ def ingest_tweets(tweets: DataFrame, rules: DataFrame, max_posts: int = 1000) ->
 
 def tracked_tweet_sentiment(tweets: DataFrame, rules: DataFrame, scorer: Scorer) -> DataFrame:
     """Label summary of delivered tweets per (rule, label); no cap."""
-    posts = delivered_posts(tweets).select("id", "text")
+    return tracked_post_sentiment(delivered_posts(tweets).select("id", "text"), rules, scorer)
+
+
+def tracked_post_sentiment(posts: DataFrame, rules: DataFrame, scorer: Scorer) -> DataFrame:
+    """Label summary per (rule, label) of wire posts ``(id, text)``."""
     labelled = label_text(posts, ["id"], scorer)
     pairs = track_keywords(labelled, rule_keywords(rules))
     joined = pairs.join(labelled.select("id", "polarity", "label"), "id")

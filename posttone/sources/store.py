@@ -29,6 +29,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def path_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(modification time, length) of a file or folder, to notice changes."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    return int(fs.getFileStatus(hadoop_path).getModificationTime()), int(summary.getLength())
+
+
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
