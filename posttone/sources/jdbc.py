@@ -87,9 +87,36 @@ def append_posts(posts: DataFrame, target: JdbcTarget) -> None:
     )
 
 
-def read_posts(spark: SparkSession, target: JdbcTarget) -> DataFrame:
-    """The table read back with the stored posts schema."""
-    df = _reader(spark, target, f"SELECT * FROM {target.table}").load()
+def read_table(spark: SparkSession, target: JdbcTarget, partitions: int | None = None) -> DataFrame:
+    """The raw table; with ``partitions``, read in id ranges in parallel."""
+    if not partitions:
+        return _reader(spark, target, f"SELECT * FROM {target.table}").load()
+    bounds = _reader(
+        spark, target, f'SELECT MIN("id") AS lo, MAX("id") AS hi FROM {target.table}'
+    ).load().toDF("lo", "hi").first()
+    if bounds["lo"] is None:
+        return _reader(spark, target, f"SELECT * FROM {target.table}").load()
+    r = (
+        spark.read.format("jdbc")
+        .option("url", target.url)
+        .option("dbtable", target.table)
+        .option("partitionColumn", '"id"')
+        .option("lowerBound", str(bounds["lo"]))
+        .option("upperBound", str(int(bounds["hi"]) + 1))
+        .option("numPartitions", str(partitions))
+    )
+    for k, v in target.properties().items():
+        r = r.option(k, v)
+    return r.load()
+
+
+def read_posts(spark: SparkSession, target: JdbcTarget, partitions: int | None = None) -> DataFrame:
+    """The table read back with the stored posts schema.
+
+    ``partitions`` splits the read into id ranges read in parallel, for
+    large tables.
+    """
+    df = read_table(spark, target, partitions)
     df = df.toDF(*[c.lower() for c in df.columns])
     tokens = (
         F.from_json(F.col("tokens"), T.ArrayType(T.StringType()))

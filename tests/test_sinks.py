@@ -77,6 +77,9 @@ def test_jdbc_append_is_idempotent(spark):
     jdbc.append_posts(posts, target)
     back = jdbc.read_posts(spark, target)
     assert _sorted(back) == _sorted(posts)
+    split = jdbc.read_posts(spark, target, partitions=3)
+    assert split.rdd.getNumPartitions() == 3
+    assert _sorted(split) == _sorted(posts)
 
 
 def test_keyed_table_appends_unseen_only(spark):

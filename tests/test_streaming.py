@@ -126,3 +126,35 @@ def test_live_and_windowed_summaries(spark, source, lexicon):
     windows = sorted(tuple(r) for r in dashboards.windowed_result(spark, out, ck).collect())
     batch = sorted(tuple(r) for r in sentiment_by_window(stored, "1 hour").collect())
     assert windows == batch
+
+
+def test_capped_stream_keeps_first_posts(spark):
+    from posttone.operators.tracking import normalize_tweets
+    from posttone.plans.tweets import cap_posts, delivered_posts
+    from posttone.sources.store import KeyedTable
+    from posttone.streaming.capped import run_until_full, start_capped_stream
+
+    # Tweets made up for the test, delivered in three files in arrival order;
+    # tweet 3 is delivered again in the second file.
+    rows = [
+        (i, f"text {i}", i % 4 or None, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i, seconds=1))
+        for i in range(12)
+    ]
+    rows.append((3, "text 3", 3, T0 + dt.timedelta(minutes=3), T0 + dt.timedelta(minutes=5, seconds=30)))
+    schema = "tweet_id bigint, text string, author_id bigint, created_at timestamp, received_at timestamp"
+    src = work_dir(spark, "tests", "tweets-" + run_id())
+    chunks = [rows[0:4], rows[4:8] + [rows[12]], rows[8:12]]
+    for n, chunk in enumerate(chunks):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{src}/chunk={n}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/chunk=*")
+    # Row-wise normalization on the stream; the capped writer keeps each
+    # post's first delivery per micro-batch and skips posts already kept.
+    posts = normalize_tweets(stream)
+    base = work_dir(spark, "tests", "capped-" + run_id())
+    kept = KeyedTable(spark, f"{base}/kept", posts.schema, ("id",))
+    query = start_capped_stream(posts.select(*posts.columns), kept, 6, f"{base}/ck", trigger=NOW)
+    run_until_full(query, kept, 6)
+    got = sorted(r["id"] for r in kept.read().collect())
+    batch = spark.read.parquet(f"{src}/chunk=*").drop("chunk")
+    expected = sorted(r["id"] for r in cap_posts(delivered_posts(batch), 6).collect())
+    assert got == expected == [0, 1, 2, 3, 4, 5]
