@@ -401,7 +401,9 @@ def validate_sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     """
     ds = Dataset(spark, data_dir)
     labelled = _labelled_with_fixed_schema(ds.table(LABELLED_POSTS))
-    return evaluation.validate(labelled, ds.scorer(), 5000).report
+    result = evaluation.validate(labelled, ds.scorer(), 5000)
+    evaluation.log_examples(result.examples)
+    return result.report
 
 
 def _labelled_with_fixed_schema(labelled: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ stray spaces and null hand labels never match.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from posttone.functions.labels import LABELS
 from posttone.operators.enrich import label_text
 from posttone.operators.scoring import Scorer
 
+LOG = logging.getLogger(__name__)
+
 ACCURACY_TARGET = 0.70
 EXAMPLES = 10
 DEFAULT_SAMPLE = 5000
@@ -137,3 +140,27 @@ def validate(labelled: DataFrame, scorer: Scorer, sample: int = DEFAULT_SAMPLE,
         (F.col("accuracy") >= F.lit(float(target))).alias("passed"),
     )
     return Validation(report, error_examples(predicted))
+
+
+class AccuracyBelowTarget(Exception):
+    """Raised by :func:`require_pass` when a gate did not pass."""
+
+
+def require_pass(report: DataFrame) -> None:
+    """Fail the run when the one-row gate report did not pass."""
+    row = report.select("accuracy", "passed").first()
+    if row is None or not row["passed"]:
+        accuracy = None if row is None else row["accuracy"]
+        raise AccuracyBelowTarget(f"accuracy {accuracy} is below the target")
+
+
+def log_examples(examples: DataFrame) -> None:
+    """Log the (at most ten) misclassified examples for a human to read."""
+    for row in examples.collect():
+        LOG.info(
+            "misclassified post %s: expected %r, got %r: %r",
+            row["post_id"],
+            row["expected_label"],
+            row["label"],
+            row["text"],
+        )

@@ -131,3 +131,21 @@ def test_strict_mode_fails_on_reject(spark, messages):
             quarantine_table(spark, f"{base}/quarantine"),
             strict=True,
         )
+
+
+def test_accuracy_gate_edges(spark):
+    from posttone.plans.evaluation import AccuracyBelowTarget, accuracy_gate, label_accuracy, require_pass
+
+    def gate(correct, total):
+        rows = [("positive", "positive" if i < correct else "negative") for i in range(total)]
+        df = spark.createDataFrame(rows, "expected_label string, label string")
+        return accuracy_gate(label_accuracy(df)).first()
+
+    assert gate(7, 10)["passed"] is True  # exactly 0.70 passes
+    assert gate(6999, 10000)["passed"] is False
+    empty = gate(0, 0)
+    assert empty["accuracy"] == 0.0 and empty["passed"] is False
+    df = spark.createDataFrame([("positive", "negative")], "expected_label string, label string")
+    report = label_accuracy(df).withColumn("passed", F.lit(False))
+    with pytest.raises(AccuracyBelowTarget):
+        require_pass(report)

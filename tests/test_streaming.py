@@ -158,3 +158,4 @@ def test_capped_stream_keeps_first_posts(spark):
     batch = spark.read.parquet(f"{src}/chunk=*").drop("chunk")
     expected = sorted(r["id"] for r in cap_posts(delivered_posts(batch), 6).collect())
     assert got == expected == [0, 1, 2, 3, 4, 5]
+
