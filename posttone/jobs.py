@@ -53,7 +53,7 @@ def backfill(ds: Dataset) -> IngestResult:
 def stored_posts(ds: Dataset) -> DataFrame:
     """The stored posts table, backfilled first if it was never written."""
     store: KeyedTable = ds.posts()
-    if not store.exists():
+    if not store.complete():
         backfill(ds)
     return store.read()
 
@@ -517,10 +517,13 @@ def saved_model_path(ds: Dataset) -> str:
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier, save it, reload it and label every post with text."""
     ds = Dataset(spark, data_dir)
+    labelled = ds.table(LABELLED_POSTS)
     path = ds.fresh_out("model")
-    ml_model.save(ml_model.fit(ds.table(LABELLED_POSTS)), path)
+    ml_model.save(ml_model.fit(labelled), path)
     reloaded = ml_model.load(path)
-    return ml_model.predict(reloaded, ds.table(LABELLED_POSTS), "post_id")
+    predicted = ml_model.predict(reloaded, labelled, "post_id")
+    ml_model.log_training_accuracy(predicted, labelled)
+    return predicted
 
 
 def predict_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:

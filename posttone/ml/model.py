@@ -13,6 +13,8 @@ every row with text.  The fitted pipeline is saved and reloaded by path.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, Tokenizer
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 
 from posttone.functions.labels import LABELS
 
+LOG = logging.getLogger(__name__)
+
 NUM_FEATURES = 10_000
+ACCURACY_TARGET = 0.70
 SEED = 42
 
 
@@ -83,3 +88,27 @@ def predict(model: PipelineModel, rows: DataFrame, key: str, text_col: str = "te
         key, F.col(text_col).alias("text"), F.lit(LABELS[0]).alias("expected_label")
     )
     return model.transform(with_text).select(key, "predicted_label")
+
+
+def training_accuracy(predicted: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One row: training rows, correct predictions and their share."""
+    rows = training_rows(labelled).select("post_id", "expected_label")
+    joined = rows.join(predicted, "post_id")
+    agg = joined.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("predicted_label") == F.col("expected_label")).alias("correct"),
+    )
+    accuracy = F.coalesce(F.try_divide(F.col("correct"), F.col("total")), F.lit(0.0))
+    return agg.withColumn("accuracy", accuracy.cast("double"))
+
+
+def log_training_accuracy(predicted: DataFrame, labelled: DataFrame) -> None:
+    """Log training accuracy against the target (one small aggregate)."""
+    row = training_accuracy(predicted, labelled).first()
+    LOG.info(
+        "training accuracy %.4f over %d rows (target %.2f): %s",
+        row["accuracy"],
+        row["total"],
+        ACCURACY_TARGET,
+        "met" if row["accuracy"] >= ACCURACY_TARGET else "NOT met",
+    )

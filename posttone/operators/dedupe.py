@@ -33,11 +33,6 @@ def first_arrivals(
     )
 
 
-def distinct_records(records: DataFrame, position: tuple[str, ...] = ("kpartition", "koffset")) -> DataFrame:
-    """Each topic record once; rows equal in position are identical copies."""
-    return records.dropDuplicates(list(position))
-
-
 def dedupe_posts(accepted: DataFrame) -> DataFrame:
     """Earliest accepted record per id plus ``copies``, its distinct records.
 
@@ -104,7 +99,7 @@ def duplicate_post_ids(accepted: DataFrame) -> DataFrame:
         "id",
         F.col("copies").cast("bigint").alias("copies"),
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        (F.col("lo") != F.col("hi")).alias("conflicting"),
+        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting"),
         "first_arrival",
         "last_arrival",
     )

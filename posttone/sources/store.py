@@ -63,6 +63,14 @@ class KeyedTable:
         """True once the folder exists (a first write has started)."""
         return path_exists(self.spark, self.path)
 
+    def complete(self) -> bool:
+        """True when the last write committed (Spark's ``_SUCCESS`` marker).
+
+        A write that died half-way leaves no marker; appending the same rows
+        again then adds exactly the missing ones.
+        """
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self) -> DataFrame:
         """The stored rows; an empty table when nothing was written yet."""
         if not self.exists():
