@@ -14,6 +14,7 @@ Input tables: ``post_messages`` (raw topic records), ``labelled_posts``
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ from posttone.sources import jdbc, jsonl
 from posttone.sources.store import KeyedTable, now_utc, path_exists, posts_table, quarantine_table
 from posttone.sources.tables import LABELLED_POSTS, LEXICON, TRACK_RULES, TWEETS
 
+LOG = logging.getLogger(__name__)
+
 UTC = dt.timezone.utc
 MERGE_CUTOFF = dt.datetime(2025, 5, 1, tzinfo=UTC)
 RANGE_LO = dt.datetime(2025, 4, 1, tzinfo=UTC)
@@ -471,7 +474,8 @@ def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     path = ds.fresh_out("tweets-published")
     out.write.parquet(path)
     stored = spark.read.parquet(path)
-    publish(stored.select(F.lit(None).cast("string").alias("key"), "value"), folder=f"{path}-messages")
+    report = publish(stored.select(F.lit(None).cast("string").alias("key"), "value"), folder=f"{path}-messages")
+    LOG.info("published %d tweets, %d failed, %.1f/s", report.sent, report.failed, report.rate)
     return stored
 
 
