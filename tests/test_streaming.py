@@ -159,3 +159,31 @@ def test_capped_stream_keeps_first_posts(spark):
     expected = sorted(r["id"] for r in cap_posts(delivered_posts(batch), 6).collect())
     assert got == expected == [0, 1, 2, 3, 4, 5]
 
+
+
+def test_landed_stream_equals_batch(spark, source, lexicon):
+    from posttone.streaming import landing
+
+    scorer = lexicon_scorer(lexicon)
+    base = work_dir(spark, "tests", "landed-" + run_id())
+    land, posts = f"{base}/landing", landing.batched_posts_table(spark, f"{base}/posts")
+
+    def run():
+        landing.start_landing_stream(_stream(spark, source), land, f"{base}/ck-land", NOW).awaitTermination()
+        stream = landing.landing_stream(spark, land, max_files_per_trigger=1)
+        landing.start_posts_stream(stream, land, scorer, posts, f"{base}/ck-posts", NOW).awaitTermination()
+
+    run()
+    batch_base = work_dir(spark, "tests", "batch-" + run_id())
+    batch_posts = posts_table(spark, f"{batch_base}/posts")
+    all_rows = spark.read.parquet(f"{source}/chunk=*").select("kpartition", "koffset", "broker_time", "value")
+    ingest_messages(all_rows, scorer, batch_posts, quarantine_table(spark, f"{batch_base}/q"))
+    cols = [c for c in batch_posts.read().columns if c != "ingested_at"]
+    streamed = sorted(tuple(r) for r in landing.read_batched_posts(posts).select(cols).collect())
+    batched = sorted(tuple(r) for r in batch_posts.read().select(cols).collect())
+    assert streamed == batched
+    assert len({r["batch_id"] for r in posts.read().select("batch_id").collect()}) > 1
+    assert landing.landed_quarantine(spark, land).count() == 1
+
+    run()  # restart from both checkpoints: nothing new, nothing added
+    assert landing.read_batched_posts(posts).count() == len(batched)
