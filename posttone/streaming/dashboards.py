@@ -37,9 +37,14 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def posts_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType = POSTS_SCHEMA,
+) -> DataFrame:
     """The stored posts folder read as a stream, in write order."""
-    reader = spark.readStream.schema(POSTS_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

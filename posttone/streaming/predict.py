@@ -1,9 +1,15 @@
 """Label the post stream with the saved classifier, one prediction per id.
 
-The model is loaded once when the query starts.  Each micro-batch is
-checked like ingestion, reduced to the earliest accepted record per id,
-stripped of ids that already have a prediction and labelled; the append is
-keyed by id, so replays and restarts add nothing.
+The model is loaded once when the query starts.  Two ways to feed it:
+
+* :func:`start_stored_posts_prediction` reads the stream's stored posts
+  table as a stream (each id is stored exactly once there) and writes
+  predictions to a parquet file sink, exactly once; its cost per micro-batch
+  is the batch's own posts;
+* :func:`start_prediction_stream` works from raw topic records: each
+  micro-batch is checked like ingestion, reduced to the earliest accepted
+  record per id, stripped of ids that already have a prediction (anti-join)
+  and labelled.
 """
 
 from __future__ import annotations
@@ -50,3 +56,21 @@ def start_prediction_stream(
         .foreachBatch(write)
         .start()
     )
+
+
+def start_stored_posts_prediction(
+    posts: DataFrame,
+    model: PipelineModel,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Predict each stored post of a posts stream; file sink, exactly once."""
+    labelled = predict(model, posts.select("id", "text"), "id")
+    return (
+        labelled.writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start(output)
+    )

@@ -44,8 +44,12 @@ def test_idf_formula(labelled):
         assert abs(r["idf"] - expected) < 1e-12
 
 
-def test_train_save_reload(spark, labelled):
-    fitted = model.fit(labelled)
+@pytest.fixture(scope="module")
+def fitted(labelled):
+    return model.fit(labelled)
+
+
+def test_train_save_reload(spark, labelled, fitted):
     path = work_dir(spark, "tests", "model-" + run_id())
     model.save(fitted, path)
     again = model.load(path)
@@ -59,3 +63,22 @@ def test_train_save_reload(spark, labelled):
     train = model.training_rows(labelled).select("post_id", "expected_label").collect()
     correct = sum(1 for r in train if a[r["post_id"]] == r["expected_label"])
     assert correct / len(train) >= 0.70
+
+
+def test_stream_prediction_equals_batch(spark, labelled, fitted):
+    from posttone.streaming.predict import start_stored_posts_prediction
+
+    base = work_dir(spark, "tests", "predict-" + run_id())
+    posts = labelled.select(F.col("post_id").alias("id"), "text")
+    for n in range(3):
+        posts.where(F.col("id") % 3 == n).write.parquet(f"{base}/posts/part={n}")
+    stream = spark.readStream.schema("id bigint, text string").option("maxFilesPerTrigger", 1).parquet(
+        f"{base}/posts/part=*"
+    )
+    for _ in range(2):  # the second run restarts from the checkpoint
+        start_stored_posts_prediction(
+            stream, fitted, f"{base}/out", f"{base}/ck", {"availableNow": True}
+        ).awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{base}/out").collect())
+    batch = sorted(tuple(r) for r in model.predict(fitted, posts, "id").collect())
+    assert streamed == batch
