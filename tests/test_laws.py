@@ -134,3 +134,15 @@ def test_merge_law(spark, data_root, dataset):
     combined = stored_before.unionByName(appended)
     assert combined.count() == everything.count()
     assert_same_rows(combined.toPandas(), everything.select(*combined.columns).toPandas())
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_stream_job_equals_backfill(spark, data_root, dataset):
+    from posttone.streaming import jobs as stream_jobs
+
+    data = f"{data_root}/{dataset}"
+    streamed = stream_jobs.stream_ingest_posts(spark, data).drop("ingested_at")
+    batch = jobs.batch_ingest_posts(spark, data).drop("ingested_at")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert stream_jobs.stream_ingest_posts(spark, data).count() == batch.count()
