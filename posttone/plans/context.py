@@ -37,7 +37,12 @@ class Dataset:
 
     # inputs
     def table(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.data_dir, name)
+        """An input table; the larger ones are spread over the cores when
+        they arrive as a single split."""
+        df = tables.read_table(self.spark, self.data_dir, name)
+        if name in (tables.LABELLED_POSTS, tables.TWEETS):
+            return tables.spread(df)
+        return df
 
     def messages(self) -> DataFrame:
         return tables.spread(tables.read_messages(self.spark, self.data_dir))

@@ -21,7 +21,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from posttone.operators.dedupe import first_arrivals
@@ -98,28 +98,36 @@ def ingest_messages(
     ingested_at: dt.datetime | None = None,
     strict: bool = False,
 ) -> IngestResult:
-    """Quarantine rejects and append unseen posts; idempotent on rerun."""
-    # Parsed once, read by the counts, the quarantine and the posts.
+    """Quarantine rejects and append unseen posts; idempotent on rerun.
+
+    An empty input writes nothing.
+    """
+    if messages.isEmpty():
+        return IngestResult(0, 0, 0, 0, 0)
+    # Parsed once, read by the quarantine write (which also counts every
+    # record as it passes) and by the posts.
     checked = lean_checked(messages).persist(StorageLevel.MEMORY_AND_DISK)
     firsts = None
     try:
-        counts = checked.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        ).first()
-        read, accepted = int(counts["read"]), int(counts["accepted"])
-        rejected = read - accepted
-        if strict and rejected:
+        if strict:
             first = checked.where(F.col("reject_reason").isNotNull()).select(
                 "kpartition", "koffset", "reject_reason"
             ).first()
-            raise RejectedRecord(
-                f"record {first['kpartition']}/{first['koffset']} rejected: "
-                f"{first['reject_reason']}"
-            )
-        quarantined = 0
-        if rejected:
-            quarantined = quarantine.append_unseen(rejected_records(checked))
+            if first is not None:
+                raise RejectedRecord(
+                    f"record {first['kpartition']}/{first['koffset']} rejected: "
+                    f"{first['reject_reason']}"
+                )
+        seen = Observation()
+        counted = checked.observe(
+            seen,
+            F.count(F.lit(1)).alias("read"),
+            F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        )
+        quarantined = quarantine.append_unseen(rejected_records(counted))
+        counts = seen.get
+        read, accepted = int(counts.get("read") or 0), int(counts.get("accepted") or 0)
+        rejected = read - accepted
         written = 0
         if accepted:
             # The scorer and the posts it is joined back to both start from
