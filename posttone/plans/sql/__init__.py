@@ -69,6 +69,7 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "label_confusion": (LABELLED, "label_confusion"),
     "label_precision_recall": (LABELLED, "label_precision_recall"),
     "validate_sentiment_accuracy": (LABELLED, "validate_sentiment_accuracy"),
+    "ml_tokenize": ((), "ml_tokenize"),
     "normalize_tweets": (TWEETS, "normalize_tweets"),
     "track_keywords": (TWEETS, "track_keywords"),
     "cap_posts": (TWEETS, "cap_posts"),
