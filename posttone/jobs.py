@@ -27,7 +27,7 @@ from posttone.ml import model as ml_model
 from posttone.operators.custom import word_balance_scorer
 from posttone.operators.dedupe import dedupe_posts as dedupe_accepted
 from posttone.operators.dedupe import duplicate_post_ids as duplicates_of
-from posttone.operators.enrich import add_text_features, enrich
+from posttone.operators.enrich import add_text_features, enrich, prepare
 from posttone.operators.lexicon import lexicon_entries as prepare_entries
 from posttone.operators.parse import decode_messages as decode_records
 from posttone.operators.scoring import add_scores
@@ -133,7 +133,10 @@ def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scorer = ds.scorer()
     return materialized(
-        ds, "enriched", accepted, lambda rows: enrich(rows, ["kpartition", "koffset"], scorer)
+        ds,
+        "enriched",
+        prepare(accepted),
+        lambda rows: enrich(rows, ["kpartition", "koffset"], scorer, prepared=True),
     )
 
 

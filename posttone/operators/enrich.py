@@ -26,19 +26,35 @@ def add_text_features(posts: DataFrame, text: str = "text") -> DataFrame:
     return with_clean.withColumn("tokens", tokenize(F.col("clean_text")))
 
 
-def label_text(posts: DataFrame, keys: list[str], scorer: Scorer, text: str = "text") -> DataFrame:
-    """Add clean text, tokens, scores and ``label`` to rows unique on ``keys``."""
-    featured = add_text_features(posts, text)
+def label_featured(featured: DataFrame, keys: list[str], scorer: Scorer) -> DataFrame:
+    """Add scores and ``label`` to rows that already have clean text and tokens."""
     scored = add_scores(featured, keys, scorer)
     return scored.withColumn("label", classify_polarity(F.col("polarity")))
 
 
-def enrich(parsed: DataFrame, keys: list[str], scorer: Scorer) -> DataFrame:
-    """Parsed wire fields (``timestamp`` still the raw string) to enriched rows.
+def label_text(posts: DataFrame, keys: list[str], scorer: Scorer, text: str = "text") -> DataFrame:
+    """Add clean text, tokens, scores and ``label`` to rows unique on ``keys``."""
+    return label_featured(add_text_features(posts, text), keys, scorer)
+
 
-    Keeps ``keys`` first, then the eleven enriched columns.
+def prepare(parsed: DataFrame) -> DataFrame:
+    """Parsed wire fields with event time, clean text and tokens added.
+
+    Everything of the enrichment that does not need the lexicon; callers
+    that persist posts before scoring persist this, so the cleaning runs
+    once for the posts and the scores joined back to them.
     """
     timed = parsed.withColumn("timestamp", parse_event_time(F.col("timestamp")))
-    labelled = label_text(timed, keys, scorer)
+    return add_text_features(timed)
+
+
+def enrich(parsed: DataFrame, keys: list[str], scorer: Scorer, prepared: bool = False) -> DataFrame:
+    """Parsed wire fields (``timestamp`` still the raw string) to enriched rows.
+
+    Keeps ``keys`` first, then the eleven enriched columns.  With
+    ``prepared``, the input already went through :func:`prepare`.
+    """
+    ready = parsed if prepared else prepare(parsed)
+    labelled = label_featured(ready, keys, scorer)
     extra = [k for k in keys if k not in ENRICHED_COLUMNS]
     return labelled.select(*extra, *ENRICHED_COLUMNS)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from posttone.operators.dedupe import first_arrivals
-from posttone.operators.enrich import enrich
+from posttone.operators.enrich import enrich, prepare
 from posttone.operators.parse import checked_messages, decode_value
 from posttone.operators.scoring import Scorer
 from posttone.sources.store import KeyedTable, now_utc, stamp_ingestion
@@ -131,9 +131,10 @@ def ingest_messages(
         written = 0
         if accepted:
             # The scorer and the posts it is joined back to both start from
-            # the deduplicated posts: keep them so the dedupe runs once.
-            firsts = first_posts(checked).persist(StorageLevel.MEMORY_AND_DISK)
-            enriched = enrich(firsts, ["id"], scorer)
+            # the cleaned, deduplicated posts: keep them so the dedupe and
+            # the cleaning run once.
+            firsts = prepare(first_posts(checked)).persist(StorageLevel.MEMORY_AND_DISK)
+            enriched = enrich(firsts, ["id"], scorer, prepared=True)
             written = posts.append_unseen(stamp_ingestion(enriched, ingested_at or now_utc()))
         return IngestResult(read, accepted, rejected, quarantined, written)
     finally:
