@@ -12,8 +12,6 @@ With micro-batches in arrival order, the kept posts are the same first
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from posttone.operators.enrich import label_text
 from posttone.operators.lexicon import Lexicon, lexicon_entries

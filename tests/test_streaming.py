@@ -10,7 +10,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from posttone.operators.lexicon import Lexicon
 from posttone.operators.scoring import lexicon_scorer
