@@ -298,6 +298,18 @@ def polarity_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.polarity_quantiles_by_label(_posts(spark, data_dir))
 
 
+def author_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author and day: posts, label counts and share of the day's posts."""
+    return reports.author_daily_activity(_posts(spark, data_dir))
+
+
+def ingest_throughput_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker hour: records read, accepted, rejected and posts stored."""
+    ds = Dataset(spark, data_dir)
+    messages = ds.messages()
+    return records.ingest_throughput_by_hour(messages, records.first_post_hours(messages))
+
+
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily label shares against their trailing seven-day mean."""
     return reports.label_drift(_posts(spark, data_dir), 7)

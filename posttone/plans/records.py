@@ -152,3 +152,38 @@ def reject_reasons_by_partition(messages: DataFrame) -> DataFrame:
     return counts.select(
         "kpartition", "outcome", "records", (F.col("records") / total).alias("share")
     )
+
+
+def ingest_throughput_by_hour(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per hour of broker time: distinct records read, accepted and rejected,
+    and the stored posts whose first record arrived in that hour.
+
+    ``stored`` holds the first-arrival hour of each stored post (see
+    :func:`first_post_hours`).
+    """
+    hour = F.date_trunc("hour", F.col("broker_time"))
+    outcomes = (
+        checked(messages)
+        .select(*POSITION, "broker_time", "reject_reason")
+        .dropDuplicates(POSITION)
+        .groupBy(hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+        )
+    )
+    posts = stored.groupBy("hour").agg(F.count(F.lit(1)).alias("stored_posts"))
+    return outcomes.join(posts, "hour", "left").select(
+        "hour",
+        "records",
+        "accepted",
+        "rejected",
+        F.coalesce(F.col("stored_posts"), F.lit(0)).cast("bigint").alias("stored_posts"),
+    )
+
+
+def first_post_hours(messages: DataFrame) -> DataFrame:
+    """``(id, hour)``: the broker hour of each stored post's first record."""
+    firsts = first_posts(messages).select("id", "broker_time")
+    return firsts.select("id", F.date_trunc("hour", F.col("broker_time")).alias("hour"))

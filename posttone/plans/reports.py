@@ -189,3 +189,31 @@ def label_drift(posts: DataFrame, days: int = 7) -> DataFrame:
         "share",
         F.avg("share").over(trailing).alias("trailing_share"),
     ).withColumn("drift", F.col("share") - F.col("trailing_share"))
+
+
+def author_daily_activity(posts: DataFrame) -> DataFrame:
+    """Per username and UTC day: posts, label counts and the author's share
+    of the day's posts, to spot bursts from single accounts.
+
+    One map-side-combined aggregation by (username, day); the day totals are
+    a second, small aggregation joined back on day.
+    """
+    timed = posts.where(F.col("timestamp").isNotNull()).withColumn(
+        "day", F.to_date(F.col("timestamp"))
+    )
+    per_author = timed.groupBy("username", "day").agg(
+        F.count(F.lit(1)).alias("posts"),
+        _label_count(POSITIVE),
+        _label_count(NEUTRAL),
+        _label_count(NEGATIVE),
+    )
+    per_day = timed.groupBy("day").agg(F.count(F.lit(1)).alias("day_posts"))
+    return per_author.join(per_day, "day").select(
+        "username",
+        "day",
+        "posts",
+        POSITIVE,
+        NEUTRAL,
+        NEGATIVE,
+        (F.col("posts") / F.col("day_posts")).alias("share_of_day"),
+    )

@@ -50,6 +50,8 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "reject_reason_counts": (RECORDS, "reject_reason_counts"),
     "reject_reasons_by_partition": (RECORDS, "reject_reasons_by_partition"),
     "label_drift": (STORED_POSTS, "label_drift"),
+    "author_daily_activity": (STORED_POSTS, "author_daily_activity"),
+    "ingest_throughput_by_hour": (POST_TEXTS, "ingest_throughput_by_hour"),
     "strip_urls": (POST_TEXTS, "strip_urls"),
     "strip_mentions": (POST_TEXTS, "strip_mentions"),
     "strip_hash_marks": (POST_TEXTS, "strip_hash_marks"),
