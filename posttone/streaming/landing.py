@@ -119,6 +119,30 @@ def first_seen_per_id(landed: DataFrame) -> DataFrame:
     )
 
 
+WRITTEN_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("written", T.LongType())]
+)
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("started_at", T.StringType()),
+        T.StructField("seconds", T.DoubleType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("accepted", T.LongType()),
+        T.StructField("rejected", T.LongType()),
+    ]
+)
+OBSERVED = "landed"
+
+
+def written_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, WRITTEN_SCHEMA, ("batch_id",))
+
+
+def progress_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, PROGRESS_SCHEMA, ("batch_id",))
+
+
 def start_posts_stream(
     landed: DataFrame,
     landing_path: str,
@@ -126,25 +150,44 @@ def start_posts_stream(
     posts: KeyedTable,
     checkpoint: str,
     trigger: dict | None = None,
+    written: KeyedTable | None = None,
 ) -> StreamingQuery:
-    """Store each new id's earliest record, enriched, under its batch id."""
+    """Store each new id's earliest record, enriched, under its batch id.
+
+    The landed records of each micro-batch are counted (read, accepted,
+    rejected) as observed metrics of the query's progress; with ``written``,
+    the number of posts each micro-batch stored is recorded there.
+    """
     spark = landed.sparkSession
+    counted = landed.observe(
+        OBSERVED,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # One row per id the micro-batch touched, used by several actions:
         # checkpoint it (shared folder) so the stateful plan runs once.
-        store_new(batch.checkpoint(eager=True), batch_id)
+        stored = store_new(batch.checkpoint(eager=True), batch_id)
+        if written is not None:
+            row = spark.createDataFrame([(int(batch_id), int(stored))], WRITTEN_SCHEMA)
+            written.append_unseen(row)
 
-    def store_new(touched: DataFrame, batch_id: int) -> None:
+    def store_new(touched: DataFrame, batch_id: int) -> int:
         batch_time = touched.agg(F.max("last_seen")).first()[0]
         if batch_time is None:
-            return
+            return 0
         new = touched.where(F.col("first_seen") == F.lit(batch_time)).select(
             "id", "first.broker_time", "first.kpartition", "first.koffset"
         )
-        span = new.agg(F.min("broker_time").alias("lo"), F.max("broker_time").alias("hi")).first()
+        span = new.agg(
+            F.min("broker_time").alias("lo"),
+            F.max("broker_time").alias("hi"),
+            F.count(F.lit(1)).alias("n"),
+        ).first()
         if span["lo"] is None:
-            return
+            return 0
         records = (
             spark.read.schema(LANDING_SCHEMA)
             .parquet(landing_path)
@@ -164,12 +207,54 @@ def start_posts_stream(
         rows.select(*BATCHED_POSTS_SCHEMA.fieldNames()).write.mode("append").partitionBy(
             "batch_id"
         ).parquet(posts.path)
+        return int(span["n"])
 
     return (
-        first_seen_per_id(landed)
+        first_seen_per_id(counted)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .foreachBatch(write)
         .start()
     )
+
+
+def progress_rows(query: StreamingQuery) -> list[tuple]:
+    """Per-batch counts of landed records from the query's recent progress.
+
+    Spark keeps the last hundred or so progress reports; a long-running
+    stream should record them from a progress listener instead.
+    """
+    out = []
+    for p in query.recentProgress:
+        observed = (p.observedMetrics or {}).get(OBSERVED)
+        if observed is None:
+            continue
+        seconds = (p.durationMs or {}).get("triggerExecution", 0) / 1000.0
+        out.append(
+            (
+                int(p.batchId),
+                p.timestamp,
+                float(seconds),
+                int(observed["rows_read"]),
+                int(observed["accepted"]),
+                int(observed["rejected"]),
+            )
+        )
+    return out
+
+
+def batch_metrics(progress: KeyedTable, written: KeyedTable) -> DataFrame:
+    """Rows read, accepted, rejected and written per micro-batch, and rate."""
+    joined = progress.read().join(written.read(), "batch_id", "left")
+    rate = F.when(F.col("seconds") > 0, F.col("rows_read") / F.col("seconds")).otherwise(F.lit(0.0))
+    return joined.select(
+        "batch_id",
+        "started_at",
+        "seconds",
+        "rows_read",
+        "accepted",
+        "rejected",
+        F.coalesce(F.col("written"), F.lit(0)).cast("bigint").alias("written"),
+        rate.alias("rows_per_second"),
+    )
