@@ -57,15 +57,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder; fails when none is configured."""
+def work_root(spark: SparkSession) -> str:
+    """The folder jobs write under.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder
+    of this application under the session's warehouse directory, so that
+    separate applications never share (and race on) the same outputs.
+    """
     root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a path all executors can reach"
-        )
-    return "/".join([root.rstrip("/"), "posttone", *parts])
+    if root:
+        return root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/posttone-work/{spark.sparkContext.applicationId}"
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared work folder."""
+    return "/".join([work_root(spark), "posttone", *parts])
 
 
 def dataset_key(*paths: str) -> str:
