@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +54,26 @@ def backfill(ds: Dataset) -> IngestResult:
     return ingest_messages(ds.messages(), ds.scorer(), ds.posts(), ds.quarantine())
 
 
+_STORE_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _store_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _STORE_LOCKS.setdefault(path, threading.Lock())
+
+
 def stored_posts(ds: Dataset) -> DataFrame:
-    """The stored posts table, backfilled first if it was never written."""
+    """The stored posts table, backfilled first if it was never written.
+
+    Jobs running in parallel threads of one application wait for a single
+    backfill instead of racing to write the same table.
+    """
     store: KeyedTable = ds.posts()
     if not store.complete():
-        backfill(ds)
+        with _store_lock(store.path):
+            if not store.complete():
+                backfill(ds)
     return store.read()
 
 
