@@ -157,18 +157,30 @@ def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records that reached the topic more than an hour after their
+    own event time, to size stream watermarks.
+    """
     return records.late_arrivals(Dataset(spark, data_dir).messages(), 3600.0)
 
 
 def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of arrival delay (broker time minus event
+    time), to choose a watermark.
+    """
     return records.lateness_quantiles(Dataset(spark, data_dir).messages())
 
 
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event times of accepted records formatted as UTC wire strings with six
+    fraction digits and a Z.
+    """
     return records.formatted_event_times(Dataset(spark, data_dir).messages())
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct topic records per outcome (accepted or a reject reason) and
+    their share, to watch feed quality.
+    """
     return records.reject_reason_counts(Dataset(spark, data_dir).messages())
 
 
@@ -185,36 +197,53 @@ def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post's text with every web address replaced by one space
+    (first cleaning pass).
+    """
     t = _post_texts(spark, data_dir)
     return t.select("id", text_fns.strip_urls("text").alias("stripped"))
 
 
 def strip_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post's text with every @mention replaced by one space
+    (second cleaning pass).
+    """
     t = _post_texts(spark, data_dir)
     return t.select("id", text_fns.strip_mentions("text").alias("stripped"))
 
 
 def strip_hash_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post's text with each '#' replaced by a space, the tag word kept."""
     t = _post_texts(spark, data_dir)
     return t.select("id", text_fns.strip_hash_marks("text").alias("stripped"))
 
 
 def strip_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post's text with every character outside ASCII letters,
+    digits, white space and ' replaced by a space.
+    """
     t = _post_texts(spark, data_dir)
     return t.select("id", text_fns.strip_symbols("text").alias("stripped"))
 
 
 def normalize_space_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post's text with white-space runs collapsed, trimmed and
+    lower-cased.
+    """
     t = _post_texts(spark, data_dir)
     return t.select("id", text_fns.normalize_space_case("text").alias("normalized"))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post's cleaned text, as scoring sees it."""
     t = _post_texts(spark, data_dir)
     return t.select("id", text_fns.clean_text("text").alias("clean_text"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post's tokens: its cleaned text split at spaces, order and
+    repeats kept.
+    """
     t = _post_texts(spark, data_dir)
     return t.select("id", text_fns.tokenize(text_fns.clean_text("text")).alias("tokens"))
 
@@ -273,10 +302,12 @@ def merge_new_posts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = ME
 
 
 def post_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of posts in the stored table."""
     return reports.post_count(_posts(spark, data_dir))
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: stored posts and their exact mean polarity to four decimals."""
     return reports.label_summary(_posts(spark, data_dir))
 
 
@@ -287,30 +318,37 @@ def label_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label summary per one-hour event-time window, for trend charts."""
     return reports.sentiment_by_window(_posts(spark, data_dir), "1 hour")
 
 
 def daily_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and label: posts, share of the day and mean polarity."""
     return reports.daily_label_share(_posts(spark, data_dir))
 
 
 def engagement_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: posts, posts with counts, and mean likes and reposts."""
     return reports.engagement_by_label(_posts(spark, data_dir))
 
 
 def author_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: posts per label and exact mean polarity."""
     return reports.author_label_summary(_posts(spark, data_dir))
 
 
 def top_negative_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors with most negative posts, for moderation follow-up."""
     return reports.top_negative_authors(_posts(spark, data_dir), 10)
 
 
 def approx_distinct_authors_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per label, cheap at any scale."""
     return reports.approx_distinct_authors_by_label(_posts(spark, data_dir))
 
 
 def polarity_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate polarity quartiles per label."""
     return reports.polarity_quantiles_by_label(_posts(spark, data_dir))
 
 
@@ -332,18 +370,22 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts with event time in [2025-04-01, 2025-04-08) UTC."""
     return reports.filter_time_range(_posts(spark, data_dir), RANGE_LO, RANGE_HI)
 
 
 def filter_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts labelled negative."""
     return reports.filter_label(_posts(spark, data_dir), ("negative",))
 
 
 def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stored posts with least id: clean text, tokens and label."""
     return reports.preview_posts(_posts(spark, data_dir), 10)
 
 
 def keyword_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label summary of stored posts per active tracking rule."""
     ds = Dataset(spark, data_dir)
     return tweets.keyword_sentiment_summary(stored_posts(ds), ds.table(TRACK_RULES))
 
@@ -395,26 +437,32 @@ def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled posts whose pipeline label equals the hand label."""
     return evaluation.label_accuracy(_predicted(spark, data_dir))
 
 
 def accuracy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether label accuracy meets the 0.70 target (inclusive)."""
     return evaluation.accuracy_gate(label_accuracy(spark, data_dir), 0.70)
 
 
 def misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled posts whose pipeline label differs from the hand label."""
     return evaluation.misclassified(_predicted(spark, data_dir))
 
 
 def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of (hand label, pipeline label) pairs."""
     return evaluation.label_confusion(_predicted(spark, data_dir))
 
 
 def label_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the pipeline per label."""
     return evaluation.label_precision_recall(_predicted(spark, data_dir))
 
 
 def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 5,000 labelled posts by id (not a random sample)."""
     labelled = Dataset(spark, data_dir).table(LABELLED_POSTS)
     return evaluation.evaluation_sample(labelled, 5000).select(
         "post_id", "text", "expected_label"
@@ -422,6 +470,7 @@ def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten misclassified posts of the evaluation sample."""
     ds = Dataset(spark, data_dir)
     sample = evaluation.evaluation_sample(ds.table(LABELLED_POSTS), 5000)
     return evaluation.error_examples(evaluation.predict_labels(sample, ds.scorer()))
@@ -488,12 +537,16 @@ def normalize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet, rule) pairs where a tweet's tokens contain a keyword of an
+    active rule.
+    """
     ds = Dataset(spark, data_dir)
     posts = tweets.delivered_posts(ds.table(TWEETS))
     return tweets.tracked_pairs(posts, ds.table(TRACK_RULES))
 
 
 def cap_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1,000 delivered tweets by arrival, for a capped ingestion."""
     posts = tweets.delivered_posts(Dataset(spark, data_dir).table(TWEETS))
     return tweets.capped_ids(posts, 1000)
 
@@ -511,6 +564,7 @@ def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracked_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label summary of delivered tweets per active tracking rule."""
     ds = Dataset(spark, data_dir)
     delivered = tweets.delivered_posts(ds.table(TWEETS)).select("id", "text")
     rules, scorer = ds.table(TRACK_RULES), ds.scorer()
@@ -526,15 +580,18 @@ def tracked_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ml_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each labelled post as the classifier's tokenizer splits them."""
     return ml_features.ml_words(Dataset(spark, data_dir).table(LABELLED_POSTS))
 
 
 def ml_hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed term counts (10,000 buckets) of each labelled post."""
     words = ml_features.ml_words(Dataset(spark, data_dir).table(LABELLED_POSTS))
     return ml_features.hashed_counts(words)
 
 
 def ml_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed term counts weighted by inverse document frequency."""
     labelled = Dataset(spark, data_dir).table(LABELLED_POSTS)
     words = ml_features.ml_words(labelled)
     posts = labelled.where(F.col("text").isNotNull()).count()
@@ -562,12 +619,14 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved classifier's label for every stored post."""
     ds = Dataset(spark, data_dir)
     model = ml_model.load(saved_model_path(ds))
     return ml_model.predict(model, stored_posts(ds), "id")
 
 
 def validate_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved classifier's accuracy on labelled posts against the 0.70 target."""
     ds = Dataset(spark, data_dir)
     model = ml_model.load(saved_model_path(ds))
     labelled = ds.table(LABELLED_POSTS)
@@ -582,6 +641,7 @@ def validate_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lexicon label, how often the classifier agrees with it."""
     ds = Dataset(spark, data_dir)
     posts = stored_posts(ds)
     model = ml_model.load(saved_model_path(ds))
