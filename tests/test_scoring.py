@@ -147,3 +147,17 @@ def test_no_python_in_scoring_plan(spark, lexicon):
     plan = label_text(df, ["id"], lexicon_scorer(lexicon))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS + ["very", "really"]), max_size=15), min_size=1, max_size=30))
+def test_scores_in_range_and_independent_of_partitioning(spark, lexicon, posts):
+    rows = [(i, " ".join(t)) for i, t in enumerate(posts)]
+    df = spark.createDataFrame(rows, "id bigint, text string")
+    results = []
+    for parts in (1, 7):
+        scored = label_text(df.repartition(parts), ["id"], lexicon_scorer(lexicon))
+        results.append(sorted(tuple(r) for r in scored.select("id", "polarity", "subjectivity", "label").collect()))
+    assert results[0] == results[1]
+    for _, pol, sub, _ in results[0]:
+        assert -1.0 <= pol <= 1.0 and 0.0 <= sub <= 1.0
