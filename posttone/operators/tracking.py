@@ -41,12 +41,20 @@ def _keyword_side(keywords: DataFrame) -> DataFrame:
     return F.broadcast(keywords) if size <= MAX_BROADCAST_KEYWORDS else keywords
 
 
-def track_keywords(posts: DataFrame, keywords: DataFrame, key: str = "id") -> DataFrame:
-    """``(key, rule_id, tag)`` for each post and each rule it matches."""
-    toks = posts.select(key, F.explode(F.array_distinct(F.col("tokens"))).alias("keyword"))
+def track_keywords(
+    posts: DataFrame, keywords: DataFrame, key: str = "id", carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(key, rule_id, tag, *carry)`` for each post and each rule it matches.
+
+    ``carry`` names post columns (such as polarity and label) to keep on the
+    pairs, so a per-rule report needs no join back to the posts.
+    """
+    toks = posts.select(
+        key, *carry, F.explode(F.array_distinct(F.col("tokens"))).alias("keyword")
+    )
     pairs = toks.join(_keyword_side(keywords), "keyword", "inner")
     # A rule may match a post through several keywords; keep the pair once.
-    return pairs.select(key, "rule_id", "tag").distinct()
+    return pairs.select(key, "rule_id", "tag", *carry).distinct()
 
 
 def first_deliveries(tweets: DataFrame) -> DataFrame:

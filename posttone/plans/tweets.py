@@ -67,16 +67,18 @@ def tracked_tweet_sentiment(tweets: DataFrame, rules: DataFrame, scorer: Scorer)
 def tracked_post_sentiment(posts: DataFrame, rules: DataFrame, scorer: Scorer) -> DataFrame:
     """Label summary per (rule, label) of wire posts ``(id, text)``."""
     labelled = label_text(posts, ["id"], scorer)
-    pairs = track_keywords(labelled, rule_keywords(rules))
-    joined = pairs.join(labelled.select("id", "polarity", "label"), "id")
-    return label_summary(joined, by=("rule_id", "tag"))
+    pairs = track_keywords(labelled, rule_keywords(rules), carry=("polarity", "label"))
+    return label_summary(pairs, by=("rule_id", "tag"))
 
 
 def keyword_sentiment_summary(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Label summary of stored posts per tracking rule, on stored tokens."""
-    pairs = track_keywords(posts.select("id", "tokens"), rule_keywords(rules))
-    joined = pairs.join(posts.select("id", "polarity", "label"), "id")
-    return label_summary(joined, by=("rule_id", "tag"))
+    pairs = track_keywords(
+        posts.select("id", "tokens", "polarity", "label"),
+        rule_keywords(rules),
+        carry=("polarity", "label"),
+    )
+    return label_summary(pairs, by=("rule_id", "tag"))
 
 
 def capped_ids(posts: DataFrame, n: int) -> DataFrame:
