@@ -253,21 +253,32 @@ def lexicon_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_entries(Dataset(spark, data_dir).table(LEXICON))
 
 
-def _scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_texts(spark: SparkSession, data_dir: str, name: str, columns) -> DataFrame:
+    """Score each stored post's text; the deduplicated, cleaned posts are
+    kept for the write so the dedupe and cleaning run once."""
     ds = Dataset(spark, data_dir)
     featured = add_text_features(records.post_texts(ds.messages()))
-    return add_scores(featured, ["id"], ds.scorer())
+    scorer = ds.scorer()
+    return materialized(
+        ds, name, featured, lambda posts: columns(add_scores(posts, ["id"], scorer))
+    )
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarity and subjectivity of each stored post's tokens."""
-    return _scored_texts(spark, data_dir).select("id", "polarity", "subjectivity")
+    return _scored_texts(
+        spark, data_dir, "scores", lambda df: df.select("id", "polarity", "subjectivity")
+    )
 
 
 def classify_polarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's rounded polarity and its label."""
-    scored = _scored_texts(spark, data_dir)
-    return scored.select("id", "polarity", classify_polarity("polarity").alias("label"))
+    return _scored_texts(
+        spark,
+        data_dir,
+        "labels",
+        lambda df: df.select("id", "polarity", classify_polarity("polarity").alias("label")),
+    )
 
 
 # ---------------------------------------------------------------- ingestion
