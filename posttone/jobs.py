@@ -565,11 +565,15 @@ def cap_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked, capped tweets as wire messages, published offline."""
     ds = Dataset(spark, data_dir)
-    out = tweets.ingest_tweets(ds.table(TWEETS), ds.table(TRACK_RULES), 1000)
-    path = ds.fresh_out("tweets-published")
-    out.write.parquet(path)
-    stored = spark.read.parquet(path)
-    report = publish(stored.select(F.lit(None).cast("string").alias("key"), "value"), folder=f"{path}-messages")
+    rules = ds.table(TRACK_RULES)
+    stored = materialized(
+        ds,
+        "tweets-published",
+        tweets.delivered_posts(ds.table(TWEETS)),
+        lambda posts: tweets.publishable(posts, rules, 1000),
+    )
+    messages = stored.select(F.lit(None).cast("string").alias("key"), "value")
+    report = publish(messages, folder=ds.fresh_out("tweet-messages"))
     LOG.info("published %d tweets, %d failed, %.1f/s", report.sent, report.failed, report.rate)
     return stored
 

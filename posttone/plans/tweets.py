@@ -48,15 +48,24 @@ def tracked_pairs(posts: DataFrame, rules: DataFrame) -> DataFrame:
 
 def tracked_posts(tweets: DataFrame, rules: DataFrame) -> DataFrame:
     """Delivered posts that match at least one active rule."""
-    posts = delivered_posts(tweets)
+    return tracked_delivered(delivered_posts(tweets), rules)
+
+
+def tracked_delivered(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Wire posts (from :func:`delivered_posts`) matching an active rule."""
     matched = tracked_pairs(posts, rules).select("id").distinct()
     return posts.join(matched, "id", "left_semi")
 
 
+def publishable(posts: DataFrame, rules: DataFrame, max_posts: int = 1000) -> DataFrame:
+    """Tracked, capped delivered posts with their JSON ``value``."""
+    kept = cap_posts(tracked_delivered(posts, rules), max_posts)
+    return kept.select(*WIRE_COLUMNS, wire_json(*WIRE_COLUMNS).alias("value"))
+
+
 def ingest_tweets(tweets: DataFrame, rules: DataFrame, max_posts: int = 1000) -> DataFrame:
     """Tracked, capped wire posts with their JSON ``value``."""
-    kept = cap_posts(tracked_posts(tweets, rules), max_posts)
-    return kept.select(*WIRE_COLUMNS, wire_json(*WIRE_COLUMNS).alias("value"))
+    return publishable(delivered_posts(tweets), rules, max_posts)
 
 
 def tracked_tweet_sentiment(tweets: DataFrame, rules: DataFrame, scorer: Scorer) -> DataFrame:
