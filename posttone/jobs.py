@@ -442,9 +442,15 @@ def jdbc_append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- evaluation
 
 
-def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def _predicted(spark: SparkSession, data_dir: str, sample: int = 0) -> DataFrame:
+    """Labelled posts (all, or the first ``sample`` by id) with the pipeline's
+    label, staged once under the run folder for the reports built on them."""
     ds = Dataset(spark, data_dir)
-    return evaluation.predict_labels(ds.table(LABELLED_POSTS), ds.scorer())
+    rows = evaluation.evaluation_sample(ds.table(LABELLED_POSTS), sample)
+    scorer = ds.scorer()
+    return materialized(
+        ds, "predicted", rows, lambda posts: evaluation.predict_labels(posts, scorer)
+    )
 
 
 def label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,9 +488,7 @@ def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten misclassified posts of the evaluation sample."""
-    ds = Dataset(spark, data_dir)
-    sample = evaluation.evaluation_sample(ds.table(LABELLED_POSTS), 5000)
-    return evaluation.error_examples(evaluation.predict_labels(sample, ds.scorer()))
+    return evaluation.error_examples(_predicted(spark, data_dir, 5000))
 
 
 def validate_sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,9 +499,13 @@ def validate_sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     """
     ds = Dataset(spark, data_dir)
     labelled = _labelled_with_fixed_schema(ds.table(LABELLED_POSTS))
-    result = evaluation.validate(labelled, ds.scorer(), 5000)
-    evaluation.log_examples(result.examples)
-    return result.report
+    sample = evaluation.evaluation_sample(labelled, 5000)
+    scorer = ds.scorer()
+    predicted = materialized(
+        ds, "validated", sample, lambda posts: evaluation.predict_labels(posts, scorer)
+    )
+    evaluation.log_examples(evaluation.error_examples(predicted))
+    return evaluation.gate_report(predicted)
 
 
 def _labelled_with_fixed_schema(labelled: DataFrame) -> DataFrame:

@@ -128,18 +128,21 @@ class Validation:
     examples: DataFrame
 
 
-def validate(labelled: DataFrame, scorer: Scorer, sample: int = DEFAULT_SAMPLE,
-             target: float = ACCURACY_TARGET) -> Validation:
-    """Score the first ``sample`` labelled posts and check the target."""
-    predicted = predict_labels(evaluation_sample(labelled, sample), scorer)
-    acc = label_accuracy(predicted)
-    report = acc.select(
+def gate_report(predicted: DataFrame, target: float = ACCURACY_TARGET) -> DataFrame:
+    """One row: total, correct, accuracy and whether it meets ``target``."""
+    return label_accuracy(predicted).select(
         "total",
         "correct",
         "accuracy",
         (F.col("accuracy") >= F.lit(float(target))).alias("passed"),
     )
-    return Validation(report, error_examples(predicted))
+
+
+def validate(labelled: DataFrame, scorer: Scorer, sample: int = DEFAULT_SAMPLE,
+             target: float = ACCURACY_TARGET) -> Validation:
+    """Score the first ``sample`` labelled posts and check the target."""
+    predicted = predict_labels(evaluation_sample(labelled, sample), scorer)
+    return Validation(gate_report(predicted, target), error_examples(predicted))
 
 
 class AccuracyBelowTarget(Exception):
