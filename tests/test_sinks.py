@@ -87,3 +87,23 @@ def test_keyed_table_appends_unseen_only(spark):
     assert store.append_unseen(_posts(spark)) == 4
     assert store.append_unseen(_posts(spark).withColumn("text", F.lit("other"))) == 0
     assert sorted(r["text"] for r in store.read().collect())[0] == ""
+
+
+def test_layout_orders_rows_within_files(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from posttone import jobs
+    from posttone.plans.context import Dataset
+
+    posts = jobs.stored_posts(Dataset(spark, sf001))
+    path = work_dir(spark, "tests", "layout-order-" + run_id())
+    layout.write_layout(posts, path)
+    files = glob.glob(f"{path.removeprefix('file:')}/event_date=*/*.parquet")
+    assert len({f.split("/")[-2] for f in files}) > 20
+    for f in files:
+        t = pq.ParquetFile(f).read(columns=["label", "timestamp"]).to_pylist()
+        keys = [(r["label"], r["timestamp"] is not None, r["timestamp"]) for r in t]
+        assert keys == sorted(keys, key=lambda k: (k[0], k[1], k[2] or 0)), f
+    assert layout.read_layout(spark, path).count() == posts.count()
