@@ -1,0 +1 @@
+"""DataFrame operators: parsing and checks, dedupe, lexicon and scoring, enrichment, tracking, encoding."""

@@ -1,0 +1 @@
+"""Jobs built from operators: ingestion, per-record views, reports, evaluation, tweets, layouts."""

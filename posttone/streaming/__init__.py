@@ -1,0 +1 @@
+"""Structured Streaming: ingestion, dashboards, prediction and capped streams."""
