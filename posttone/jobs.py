@@ -38,7 +38,13 @@ from posttone.plans.context import Dataset
 from posttone.plans.ingest import IngestResult, checked_records, ingest_messages, rejected_records
 from posttone.plans.publish import labelled_messages, publish
 from posttone.sources import jdbc, jsonl
-from posttone.sources.store import KeyedTable, now_utc, path_exists, posts_table, quarantine_table
+from posttone.sources.store import (
+    KeyedTable,
+    LayeredTable,
+    path_exists,
+    posts_table,
+    quarantine_table,
+)
 from posttone.sources.tables import LABELLED_POSTS, LEXICON, TRACK_RULES, TWEETS
 
 LOG = logging.getLogger(__name__)
@@ -292,21 +298,29 @@ def batch_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_posts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
-    """Upsert: store records before ``cutoff``, then append the later ones.
+    """Upsert: given the posts stored from records before ``cutoff``, append
+    the later records' posts whose ids are not stored yet.
 
-    Returns exactly the rows the second step appended.  Each run uses its
-    own store folder, so the result does not depend on earlier runs.
+    The store of records before the cutoff is written once per dataset and
+    cutoff and then only read; each run appends to a layer of its own and
+    returns exactly the rows it appended, so the result does not depend on
+    earlier runs and applying the same batch again appends nothing.
     """
     ds = Dataset(spark, data_dir)
-    folder = ds.fresh_out("merge")
-    store = posts_table(spark, f"{folder}/posts")
-    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    base_dir = ds.out("merge-base", cutoff.strftime("%Y%m%dT%H%M%S"))
+    base = posts_table(spark, f"{base_dir}/posts")
+    base_quarantine = quarantine_table(spark, f"{base_dir}/quarantine")
     messages = ds.messages()
-    at = F.col("broker_time") < F.lit(cutoff)
-    ingest_messages(messages.where(at), ds.scorer(), store, quarantine)
-    merged_at = now_utc()
-    ingest_messages(messages.where(~at), ds.scorer(), store, quarantine, ingested_at=merged_at)
-    return store.read().where(F.col("ingested_at") == F.lit(merged_at))
+    before = F.col("broker_time") < F.lit(cutoff)
+    if not base.complete():
+        with _store_lock(base.path):
+            if not base.complete():
+                ingest_messages(messages.where(before), ds.scorer(), base, base_quarantine)
+    run_dir = ds.fresh_out("merge")
+    store = LayeredTable(base, posts_table(spark, f"{run_dir}/posts"))
+    quarantine = LayeredTable(base_quarantine, quarantine_table(spark, f"{run_dir}/quarantine"))
+    ingest_messages(messages.where(~before), ds.scorer(), store, quarantine)
+    return store.top.read()
 
 
 # ------------------------------------------------------------------ reports

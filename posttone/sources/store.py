@@ -96,6 +96,34 @@ class KeyedTable:
         return int(seen.get.get("rows", 0) or 0)
 
 
+class LayeredTable:
+    """A keyed table read as ``base`` plus ``top``; appends go to ``top``.
+
+    Keys already in either layer count as stored, so an upsert run can add
+    its rows to a layer of its own while the large base table is written
+    once and only read afterwards.
+    """
+
+    def __init__(self, base: KeyedTable, top: KeyedTable):
+        self.base = base
+        self.top = top
+        self.spark = top.spark
+        self.schema = top.schema
+        self.key = top.key
+
+    def exists(self) -> bool:
+        return self.base.exists() or self.top.exists()
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        return self.top.unseen(self.base.unseen(rows))
+
+    def append_unseen(self, rows: DataFrame) -> int:
+        return self.top.append_unseen(self.base.unseen(rows))
+
+    def read(self) -> DataFrame:
+        return self.base.read().unionByName(self.top.read())
+
+
 def posts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, POSTS_SCHEMA, ("id",))
 

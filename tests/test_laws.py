@@ -146,3 +146,21 @@ def test_stream_job_equals_backfill(spark, data_root, dataset):
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert stream_jobs.stream_ingest_posts(spark, data).count() == batch.count()
+
+
+def test_repeated_merge_appends_nothing(spark, data_root):
+    from posttone.plans.ingest import ingest_messages
+    from posttone.session import run_id, work_dir
+    from posttone.sources.store import LayeredTable, posts_table, quarantine_table
+
+    data = f"{data_root}/sf0.01"
+    ds = Dataset(spark, data)
+    base = work_dir(spark, "tests", "merge-" + run_id())
+    before = F.col("broker_time") < F.lit(jobs.MERGE_CUTOFF)
+    store = LayeredTable(posts_table(spark, f"{base}/base"), posts_table(spark, f"{base}/top"))
+    quarantine = quarantine_table(spark, f"{base}/q")
+    ingest_messages(ds.messages().where(before), ds.scorer(), store.base, quarantine)
+    first = ingest_messages(ds.messages().where(~before), ds.scorer(), store, quarantine)
+    again = ingest_messages(ds.messages().where(~before), ds.scorer(), store, quarantine)
+    assert first.written > 0 and again.written == 0
+    assert store.read().count() == jobs.stored_posts(ds).count()
