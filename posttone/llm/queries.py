@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from posttone.llm import language, source_mix
 from posttone.llm.genetic_packing import pack_documents
+from posttone.llm.lattice_dedup import near_duplicate_vectors
+from posttone.llm.learned_search import search
 from posttone.llm.ngram_join import near_duplicates
+from posttone.llm.page_text import extract
 from posttone.llm.repeats import digests, without_repeats
+from posttone.llm.token_rows import token_matrices
 from posttone.llm.tokens import default_ranks
 from posttone.sources.tables import read_table
 
@@ -57,3 +61,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document's token ids in sequences of 2048."""
     return pack_documents(read_table(spark, data_dir, "documents"), default_ranks())
+
+
+def token_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of all documents, packed into matrices."""
+    return token_matrices(read_table(spark, data_dir, "documents"), default_ranks())
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among vectors of its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract(read_table(spark, data_dir, "pages"))
