@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttone.llm import language, source_mix
+from posttone.llm.context_tree import score_texts
 from posttone.llm.genetic_packing import pack_documents
 from posttone.llm.lattice_dedup import near_duplicate_vectors
 from posttone.llm.learned_search import search
@@ -81,3 +82,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     return extract(read_table(spark, data_dir, "pages"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_texts(docs, fold() != 1)
+    held_out = F.coalesce(fold() == 1, F.lit(False)).alias("held_out")
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return scored.select("doc_id", held_out, *columns)
