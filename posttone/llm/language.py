@@ -81,11 +81,16 @@ def _by_text(buckets: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     ]
 
 
+def _counted(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    names, uses = np.unique(buckets, return_counts=True)
+    return names.astype(np.uint32), uses.astype(np.float32)
+
+
 def train(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
     """A model fitted to four fifths of the texts and calibrated on the rest."""
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
-    features = [np.unique(x, return_counts=True) for x in _by_text(*subwords(pa.array(texts, pa.large_string())))]
+    features = [_counted(x) for text in texts for x in _by_text(*subwords(pa.array([text], pa.large_string())))]
     usable = [i for i, (buckets, _) in enumerate(features) if len(buckets)]
     random = np.random.default_rng(seed)
     order = random.permutation(usable)
@@ -130,7 +135,7 @@ def _calibrated(model: LanguageModel, texts: list[str], target: np.ndarray) -> L
     of the lowest that a right prediction got there."""
     if not len(texts):
         return model
-    found = logits(model, pa.array(texts, pa.large_string()))
+    found = np.concatenate([logits(model, pa.array([text], pa.large_string())) for text in texts])
     row = np.arange(len(target))
     options = np.geomspace(0.05, 20, 60)
     losses = [-np.log(_softmax(found * x)[row, target] + 1e-12).mean() for x in options]
