@@ -6,9 +6,11 @@ of every set.  Fragments count on their own, and sums per set or per pair of
 sets give exact sizes of intersections:
 
 1. Equal sets form one class, so copies are never compared.
-2. Each fragment drops n-grams that only one class has.  A class that shares
-   less than the threshold's part of its set with all others together has no
-   link, and goes.
+2. Each fragment finds the n-grams that several classes have.  Linked sets must
+   share some of the first three tenths of their n-grams in the global order, so
+   only these are sent at first.  A class without enough of them goes, by a
+   fixed-size filter that lets some too many through but drops none too many.
+   Of the others, whole sets are sent, and must share the threshold's part.
 3. Two linked sets share one of their rarest n-grams, in a prefix whose length
    follows from the threshold.  Sets are first compared with a few
    representatives of each such n-gram.  In a large group of near copies this
@@ -21,15 +23,16 @@ N-grams and sets are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from posttone.llm.components import connected_components
 from posttone.llm.tables import (
+    broadcast_if_small,
     firsts,
     kept,
     packed,
@@ -45,6 +48,8 @@ from posttone.llm.words import combine, find_words, sequence_hashes, word_hashes
 FRAGMENT_GRAMS = 3_000_000
 # Representatives of each prefix n-gram in the first comparison.
 REPRESENTATIVES = 8
+# Size of the filter of classes, whatever the number of documents.
+FILTER_BITS = 1 << 26
 _SEGMENTS = "fragment int, grams binary, counts binary, classes binary, sizes binary"
 
 
@@ -71,14 +76,29 @@ def near_duplicates(
         lambda batches: _signatures(batches, n), "doc_id long, n_shingles long, class long"
     )
     signatures = kept(signatures)
-    segments = texts.select("text").mapInArrow(
-        lambda batches: _set_segments(batches, n, fragments), _SEGMENTS
-    )
-    shared = segments.groupBy("fragment").applyInArrow(
-        lambda table: _shared_grams(table, fragments),
-        "part int, classes binary, sizes binary, counts binary, grams binary, uses binary",
+
+    def shared(pick: Callable) -> GroupedData:
+        segments = texts.select("text").mapInArrow(
+            lambda batches: _set_segments(batches, n, fragments, pick), _SEGMENTS
+        )
+        return (
+            segments.groupBy("fragment")
+            .applyInArrow(
+                lambda table: _shared_grams(table, fragments),
+                "part int, classes binary, sizes binary, counts binary, grams binary, uses binary",
+            )
+            .groupBy("part")
+        )
+
+    width = FILTER_BITS // fragments // 8
+    promising = shared(lambda sizes, classes: _prefix_lengths(sizes, percent)).applyInArrow(
+        lambda table: _promising(table, percent, fragments, width), "part int, bits binary"
     )
-    sets = shared.groupBy("part").applyInArrow(
+    bits = np.zeros((fragments, width), np.uint8)
+    for row in promising.collect():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    known = docs.sparkSession.sparkContext.broadcast(bits)
+    sets = shared(lambda sizes, classes: np.where(_passes(classes, known.value), sizes, 0)).applyInArrow(
         lambda table: _candidates(table, percent),
         "class long, size long, grams binary, prefix array<long>",
     )
@@ -141,16 +161,55 @@ def _cut(grams: np.ndarray, lengths: np.ndarray, fragments: int):
         yield int(of[lo]), owner[lo + starts], np.diff(np.append(starts, hi - lo)), grams[lo:hi]
 
 
-def _set_segments(batches: Iterator[pa.RecordBatch], n: int, fragments: int) -> Iterator[pa.RecordBatch]:
+def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of a set's first n-grams hold a tenth of the set, or more, in
+    common with any linked set."""
+    return np.minimum(sizes - -(-sizes * percent // 100) + -(-sizes // 10), sizes)
+
+
+def _place(classes: np.ndarray, parts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    code = classes.view(np.uint64)
+    return (code % np.uint64(parts)).astype(np.int64), (code // np.uint64(parts) % np.uint64(8 * width)).astype(np.int64)
+
+
+def _passes(classes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    part, bit = _place(classes, *bits.shape)
+    return (bits[part, bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
+def _promising(table: pa.Table, percent: int, parts: int, width: int) -> pa.Table:
+    """The filter's bits for classes that share enough of their prefix.
+
+    A linked set can be smaller by the threshold, and its tenth with it.
+    """
+    classes, _ = unpacked(table.column("classes"), "int64")
+    sizes, _ = unpacked(table.column("sizes"), "int64")
+    counts, _ = unpacked(table.column("counts"), "int64")
+    names, first, at = np.unique(classes, return_index=True, return_inverse=True)
+    shared = np.bincount(at, counts, len(names))
+    enough = np.maximum(sizes[first] * percent // 1000, 1)
+    bits = np.zeros(8 * width, bool)
+    bits[_place(names[shared >= enough], parts, width)[1]] = True
+    part = table.column("part")[0].as_py()
+    return pa.table(
+        {"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])}
+    )
+
+
+def _set_segments(
+    batches: Iterator[pa.RecordBatch], n: int, fragments: int, pick: Callable
+) -> Iterator[pa.RecordBatch]:
+    """Each distinct set's first n-grams, as many as ``pick`` says, by fragment."""
     for batch in pieces(batches, "text"):
         grams, sizes, classes = _shingle_sets(batch.column("text"), n)
         _, one = np.unique(classes, return_index=True)
         one.sort()
-        grams = grams[run_positions(firsts(sizes)[one], sizes[one])]
-        sizes, classes = sizes[one], classes[one]
+        start, sizes, classes = firsts(sizes)[one], sizes[one], classes[one]
+        lengths = pick(sizes, classes)
+        grams = grams[run_positions(start, lengths)]
         rows = [
             (f, part.tobytes(), counts.astype(np.int32).tobytes(), classes[who].tobytes(), sizes[who].tobytes())
-            for f, who, counts, part in _cut(grams, sizes, fragments)
+            for f, who, counts, part in _cut(grams, lengths, fragments)
         ]
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -278,7 +337,7 @@ def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     fragments = total // (8 * FRAGMENT_GRAMS) + 1
     segments = (
         sets.select("class", "size", "grams")
-        .join(pairs, "class", "left")
+        .join(broadcast_if_small(pairs, "size(others)"), "class", "left")
         .mapInArrow(lambda batches: _pair_segments(batches, fragments), _SEGMENTS + ", pairs binary, others binary")
     )
     counted = segments.groupBy("fragment").applyInArrow(

@@ -31,7 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posttone.llm.fm_index import FMIndex
-from posttone.llm.tables import firsts, kept, packed, pieces, run_positions, run_sums, text_bytes, unpacked
+from posttone.llm.tables import (
+    broadcast_if_small,
+    firsts,
+    kept,
+    packed,
+    pieces,
+    run_positions,
+    run_sums,
+    text_bytes,
+    unpacked,
+)
 from posttone.llm.words import combine, find_words, sequence_hashes, word_hashes
 
 BLOCK = 10
@@ -109,6 +119,7 @@ def without_repeats(
     """
     spans = repeated_spans(docs, id_column, text_column, window)
     spans = spans.select(F.col("doc_id").alias("_owner"), F.col("spans").alias("_spans"))
+    spans = broadcast_if_small(spans, "size(_spans)")
     new = ["kept_text", "n_words", "n_removed"]
     docs = docs.drop(*new)
     joined = docs.join(spans, docs[id_column] == spans["_owner"], "left").drop("_owner")

@@ -32,6 +32,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, weight: str = "1", most: int = 1_000_000) -> DataFrame:
+    """``df`` computed once, and marked for broadcast if the sum of ``weight``,
+    its number of values, is at most ``most``.  A larger one joins by shuffle."""
+    df = kept(df)
+    total = df.agg(F.sum(F.expr(weight))).first()[0] or 0
+    return F.broadcast(df) if total <= most else df
+
+
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
     """Total bytes of a text column, to choose numbers of groups by."""
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
