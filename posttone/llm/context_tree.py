@@ -227,7 +227,7 @@ def _counts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
         words = find_words(batch.column("text"), lower=True)
         for of_runs, keys in ((False, word_hashes(words)), (True, runs(words)[0])):
             held[of_runs].append(_distinct(keys))
-            if len(held[of_runs]) == 8:  # keeps memory bounded
+            if len(held[of_runs]) == 32:  # keeps memory bounded
                 held[of_runs] = [_distinct(*map(np.concatenate, zip(*held[of_runs])))]
     for of_runs, found in held.items():
         if found:

@@ -14,7 +14,7 @@ from posttone.session import checkpoint_dir, work_root
 
 # Texts are worked on in pieces of about this many bytes, which bounds the
 # temporary arrays of a task whatever the size of its partition.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -58,6 +58,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             yield batch.slice(lo, hi - lo)
+    # Python workers serve many tasks; what this one no longer needs goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
