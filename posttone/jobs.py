@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import threading
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +40,12 @@ from posttone.sources import jdbc, jsonl
 from posttone.sources.store import (
     KeyedTable,
     LayeredTable,
+    only_writer,
     path_exists,
     posts_table,
     quarantine_table,
 )
-from posttone.sources.tables import LABELLED_POSTS, LEXICON, TRACK_RULES, TWEETS
+from posttone.sources.tables import LABELLED_POSTS, LEXICON, POST_MESSAGES, TRACK_RULES, TWEETS
 
 LOG = logging.getLogger(__name__)
 
@@ -60,24 +60,14 @@ def backfill(ds: Dataset) -> IngestResult:
     return ingest_messages(ds.messages(), ds.scorer(), ds.posts(), ds.quarantine())
 
 
-_STORE_LOCKS: dict[str, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
-
-
-def _store_lock(path: str) -> threading.Lock:
-    with _LOCKS_GUARD:
-        return _STORE_LOCKS.setdefault(path, threading.Lock())
-
-
 def stored_posts(ds: Dataset) -> DataFrame:
-    """The stored posts table, backfilled first if it was never written.
+    """The stored posts of the records as they are now, backfilled if need be.
 
-    Jobs running in parallel threads of one application wait for a single
-    backfill instead of racing to write the same table.
+    Jobs that run at the same time wait for a single backfill.
     """
     store: KeyedTable = ds.posts()
     if not store.complete():
-        with _store_lock(store.path):
+        with only_writer(ds.spark, f"{store.path}-backfill"):
             if not store.complete():
                 backfill(ds)
     return store.read()
@@ -307,13 +297,13 @@ def merge_new_posts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = ME
     earlier runs and applying the same batch again appends nothing.
     """
     ds = Dataset(spark, data_dir)
-    base_dir = ds.out("merge-base", cutoff.strftime("%Y%m%dT%H%M%S"))
+    base_dir = ds.out("merge-base", ds.version(POST_MESSAGES), cutoff.strftime("%Y%m%dT%H%M%S"))
     base = posts_table(spark, f"{base_dir}/posts")
     base_quarantine = quarantine_table(spark, f"{base_dir}/quarantine")
     messages = ds.messages()
     before = F.col("broker_time") < F.lit(cutoff)
     if not base.complete():
-        with _store_lock(base.path):
+        with only_writer(spark, f"{base.path}-backfill"):
             if not base.complete():
                 ingest_messages(messages.where(before), ds.scorer(), base, base_quarantine)
     run_dir = ds.fresh_out("merge")
@@ -636,10 +626,21 @@ def ml_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_path(ds: Dataset) -> str:
-    """The dataset's saved classifier, fitted and saved on first use."""
-    path = ds.out("model")
-    if not path_exists(ds.spark, path):
+    """The saved classifier of the labelled posts as they are now.
+
+    A save that broke off leaves no last stage; a new model then takes a
+    folder of its own.
+    """
+    folder = ds.out("model", ds.version(LABELLED_POSTS))
+    with only_writer(ds.spark, folder):
+        attempt = 0
+        while path_exists(ds.spark, f"{folder}/{attempt}"):
+            if path_exists(ds.spark, f"{folder}/{attempt}-saved"):
+                return f"{folder}/{attempt}"
+            attempt += 1
+        path = f"{folder}/{attempt}"
         ml_model.save(ml_model.fit(ds.table(LABELLED_POSTS)), path)
+        ds.spark.range(1).write.parquet(f"{path}-saved")
     return path
 
 

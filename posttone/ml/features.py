@@ -12,25 +12,9 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from posttone.ml.model import NUM_FEATURES
 
-_ENTRY = T.ArrayType(
-    T.StructType(
-        [T.StructField("bucket", T.IntegerType()), T.StructField("count", T.LongType())]
-    )
-)
-
-
-@F.udf(returnType=_ENTRY)
-def _sparse_entries(vector):
-    """Non-zero (index, value) pairs of a hashed term-count vector."""
-    if vector is None:
-        return None
-    return [(int(i), int(v)) for i, v in zip(vector.indices, vector.values)]
-
-
 def ml_words(labelled: DataFrame, key: str = "post_id") -> DataFrame:
     rows = labelled.where(F.col("text").isNotNull()).select(key, "text")
     return Tokenizer(inputCol="text", outputCol="words").transform(rows).select(key, "words")
@@ -39,9 +23,10 @@ def ml_words(labelled: DataFrame, key: str = "post_id") -> DataFrame:
 def hashed_counts(words: DataFrame, key: str = "post_id") -> DataFrame:
     """One row per post and bucket its words fall in, with the word count."""
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES)
-    vectors = tf.transform(words).select(key, "tf")
-    return vectors.select(key, F.explode(_sparse_entries("tf")).alias("e")).select(
-        key, F.col("e.bucket").alias("bucket"), F.col("e.count").alias("count")
+    vectors = tf.transform(words).select(key, F.unwrap_udt("tf").alias("tf"))
+    entries = F.arrays_zip(F.col("tf.indices").alias("bucket"), F.col("tf.values").alias("count"))
+    return vectors.select(key, F.inline(entries).alias("bucket", "count")).select(
+        key, "bucket", F.col("count").cast("bigint").alias("count")
     )
 
 

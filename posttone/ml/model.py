@@ -17,7 +17,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexerModel, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +43,12 @@ def sentiment_pipeline(
     seed: int = SEED,
     text_col: str = "text",
 ) -> Pipeline:
-    indexer = StringIndexer(
-        inputCol="expected_label", outputCol="label_index", stringOrderType="alphabetAsc"
-    )
+    # The names are fixed, so an index means the same label whichever labels
+    # the training rows have.
     indexer_labels = sorted(LABELS)
+    indexer = StringIndexerModel.from_labels(
+        indexer_labels, inputCol="expected_label", outputCol="label_index"
+    )
     tokenizer = Tokenizer(inputCol=text_col, outputCol="words")
     tf = HashingTF(inputCol="words", outputCol="raw_features", numFeatures=NUM_FEATURES)
     idf = IDF(inputCol="raw_features", outputCol="features")

@@ -47,23 +47,18 @@ def word_balance_scorer(lexicon: Lexicon) -> Scorer:
     """Example scorer: the balance of positive and negative lexicon words.
 
     polarity = (positive - negative) / (positive + negative) and
-    subjectivity = share of tokens that carry a polarity.  The lexicon must
-    be small enough to broadcast; its word signs are shipped to the tasks.
+    subjectivity = share of tokens that carry a polarity.  Tokens are joined
+    with the lexicon, which may have any size.  Posts without such words get
+    no row and count as 0.
     """
-    if not lexicon.broadcastable:
-        raise ValueError("the word-balance scorer needs a broadcastable lexicon")
-    signs = {
-        row["word"]: (1 if row["polarity"] > 0 else -1)
-        for row in lexicon.entries.where(F.col("polarity") != 0).collect()
-    }
-
-    def score_text(clean: str) -> tuple[float, float]:
-        tokens = clean.split(" ")
-        hits = [signs[t] for t in tokens if t in signs]
-        if not hits:
-            return 0.0, 0.0
-        pos = sum(1 for h in hits if h > 0)
-        neg = len(hits) - pos
-        return (pos - neg) / len(hits), len(hits) / len(tokens)
-
-    return pandas_text_scorer(score_text)
+
+    def score(posts: DataFrame, keys: list[str]) -> DataFrame:
+        signs = lexicon.table().where("polarity != 0").select("word", F.signum("polarity").alias("sign"))
+        words = posts.select(*keys, F.size("tokens").alias("n"), F.explode("tokens").alias("word"))
+        sums = words.join(signs, "word").groupBy(*keys).agg(
+            F.round(F.avg("sign"), 4).alias("polarity"),
+            F.round(F.count("*") / F.first("n"), 4).alias("subjectivity"),
+        )
+        return sums.select(*keys, "polarity", "subjectivity")
+
+    return score

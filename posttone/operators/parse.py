@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from posttone.functions.json import is_one_object
 from posttone.schemas import MAX_USERNAME_CHARS, WIRE_SCHEMA
 
 CORRUPT_FIELD = "_corrupt_record"
@@ -22,7 +23,11 @@ CORRUPT_FIELD = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(
     list(WIRE_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+}
 
 # Reject reasons, in the order they are tested.
 EMPTY = "empty"
@@ -48,24 +53,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_json_post(json_str: Column) -> Column:
-    """Parse a JSON string against the wire schema (null for empty input).
+    """Parse a JSON string against the wire schema (null unless it is one object).
 
     Wrongly typed fields come back null with the struct's corrupt-record
     field set.
     """
-    return F.from_json(json_str, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.when(is_one_object(json_str), F.from_json(json_str, _PARSE_SCHEMA, _PARSE_OPTIONS))
 
 
 def is_json_object(post: Column, json_str: Column) -> Column:
     """Whether the value was one JSON object.
 
-    Only records flagged corrupt are parsed a second time (for their keys),
+    Only records flagged corrupt are parsed a second time,
     so clean records are parsed once.
     """
     return (
         F.when(post.isNull(), F.lit(False))
         .when(post[CORRUPT_FIELD].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(json_str).isNotNull())
+        .otherwise(F.try_parse_json(json_str).isNotNull())
     )
 
 

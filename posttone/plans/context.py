@@ -74,8 +74,19 @@ class Dataset:
         """A new folder for one run of a job that writes a copy or export."""
         return self.out("runs", f"{name}-{run_id()}")
 
+    def version(self, name: str) -> str:
+        """A short name for an input table's present content.
+
+        What is stored from a table lies under its version, so reports never
+        read what an earlier version gave.
+        """
+        path = tables.table_path(self.data_dir, name)
+        return dataset_key(path, *map(str, path_version(self.spark, path)))
+
     def posts(self) -> KeyedTable:
-        return posts_table(self.spark, self.out("posts"))
+        version = self.version(tables.POST_MESSAGES)
+        return posts_table(self.spark, self.out("posts", version))
 
     def quarantine(self) -> KeyedTable:
-        return quarantine_table(self.spark, self.out("quarantine"))
+        version = self.version(tables.POST_MESSAGES)
+        return quarantine_table(self.spark, self.out("quarantine", version))

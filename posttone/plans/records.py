@@ -56,19 +56,15 @@ def accepted_distinct(messages: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*POSITION, *columns).dropDuplicates(POSITION)
 
 
-def first_posts(messages: DataFrame) -> DataFrame:
-    """The earliest-arriving accepted record per id (the posts to store)."""
+def first_posts(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the earliest-arriving accepted record per id."""
     rows = checked(messages).where(F.col("reject_reason").isNull())
     return first_arrivals(
         rows.select(
             *POSITION,
             "broker_time",
             "id",
-            "text",
-            "username",
-            "timestamp",
-            "like_count",
-            "retweet_count",
+            *columns,
         )
     )
 
@@ -82,11 +78,13 @@ def with_lateness(rows: DataFrame) -> DataFrame:
 def late_arrivals(messages: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
     """Accepted records that reached the topic more than the threshold after
     their own event time."""
-    rows = accepted_distinct(messages, ["id", "broker_time", "timestamp"]).select(
+    rows = checked(messages).where(F.col("reject_reason").isNull()).select(
         *POSITION, "id", parse_event_time(F.col("timestamp")).alias("ts"), "broker_time"
     )
+    # Copies of a record are equally late, so only late ones are deduplicated.
     late = with_lateness(rows.where(F.col("ts").isNotNull()))
-    return late.where(F.col("lateness_seconds") > threshold_seconds).select(
+    late = late.where(F.col("lateness_seconds") > threshold_seconds).dropDuplicates(POSITION)
+    return late.select(
         *POSITION,
         "id",
         F.col("ts").alias("timestamp"),
@@ -135,7 +133,7 @@ def reject_reason_counts(messages: DataFrame) -> DataFrame:
 
 def post_texts(messages: DataFrame) -> DataFrame:
     """``id`` and ``text`` of each stored post (earliest accepted per id)."""
-    return first_posts(messages).select("id", "text")
+    return first_posts(messages, ["text"]).select("id", "text")
 
 
 def reject_reasons_by_partition(messages: DataFrame) -> DataFrame:
@@ -185,5 +183,5 @@ def ingest_throughput_by_hour(messages: DataFrame, stored: DataFrame) -> DataFra
 
 def first_post_hours(messages: DataFrame) -> DataFrame:
     """``(id, hour)``: the broker hour of each stored post's first record."""
-    firsts = first_posts(messages).select("id", "broker_time")
+    firsts = first_posts(messages, []).select("id", "broker_time")
     return firsts.select("id", F.date_trunc("hour", F.col("broker_time")).alias("hour"))

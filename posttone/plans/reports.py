@@ -196,7 +196,7 @@ def author_daily_activity(posts: DataFrame) -> DataFrame:
     of the day's posts, to spot bursts from single accounts.
 
     One map-side-combined aggregation by (username, day); the day totals are
-    a second, small aggregation joined back on day.
+    a second aggregation with one row per day, which is broadcast.
     """
     timed = posts.where(F.col("timestamp").isNotNull()).withColumn(
         "day", F.to_date(F.col("timestamp"))
@@ -208,7 +208,7 @@ def author_daily_activity(posts: DataFrame) -> DataFrame:
         _label_count(NEGATIVE),
     )
     per_day = timed.groupBy("day").agg(F.count(F.lit(1)).alias("day_posts"))
-    return per_author.join(per_day, "day").select(
+    return per_author.join(F.broadcast(per_day), "day").select(
         "username",
         "day",
         "posts",

@@ -6,14 +6,20 @@ replayed micro-batch or a batch that failed half-way through its commit
 appends exactly the missing rows.  The stored keys are the only part of the
 table read per write (column pruning keeps the scan to one column).
 
-The design assumes one writer per table at a time, as a streaming query or
-a scheduled backfill has.
+Writers take turns: a lock held by threads of the application, and a lock
+file beside the table for other applications, cover both the check of the
+stored keys and the write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +44,44 @@ def path_version(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(fs.getFileStatus(hadoop_path).getModificationTime()), int(summary.getLength())
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+LOCK_WAIT_SECONDS = 3600.0
+
+
+@contextmanager
+def only_writer(spark: SparkSession, path: str) -> Iterator[None]:
+    """Hold the right to write to ``path``, waiting for other writers.
+
+    An application that dies while writing leaves its lock file behind.  It is
+    never taken over: after an hour's wait this raises, naming the file.
+    """
+    with _LOCKS_GUARD:
+        lock = _LOCKS.setdefault(path, threading.Lock())
+    with lock:
+        jvm = spark.sparkContext._jvm
+        file = jvm.org.apache.hadoop.fs.Path(f"{path}.lock")
+        fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        until = time.monotonic() + LOCK_WAIT_SECONDS
+        while not _created(fs, file):
+            if time.monotonic() > until:
+                raise TimeoutError(f"{path}.lock exists: another application writes, or died writing")
+            time.sleep(0.5)
+        try:
+            yield
+        finally:
+            fs.delete(file, False)
+
+
+def _created(fs, file) -> bool:
+    try:
+        return bool(fs.createNewFile(file))
+    except Py4JJavaError:
+        if fs.exists(file):  # another writer was faster
+            return False
+        raise
+
+
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -86,6 +130,10 @@ class KeyedTable:
 
     def append_unseen(self, rows: DataFrame) -> int:
         """Append rows with unseen keys; returns how many were appended."""
+        with only_writer(self.spark, self.path):
+            return self._append(rows)
+
+    def _append(self, rows: DataFrame) -> int:
         new = self.unseen(rows).select(*self.schema.fieldNames())
         seen = Observation()
         observed = new.observe(seen, F.count(F.lit(1)).alias("rows"))

@@ -75,10 +75,17 @@ def start_landing_stream(
     )
 
 
-def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
@@ -219,12 +226,22 @@ def start_posts_stream(
     )
 
 
-def progress_rows(query: StreamingQuery) -> list[tuple]:
-    """Per-batch counts of landed records from the query's recent progress.
+def awaited_progress(query: StreamingQuery, every_seconds: float = 0.5) -> list[tuple]:
+    """Waits for the query to end; returns the counts of all its micro-batches.
 
-    Spark keeps the last hundred or so progress reports; a long-running
-    stream should record them from a progress listener instead.
+    Spark keeps only the latest progress reports, so they are read while the
+    query runs, much more often than it can fill that list.
     """
+    found: dict[int, tuple] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(every_seconds)
+        found.update({row[0]: row for row in progress_rows(query)})
+    return [found[batch] for batch in sorted(found)]
+
+
+def progress_rows(query: StreamingQuery) -> list[tuple]:
+    """Per-batch counts of landed records from the query's recent progress."""
     out = []
     for p in query.recentProgress:
         observed = (p.observedMetrics or {}).get(OBSERVED)
