@@ -65,22 +65,24 @@ def mixed(
     Input columns of the new names are replaced.  Reruns give the same mix.
     """
     new = ["size", "source_size", "target", "passes", "taken"]
-    docs = docs.drop(*new).withColumns(
-        {
-            "size": F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long"),
-            "_source": F.col(source_column),
-            "_order": F.xxhash64(F.lit("mix"), id_column, text_column),
-        }
+    # The input's columns travel in one, so their names meet no others.
+    left = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in new]
+    docs = docs.select(
+        F.struct("*").alias("row"),
+        F.col(id_column).alias("id"),
+        F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.col(source_column).alias("source"),
+        F.xxhash64(F.lit("mix"), id_column, text_column).alias("order"),
     )
-    totals = docs.groupBy(F.col("_source").alias("source"))
+    totals = docs.groupBy("source")
     totals = kept(totals.agg(F.sum("size").alias("source_size"), F.count("*").alias("n")))
     rows = totals.agg(F.sum("n")).first()[0] or 0
     targets = mix_targets(totals.drop("n"), weights, budget, most)
     # A number stands for each source in joins, so that null is one like others.
     order = Window.orderBy(F.col("source").asc_nulls_last())
     targets = kept(targets.withColumn("_s", F.row_number().over(order)).withColumnRenamed("source", "_name"))
-    with_source = docs.join(targets, F.col("_source").eqNullSafe(F.col("_name"))).drop("_source", "_name")
-    placed = _running(with_source, "_s", F.col("_order"), [F.col("_order"), F.col(id_column)], "size", "_start", rows)
+    with_source = docs.join(targets, F.col("source").eqNullSafe(F.col("_name"))).drop("source", "_name")
+    placed = _running(with_source, "_s", F.col("order"), [F.col("order"), F.col("id")], "size", "_start", rows)
     takes = _block_takes(targets)
     spans = (
         placed.where("size > 0")
@@ -100,9 +102,8 @@ def mixed(
         .withColumn("_words", F.lit(True))
     )
     found = placed.withColumn("_words", F.col("size") > 0).join(taken, ["_s", "_start", "_words"], "left")
-    columns = [c for c in docs.columns if c not in ("size", "_source", "_order")]
     return found.select(
-        *columns,
+        *left,
         "size",
         "source_size",
         "target",
@@ -174,7 +175,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document comes once for each pass that takes at least half of its words.
     Documents stay whole, so a source can miss its target by half a document.
     """
-    columns = docs.columns
-    found = mixed(docs, **options).where("taken > 0")
+    row = F.struct("*").alias("row")
+    names = {x: options.get(x, x.removesuffix("_column")) for x in ("text_column", "source_column")}
+    names["id_column"] = options.get("id_column", "doc_id")
+    given = docs.select(row, *[F.col(name).alias(kind) for kind, name in names.items()])
+    found = mixed(given, **options | {kind: kind for kind in names})
     copies = F.filter("passes", lambda words: 2 * words >= F.col("size"))
-    return found.withColumn("_copy", F.explode(copies)).select(columns)
+    return found.select("row", F.explode(copies)).select("row.*")
