@@ -9,7 +9,7 @@ sets give exact sizes of intersections:
 2. Each fragment finds the n-grams that several classes have.  Linked sets must
    share some of the first three tenths of their n-grams in the global order, so
    only these are sent at first.  A class without enough of them goes, by a
-   fixed-size filter that lets some too many through but drops none too many.
+   filter of bounded size that lets some too many through but drops none too many.
    Of the others, whole sets are sent, and must share the threshold's part.
 3. Two linked sets share one of their rarest n-grams, in a prefix whose length
    follows from the threshold.  Sets are first compared with a few
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from posttone.llm.components import connected_components
 from posttone.llm.tables import (
     broadcast_if_small,
+    filter_bytes,
     firsts,
     kept,
     packed,
@@ -48,8 +49,6 @@ from posttone.llm.words import combine, find_words, sequence_hashes, word_hashes
 FRAGMENT_GRAMS = 3_000_000
 # Representatives of each prefix n-gram in the first comparison.
 REPRESENTATIVES = 8
-# Size of the filter of classes, whatever the number of documents.
-FILTER_BITS = 1 << 26
 _SEGMENTS = "fragment int, grams binary, counts binary, classes binary, sizes binary"
 
 
@@ -71,7 +70,8 @@ def near_duplicates(
     named after them unless it has no other id.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    fragments = text_bytes(texts) // (6 * FRAGMENT_GRAMS) + 1
+    size = text_bytes(texts)
+    fragments = size // (6 * FRAGMENT_GRAMS) + 1
     signatures = texts.mapInArrow(
         lambda batches: _signatures(batches, n), "doc_id long, n_shingles long, class long"
     )
@@ -90,7 +90,7 @@ def near_duplicates(
             .groupBy("part")
         )
 
-    width = FILTER_BITS // fragments // 8
+    width = filter_bytes(size) // fragments + 1
     promising = shared(lambda sizes, classes: _prefix_lengths(sizes, percent)).applyInArrow(
         lambda table: _promising(table, percent, fragments, width), "part int, bits binary"
     )
@@ -341,14 +341,10 @@ def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(lambda batches: _pair_segments(batches, fragments), _SEGMENTS + ", pairs binary, others binary")
     )
     counted = segments.groupBy("fragment").applyInArrow(
-        _overlaps, "a long, b long, size_a long, size_b long, both long"
-    )
-    return (
-        counted.groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum("both").alias("both"))
-        .where(f"100 * both >= {percent} * (size_a + size_b - both)")
-        .select("a", "b")
+        lambda table: _overlaps(table, fragments),
+        "part int, a binary, b binary, size_a binary, size_b binary, both binary",
     )
+    return counted.groupBy("part").applyInArrow(lambda table: _summed(table, percent), "a long, b long")
 
 
 def _pair_segments(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa.RecordBatch]:
@@ -370,8 +366,20 @@ def _pair_segments(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterato
             )
 
 
-def _overlaps(table: pa.Table) -> pa.Table:
-    """Partial overlaps within one fragment, of all pairs asked for."""
+def _summed(table: pa.Table, percent: int) -> pa.Table:
+    """The pairs whose partial overlaps add up to the threshold."""
+    a, b, size_a, size_b, both = (
+        unpacked(table.column(x), "int64")[0] for x in ("a", "b", "size_a", "size_b", "both")
+    )
+    _, first, pair = np.unique(combine(a.view(np.uint64), b.view(np.uint64)), return_index=True, return_inverse=True)
+    total = np.bincount(pair, both, len(first)).astype(np.int64)
+    linked = first[100 * total >= percent * (size_a[first] + size_b[first] - total)]
+    return pa.table({"a": a[linked], "b": b[linked]})
+
+
+def _overlaps(table: pa.Table, parts: int) -> pa.Table:
+    """Partial overlaps within one fragment, of all pairs asked for, packed by
+    the part that sums up the pair."""
     classes, _ = unpacked(table.column("classes"), "int64")
     sizes, _ = unpacked(table.column("sizes"), "int64")
     counts = unpacked(table.column("counts"), "int32")[0].astype(np.int64)
@@ -398,6 +406,10 @@ def _overlaps(table: pa.Table) -> pa.Table:
             both[at : at + len(own)] = run_sums((held[place] == mine).astype(np.int64), counts[own])
     some = both > 0
     a, b = asked[some], other[some]
-    return pa.table(
-        {"a": classes[a], "b": classes[b], "size_a": sizes[a], "size_b": sizes[b], "both": both[some]}
+    columns = [classes[a], classes[b], sizes[a], sizes[b], both[some]]
+    part = combine(columns[0].view(np.uint64), columns[1].view(np.uint64)) % np.uint64(parts)
+    names = np.unique(part)
+    cells = [pa.array([x[part == p].tobytes() for p in names], pa.binary()) for x in columns]
+    return pa.Table.from_arrays(
+        [pa.array(names.astype(np.int32)), *cells], ["part", "a", "b", "size_a", "size_b", "both"]
     )

@@ -8,8 +8,8 @@ indexes, one per shard:
    ten-word runs in it.  Equal windows have equal keys, and neighbouring
    windows mostly share one.  Keys are counted over all documents.
 2. Runs of windows under a key that several documents have become regions.
-   They go to shards by key.  A fixed-size filter tells which keys are shared;
-   where it errs, a region is looked up in vain.  Windows under a very common
+   They go to shards by key.  A filter of bounded size tells which keys are
+   shared; where it errs, a region is looked up in vain.  Windows under a very common
    key are keyed by all their words instead, so no shard grows with one key.
 3. Equal regions are merged.  Each shard indexes its regions and runs them
    through backward search; runs of ten words are the index's symbols, so five
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from posttone.llm.fm_index import FMIndex
 from posttone.llm.tables import (
     broadcast_if_small,
+    filter_bytes,
     firsts,
     kept,
     packed,
@@ -48,8 +49,6 @@ BLOCK = 10
 # Keys that one counting task is sized for, and words of one shard.
 TASK_KEYS = 3_000_000
 SHARD_WORDS = 2_000_000
-# Size of the filter of shared keys, whatever the number of documents.
-FILTER_BITS = 1 << 26
 # Documents from which a key counts as very common.
 COMMON = 20_000
 
@@ -70,15 +69,15 @@ def repeated_spans(
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).dropna()
     size = text_bytes(texts)
     tasks = size // (6 * BLOCK * TASK_KEYS) + 1
+    width = filter_bytes(size) // tasks + 1
     least = max(COMMON, size // 10_000_000)  # at most some thousand keys are very common
     counted = (
         texts.select("text")
         .mapInArrow(lambda b: _window_keys(b, window, tasks), "task int, keys binary, uses binary")
         .groupBy("task")
-        .applyInArrow(lambda t: _shared_keys(t, FILTER_BITS // tasks, least), "task int, bits binary, common binary")
+        .applyInArrow(lambda t: _shared_keys(t, 8 * width, least), "task int, bits binary, common binary")
         .collect()
     )
-    width = FILTER_BITS // tasks // 8
     bits = np.zeros(tasks * width, np.uint8)
     for row in counted:
         bits[row.task * width : (row.task + 1) * width] = np.frombuffer(row.bits, np.uint8)
@@ -218,11 +217,10 @@ def _shared_keys(table: pa.Table, size: int, least: int) -> pa.Table:
 def _regions(
     batches: Iterator[pa.RecordBatch], window: int, tasks: int, bits: np.ndarray, common: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    size = FILTER_BITS // tasks
-    width = size // 8
+    width = len(bits) // tasks
     for batch in pieces(batches, "text"):
         words, hashes, text, start, windows, keys, single = _runs(batch.column("text"), window, common)
-        place = _filter_bit(keys, size)
+        place = _filter_bit(keys, 8 * width)
         octet = bits[_task_of(keys, tasks).astype(np.int64) * width + (place >> 3)]
         shared = np.flatnonzero(single | ((octet << (place & 7).astype(np.uint8)) & 128 > 0))
         if not len(shared):

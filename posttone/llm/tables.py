@@ -45,6 +45,12 @@ def text_bytes(docs: DataFrame, column: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
+def filter_bytes(text_size: int) -> int:
+    """Size of a filter of hashes that occur in so many bytes of text: one bit
+    for each 50 bytes, 64 MB at most."""
+    return int(min(max(text_size // 400, 1 << 17), 1 << 26))
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows of about PIECE_BYTES of ``column``.
 
