@@ -16,7 +16,8 @@ sets give exact sizes of intersections:
    representatives of each such n-gram.  In a large group of near copies this
    connects nearly all without forming all pairs.
 4. All other pairs that share a prefix n-gram, and which no links connect so
-   far, are then compared.  No pair that could change a component is left out.
+   far, are then compared, unless sketches of the sets show that they differ too
+   much.  No pair that could change a component is left out.
 
 N-grams and sets are compared by 64-bit hashes.
 """
@@ -49,6 +50,8 @@ from posttone.llm.words import combine, find_words, sequence_hashes, word_hashes
 FRAGMENT_GRAMS = 3_000_000
 # Representatives of each prefix n-gram in the first comparison.
 REPRESENTATIVES = 8
+# 64-bit words of a set's sketch, which tells most unlike sets apart.
+SKETCH_WORDS = 16
 _SEGMENTS = "fragment int, grams binary, counts binary, classes binary, sizes binary"
 
 
@@ -100,7 +103,7 @@ def near_duplicates(
     known = docs.sparkSession.sparkContext.broadcast(bits)
     sets = shared(lambda sizes, classes: np.where(_passes(classes, known.value), sizes, 0)).applyInArrow(
         lambda table: _candidates(table, percent),
-        "class long, size long, grams binary, prefix array<long>",
+        "class long, size long, grams binary, prefix array<long>, alone long, sketch array<long>",
     )
     labels = _class_components(kept(sets), percent)
     named = signatures.join(labels, "class", "left")
@@ -253,7 +256,11 @@ def _shared_grams(table: pa.Table, parts: int) -> pa.Table:
 
 def _candidates(table: pa.Table, percent: int) -> pa.Table:
     """Classes whose shared n-grams are enough for a link, with those n-grams
-    and, of these, the ones within the prefix."""
+    and, of these, the ones within the prefix.
+
+    ``alone`` counts the n-grams that no other class has.  ``sketch`` has a bit
+    for each slot that an odd number of the shared n-grams fall into.
+    """
     classes, _ = unpacked(table.column("classes"), "int64")
     sizes, _ = unpacked(table.column("sizes"), "int64")
     counts, _ = unpacked(table.column("counts"), "int64")
@@ -274,11 +281,15 @@ def _candidates(table: pa.Table, percent: int) -> pa.Table:
         # N-grams of no other class come first in the order of rareness.
         room = int(sizes[i] - need[i] + 1 - (sizes[i] - counts[i]))
         rare = np.lexsort((own, used))[:room]
-        rows.append((int(names[i]), int(sizes[i]), np.sort(own).tobytes(), own[rare].view(np.int64)))
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    columns = list(zip(*rows)) or [()] * 4
+        slots = np.bincount((own % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+        sketch = np.packbits((slots & 1).astype(bool)).view(np.int64)
+        alone = int(sizes[i] - counts[i])
+        rows.append((int(names[i]), int(sizes[i]), np.sort(own).tobytes(), own[rare].view(np.int64), alone, sketch))
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
+    columns = list(zip(*rows)) or [()] * 6
     return pa.Table.from_arrays(
-        [pa.array(list(x), t) for x, t in zip(columns, kinds)], ["class", "size", "grams", "prefix"]
+        [pa.array(list(x), t) for x, t in zip(columns, kinds)],
+        ["class", "size", "grams", "prefix", "alone", "sketch"],
     )
 
 
@@ -315,13 +326,17 @@ def _class_components(sets: DataFrame, percent: int) -> DataFrame:
         .where("lo < hi")
         .select("gram")
     )
-    named = named.join(open_grams, "gram", "left_semi")
-    left = named.select("gram", *(F.col(x).alias(f"{x}_a") for x in ("class", "size", "component")))
-    right = named.select("gram", *(F.col(x).alias(f"{x}_b") for x in ("class", "size", "component")))
+    named = named.join(open_grams, "gram", "left_semi").join(sets.select("class", "alone", "sketch"), "class")
+    columns = ("class", "size", "component", "alone", "sketch")
+    left = named.select("gram", *(F.col(x).alias(f"{x}_a") for x in columns))
+    right = named.select("gram", *(F.col(x).alias(f"{x}_b") for x in columns))
+    # Each slot with different bits stands for an n-gram that only one set has.
+    apart = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_WORDS))
     rest = (
         left.join(right, "gram")
         .where("component_a < component_b")
         .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+        .where(f"{100 - percent} * (size_a + size_b) >= {100 + percent} * (alone_a + alone_b + {apart})")
         .groupBy(F.col("class_a").alias("class"))
         .agg(F.collect_set("class_b").alias("others"))
     )
