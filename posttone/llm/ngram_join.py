@@ -47,7 +47,7 @@ from posttone.llm.tables import (
 from posttone.llm.words import combine, find_words, sequence_hashes, word_hashes
 
 # N-grams that one fragment is sized for; they must fit a Python worker.
-FRAGMENT_GRAMS = 3_000_000
+FRAGMENT_GRAMS = 1_500_000
 # Representatives of each prefix n-gram in the first comparison.
 REPRESENTATIVES = 8
 # 64-bit words of a set's sketch, which tells most unlike sets apart.

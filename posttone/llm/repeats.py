@@ -47,8 +47,8 @@ from posttone.llm.words import combine, find_words, sequence_hashes, word_hashes
 
 BLOCK = 10
 # Keys that one counting task is sized for, and words of one shard.
-TASK_KEYS = 3_000_000
-SHARD_WORDS = 2_000_000
+TASK_KEYS = 1_500_000
+SHARD_WORDS = 1_000_000
 # Documents from which a key counts as very common.
 COMMON = 20_000
 

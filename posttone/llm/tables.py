@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,8 +65,18 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             yield batch.slice(lo, hi - lo)
-    # Python workers serve many tasks; what this one no longer needs goes back.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Gives free memory of this process back to the system.
+
+    Python workers serve many tasks, and would keep what the largest one needed.
+    """
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim:
+        trim(0)
 
 
 def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
