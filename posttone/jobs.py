@@ -440,7 +440,7 @@ def jdbc_append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = stored_posts(ds)
     jdbc.append_posts(posts, target)
     jdbc.append_posts(posts, target)
-    return jdbc.read_posts(spark, target)
+    return jdbc.read_posts(spark, target, target.num_partitions)
 
 
 # --------------------------------------------------------------- evaluation

@@ -28,6 +28,7 @@ from posttone.operators.dedupe import first_arrivals
 from posttone.operators.enrich import enrich, prepare
 from posttone.operators.parse import checked_messages, decode_value
 from posttone.operators.scoring import Scorer
+from posttone.sources.jdbc import PostsDatabase
 from posttone.sources.store import KeyedTable, now_utc, stamp_ingestion
 
 PARSED_FIELDS = ("id", "text", "username", "timestamp", "like_count", "retweet_count")
@@ -93,7 +94,7 @@ def posts_to_store(checked: DataFrame, scorer: Scorer) -> DataFrame:
 def ingest_messages(
     messages: DataFrame,
     scorer: Scorer,
-    posts: KeyedTable,
+    posts: KeyedTable | PostsDatabase,
     quarantine: KeyedTable,
     ingested_at: dt.datetime | None = None,
     strict: bool = False,

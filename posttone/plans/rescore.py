@@ -3,8 +3,8 @@
 Stored posts keep their tokens, so a new lexicon only needs the scoring
 step: posts are rescored from stored tokens (no re-parsing or cleaning) and
 polarity, subjectivity and label are replaced; every other column is kept.
-Parquet files are immutable, so "in place" means writing the rescored table
-as the next version of the store.
+The rescored posts become the new version of the stored table, which every
+later read gets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ def rescore(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scored.withColumn("label", classify_polarity(F.col("polarity"))).select(*POST_COLUMNS)
 
 
-def write_rescored(store: KeyedTable, lexicon: Lexicon, next_version: KeyedTable) -> KeyedTable:
-    """Write the rescored store as a new version; returns that version."""
-    next_version.append_unseen(rescore(store.read(), lexicon))
-    return next_version
+def rescore_store(store: KeyedTable, lexicon: Lexicon) -> None:
+    """Overwrite the scores and labels in the stored table."""
+    store.replace(lambda posts: rescore(posts, lexicon))

@@ -16,11 +16,11 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,7 +87,11 @@ def now_utc() -> dt.datetime:
 
 
 class KeyedTable:
-    """A parquet folder where ``key`` columns identify rows; first write wins."""
+    """A parquet table where ``key`` columns identify rows; first write wins.
+
+    Rows lie in the folder ``path`` until :meth:`replace` writes a new version
+    beside it.  The newest version that was written whole is the one in use.
+    """
 
     def __init__(
         self,
@@ -115,18 +119,36 @@ class KeyedTable:
         """
         return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def _versions(self) -> tuple[str, str]:
+        """The folder in use, and a free one for the next version."""
+        current, number = self.path, 1
+        while path_exists(self.spark, folder := f"{self.path}.v{number}"):
+            if path_exists(self.spark, f"{folder}/_SUCCESS"):
+                current = folder
+            number += 1
+        return current, folder
+
     def read(self) -> DataFrame:
         """The stored rows; an empty table when nothing was written yet."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self._versions()[0])
+
+    def replace(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the stored rows in their place.
+
+        Readers see the old rows until the new ones are written whole.
+        """
+        with only_writer(self.spark, self.path):
+            if self.exists():
+                rows = change(self.read()).select(*self.schema.fieldNames())
+                self._writer(rows).parquet(self._versions()[1])
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Rows whose key is not stored yet."""
         if not self.exists():
             return rows
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows.join(stored.select(*self.key), list(self.key), "left_anti")
+        return rows.join(self.read().select(*self.key), list(self.key), "left_anti")
 
     def append_unseen(self, rows: DataFrame) -> int:
         """Append rows with unseen keys; returns how many were appended."""
@@ -137,12 +159,12 @@ class KeyedTable:
         new = self.unseen(rows).select(*self.schema.fieldNames())
         seen = Observation()
         observed = new.observe(seen, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.path)
+        self._writer(observed).mode("append").parquet(self._versions()[0])
         return int(seen.get.get("rows", 0) or 0)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self.partition_by) if self.partition_by else rows.write
+
 
 class LayeredTable:
     """A keyed table read as ``base`` plus ``top``; appends go to ``top``.

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from posttone.operators.lexicon import Lexicon
 from posttone.plans import layout
 from posttone.plans.reports import filter_time_range
+from posttone.plans.rescore import rescore_store
 from posttone.schemas import POSTS_SCHEMA
 from posttone.session import run_id, work_dir
 from posttone.sources import jdbc, jsonl
@@ -68,12 +72,17 @@ def test_layout_prunes_dates(spark):
     assert sorted(r["id"] for r in expected.collect()) == [1, 3]
 
 
-def test_jdbc_append_is_idempotent(spark):
+def _database(spark):
     folder = work_dir(spark, "tests", "jdbc-" + run_id()).removeprefix("file:")
-    target = jdbc.JdbcTarget(url=f"jdbc:derby:{folder}/db;create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    return jdbc.JdbcTarget(url=f"jdbc:derby:{folder}/db;create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
+
+
+def test_jdbc_append_is_idempotent(spark):
+    target = _database(spark)
     posts = _posts(spark)
-    jdbc.append_posts(posts, target)
-    jdbc.append_posts(posts, target)
+    assert jdbc.append_posts(posts.where("id < 3"), target) == 2
+    assert jdbc.append_posts(posts, target) == 2
+    assert jdbc.append_posts(posts, target) == 0
     back = jdbc.read_posts(spark, target)
     assert _sorted(back) == _sorted(posts)
     split = jdbc.read_posts(spark, target, partitions=3)
@@ -81,6 +90,49 @@ def test_jdbc_append_is_idempotent(spark):
     assert _sorted(split) == _sorted(posts)
 
 
+def test_relational_table_keeps_its_constraints(spark):
+    target = _database(spark)
+    posts = _posts(spark).where("id = 1")
+    store = jdbc.PostsDatabase(spark, target)
+    store.append_unseen(posts)
+    wrong = {
+        "the same id": posts,
+        "no text": posts.withColumn("id", F.lit(9)).withColumn("text", F.lit(None).cast("string")),
+        "a long user name": posts.withColumn("id", F.lit(9)).withColumn("username", F.repeat(F.lit("a"), 65)),
+        "a long label": posts.withColumn("id", F.lit(9)).withColumn("label", F.repeat(F.lit("a"), 17)),
+    }
+    for what, rows in wrong.items():
+        with pytest.raises(Py4JJavaError):
+            store._insert(rows)
+        assert store.read().count() == 1, what
+    assert _sorted(store.read()) == _sorted(posts)
+
+
+def test_stream_writes_to_the_relational_table(spark, sf001):
+    from posttone.plans.context import Dataset
+    from posttone.schemas import POST_COLUMNS
+    from posttone.sources.store import quarantine_table
+    from posttone.streaming.ingest import IngestSink, start_ingest_stream
+
+    ds = Dataset(spark, sf001)
+    folder = work_dir(spark, "tests", "jdbc-stream-" + run_id())
+    values = [  # made-up posts; the second file repeats an id
+        ['{"id": 1, "text": "good"}', '{"id": 2, "text": "bad"}', "junk"],
+        ['{"id": 2, "text": "again"}', '{"id": 3, "text": "fine"}'],
+    ]
+    schema = ds.messages().select("kpartition", "koffset", "broker_time", "value").schema
+    store = jdbc.PostsDatabase(spark, _database(spark))
+    sink = IngestSink(store, quarantine_table(spark, f"{folder}/quarantine"))
+    for part, texts in enumerate(values):
+        rows = [(part, i, NOW, bytearray(x, "utf-8")) for i, x in enumerate(texts)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{folder}/in")
+        start_ingest_stream(stream, ds.scorer(), sink, f"{folder}/state", {"availableNow": True}).awaitTermination()
+    stored = store.read()
+    assert stored.columns == list(POST_COLUMNS)
+    assert sorted((r["id"], r["text"]) for r in stored.collect()) == [(1, "good"), (2, "bad"), (3, "fine")]
+
+
 def test_keyed_table_appends_unseen_only(spark):
     store = posts_table(spark, work_dir(spark, "tests", "store-" + run_id()))
     assert store.read().count() == 0
@@ -89,6 +141,26 @@ def test_keyed_table_appends_unseen_only(spark):
     assert sorted(r["text"] for r in store.read().collect())[0] == ""
 
 
+def test_rescoring_changes_the_stored_table(spark):
+    # A made-up lexicon that scores one word.
+    words = spark.createDataFrame(
+        [("late", 0.8, 0.6, 1.0, False)],
+        "word string, polarity double, subjectivity double, intensity double, is_modifier boolean",
+    )
+    path = work_dir(spark, "tests", "rescore-" + run_id())
+    store = posts_table(spark, path)
+    store.append_unseen(_posts(spark))
+    rescore_store(store, Lexicon.prepare(words))
+    for handle in (store, posts_table(spark, path)):
+        found = {r["id"]: (r["polarity"], r["subjectivity"], r["label"]) for r in handle.read().collect()}
+        assert found == {i: (0.0, 0.0, "neutral") for i in (1, 2, 3)} | {4: (0.8, 0.6, "positive")}
+    scores = ("polarity", "subjectivity", "label")
+    assert _sorted(store.read().drop(*scores)) == _sorted(_posts(spark).drop(*scores))
+    assert store.append_unseen(_posts(spark)) == 0
+    assert store.append_unseen(_posts(spark).where("id = 1").withColumn("id", F.lit(5))) == 1
+    assert store.read().count() == 5
+
+
 def test_layout_orders_rows_within_files(spark, sf001):
     import glob
 
