@@ -28,6 +28,8 @@ from posttone.llm.tokens import default_ranks
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# Made up: a text that names the vocabulary's special token.
+SPECIAL = "a <|endoftext|> b<|endoftext|>\n<|endoftext|"
 SCHEMA = "doc_id long, text string, source string, size string, component string, _source int"
 
 
@@ -42,7 +44,7 @@ def _texts() -> list[str | None]:
         words = text.split()
         words[len(words) // 2] = "edit"
         base.append(" ".join(words))
-    return [*base, *base[:5], base[3].upper(), None, "", " \n ", "one", "a b", "a b", "long " * 20000, "x" * 50000]
+    return [*base, *base[:5], base[3].upper(), None, "", " \n ", "one", "a b", "a b", "long " * 20000, "x" * 50000, SPECIAL]
 
 
 @pytest.fixture(scope="module")
