@@ -46,14 +46,21 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _CONTENT = frozenset("article main".split())
 _BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
+# Boilerplate in which even an article is no content.  A form may wrap a whole page.
+_CLOSED = _BOILERPLATE - {"form"}
 _BOILERPLATE_NAMES = frozenset(
     "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted promotion related"
     " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
+# A class or id that begins so is a list of comments, each of which may be an article.
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?![a-z])", re.I)
 
 STRUCTURE_COST = 6.0
+# Evidence of a boilerplate name.  Wrappers of whole pages have such names too, so
+# it costs less than what the classifier gives to an ordinary paragraph.
+NAME_EVIDENCE = -0.25
 SMOOTHING = 0.6
 _FEATURES = 7
 
@@ -78,6 +85,7 @@ class _Open:
     example: int
     hidden: bool = False
     linked: bool = False
+    closed: bool = False
 
 
 def blocks(html: str) -> list[Block]:
@@ -130,7 +138,8 @@ def blocks(html: str) -> list[Block]:
 
 def _opened(tag: str, attributes: str, number: int, above: _Open, in_content: bool) -> _Open:
     evidence, example, hidden = above.evidence, above.example, above.hidden or tag == "head"
-    if tag in _CONTENT and evidence >= 0:
+    closed = above.closed or tag in _CLOSED
+    if tag in _CONTENT and not closed:
         evidence, example = 1.0, 1
     elif tag in _BOILERPLATE or tag == "header" and not in_content:
         evidence, example = -1.0, -1
@@ -140,14 +149,17 @@ def _opened(tag: str, attributes: str, number: int, above: _Open, in_content: bo
             if name in ("class", "id", "role"):
                 words = {x.lower() for x in _WORD.findall(value)}
                 if words & _BOILERPLATE_NAMES and tag not in ("body", "html", *_CONTENT):
-                    evidence, example = -1.0, -1
+                    if _COMMENTS.search(value):
+                        evidence, example, closed = -1.0, -1, True
+                    elif evidence > NAME_EVIDENCE:
+                        evidence, example = NAME_EVIDENCE, 0
                 elif words & _CONTENT_NAMES and evidence == 0:
                     evidence = 0.5
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 hidden = True
             elif name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 hidden = True
-    return _Open(tag, number, evidence, example, hidden, above.linked or tag == "a")
+    return _Open(tag, number, evidence, example, hidden, above.linked or tag == "a", closed)
 
 
 def features(block: Block) -> list[float]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from posttone.llm.components import connected_components
 from posttone.llm.lattice_dedup import near_duplicate_vectors, nearest_e8, neighbours
 from posttone.llm.learned_search import search
-from posttone.llm.page_text import BlockClassifier, content_side, extract, main_text
+from posttone.llm.page_text import BlockClassifier, content_side, extract, main_text, train
 
 SCHEMA = "vec_id long, embedding array<float>, label int, vector string"
 
@@ -89,3 +89,16 @@ def test_pages(spark):
     found = extract(table).collect()
     assert len(found) == 5 and [r["n_chars"] for r in found if r["page_id"] in (2, 3)] == [0, 0]
     assert extract(table.limit(0)).count() == 0
+
+
+def test_article_in_a_wrapper_with_a_boilerplate_name():
+    menu, words = "<nav><a href=x>Menu</a> <a href=y>More</a></nav>", "<p>First line, with words.</p><p>Second line.</p>"
+    comments = "<ol class='comment-list'><li><article><p>Great!</p></article></li></ol>"
+    taught = train([f"{menu}<article>{words}</article><footer>Us</footer>"])
+    for name in ("site has-sidebar", "widget", "share-page", "social", "notice"):
+        page = f"<body><div class='{name}'>{menu}<article>{words}</article>{comments}</div><footer>Us</footer>"
+        assert main_text(page, BlockClassifier()) == "First line, with words. Second line."
+        plain = f"<body>{menu}<div class='{name}'>{words}</div><footer>Us</footer>"
+        assert main_text(plain, taught) == "First line, with words. Second line."
+    assert main_text(f"<aside><article>{words}</article></aside>", BlockClassifier()) == ""
+    assert main_text(f"<form><main>{words}</main></form>", BlockClassifier()) == "First line, with words. Second line."
