@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from posttone.llm import language, source_mix
 from posttone.llm.genetic_packing import pack_documents
-from posttone.llm.ngram_join import near_duplicates
+from posttone.llm.ngram_join import without_near_duplicates
 from posttone.llm.queries import language_model
 from posttone.llm.repeats import without_repeats
-from posttone.llm.tables import broadcast_if_small
 from posttone.llm.tokens import default_ranks
 from posttone.session import run_id, work_dir
 from posttone.sources.tables import read_table
@@ -30,9 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
-    groups = near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

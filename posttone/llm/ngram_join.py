@@ -72,11 +72,61 @@ def near_duplicates(
     are kept; rows with a null id take part like others, but no component is
     named after them unless it has no other id.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    named = _grouped(docs, id_column, text_column, n, percent)
+    least = (
+        named.where("component is not null")
+        .groupBy("component")
+        .agg(F.min("doc_id").alias("component_id"))
+    )
+    return named.join(least, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    n: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """One row of each group that links of ``near_duplicates`` connect.
+
+    It is the one with the smallest id, null last; of different texts with that
+    id, a hash decides.  Rows equal in id and text count as one, also if they
+    have no words; of these, the one with the least other columns stays.
+    """
+    key = F.xxhash64(id_column, text_column)
+    named = kept(_grouped(docs, id_column, text_column, n, percent).select("doc_id", "row_key", "component"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
+    chosen = named.where("component is not null").groupBy("component").agg(first.alias("row_key"))
+    rows = named.groupBy("row_key").agg(F.count("*").alias("n"), F.count("component").alias("grouped"))
+    rows = rows.join(chosen.select("row_key", F.lit(True).alias("chosen")), "row_key", "left")
+    # Most rows are neither copies nor repeated, and only pass by.
+    stays = F.coalesce("chosen", F.col("grouped") == 0)
+    marked = rows.select(F.col("row_key").alias("_key"), stays.alias("_stays"), "n").where("n > 1 or not _stays")
+    marked = broadcast_if_small(marked.drop("n"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("_key"))
+    single = keyed.join(marked, "_key", "left_anti").select("row")
+    repeated = keyed.join(marked.where("_stays"), "_key").groupBy("_key").agg(F.min("row").alias("row")).select("row")
+    return single.unionByName(repeated).select("row.*")
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, n: int, percent: int) -> DataFrame:
+    """Each row's ``doc_id, row_key, n_shingles, component``.
+
+    ``row_key`` is a hash of id and text.  ``component`` tells groups apart
+    whatever their ids are; it is null for a text without words.
+    """
+    texts = docs.select(
+        F.col(id_column).alias("doc_id"),
+        F.col(text_column).alias("text"),
+        F.xxhash64(id_column, text_column).alias("row_key"),
+    )
     size = text_bytes(texts)
     fragments = size // (6 * FRAGMENT_GRAMS) + 1
     signatures = texts.mapInArrow(
-        lambda batches: _signatures(batches, n), "doc_id long, n_shingles long, class long"
+        lambda batches: _signatures(batches, n), "doc_id long, row_key long, n_shingles long, class long"
     )
     signatures = kept(signatures)
 
@@ -106,18 +156,9 @@ def near_duplicates(
         "class long, size long, grams binary, prefix array<long>, alone long, sketch array<long>",
     )
     labels = _class_components(kept(sets), percent)
-    named = signatures.join(labels, "class", "left")
-    named = named.withColumn(
-        "component",
-        F.when(F.col("n_shingles") > 0, F.coalesce("component", "class")),
-    )
-    least = (
-        named.where("component is not null")
-        .groupBy("component")
-        .agg(F.min("doc_id").alias("component_id"))
-    )
-    return named.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))
+    return signatures.join(labels, "class", "left").select(
+        "doc_id", "row_key", "n_shingles", component.alias("component")
     )
 
 
@@ -145,8 +186,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Record
     for batch in pieces(batches, "text"):
         _, sizes, classes = _shingle_sets(batch.column("text"), n)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(classes)],
-            ["doc_id", "n_shingles", "class"],
+            [batch.column("doc_id").cast(pa.int64()), batch.column("row_key"), pa.array(sizes), pa.array(classes)],
+            ["doc_id", "row_key", "n_shingles", "class"],
         )
 
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from posttone.llm import context_tree, language
 from posttone.llm.genetic_packing import pack_documents
-from posttone.llm.ngram_join import near_duplicates
+from posttone.llm.ngram_join import near_duplicates, without_near_duplicates
 from posttone.llm.repeats import without_repeats
 from posttone.llm.source_mix import mixed, mixed_documents
 from posttone.llm.token_rows import documents_of, pack_rows, token_matrices
@@ -78,6 +78,22 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays(spark, docs, texts):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a, "s"), (1, a, "s"), (1, a, "r")]  # repeated, and nothing else like it
+    rows += [(2, b, "s"), (3, b + " more", "s"), (3, c, "s"), (4, c + " more", "s")]  # two texts with id 3
+    rows += [(None, d, "s"), (None, d + " more", "s"), (None, b, "s")]
+    rows += [(5, None, "s"), (5, None, "s"), (6, None, "s"), (7, "", "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = [tuple(r) for r in without_near_duplicates(table).collect()]
+    own = [x for x in found if x[1] in (d, d + " more")]
+    assert len(own) == 1 and own[0][0] is None
+    expected = {(1, a, "r"), (2, b, "s"), (3, c, "s"), (5, None, "s"), (6, None, "s"), (7, "", "s")}
+    assert len(found) == 7 and set(found) - set(own) == expected
+    groups = {r["component_id"] for r in near_duplicates(docs).collect()}
+    assert {r["doc_id"] for r in without_near_duplicates(docs).collect()} == groups
+
+
 def test_repeats_equal_brute_force(docs, texts):
     seen: set[tuple[str, ...]] = set()
     expected = {}
@@ -190,7 +206,7 @@ def test_next_byte_probabilities_add_up():
 def test_empty_tables(empty):
     ranks = default_ranks()
     results = [
-        near_duplicates(empty), without_repeats(empty), pack_documents(empty, ranks), token_matrices(empty, ranks),
+        near_duplicates(empty), without_near_duplicates(empty), without_repeats(empty), pack_documents(empty, ranks), token_matrices(empty, ranks),
         mixed(empty), language.identify(empty, None), context_tree.score_texts(empty, F.lit(True)),
     ]
-    assert [r.count() for r in results] == [0] * 7
+    assert [r.count() for r in results] == [0] * 8
