@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posttone.llm.tables import pieces, run_sums
@@ -150,17 +150,20 @@ def _calibrated(model: LanguageModel, texts: list[str], target: np.ndarray) -> L
 def training_texts(labelled: DataFrame, most: int = 4000) -> tuple[list[str], list[str]]:
     """A sample of at most about ``most`` rows of ``text, lang``, evenly by language.
 
-    Rows with a null text or language are left out.  The rows are chosen by a
-    hash of the text, so reruns take the same ones.
+    Rows with a null text or language are left out, and repeated ones count
+    once.  The rows are chosen by a hash of the text, so reruns take the same ones.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()
+    counts = {r["lang"]: r["n"] for r in distinct.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return [], []
     each = max(1, most // len(counts))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, each / n))])
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) / 1_000_000
-    rows = labelled.where(draw < F.element_at(share, F.col("lang"))).select("text", "lang").limit(2 * most)
+    drawn = labelled.where(draw < F.element_at(share, F.col("lang"))).select("text", "lang").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
+    rows = drawn.withColumn("place", place).where(F.col("place") <= 2 * each)
     rows = sorted((r["text"], r["lang"]) for r in rows.collect())
     return [r[0] for r in rows], [r[1] for r in rows]
 

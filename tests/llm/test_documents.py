@@ -182,6 +182,14 @@ def test_language_model_on_unseen_texts(docs):
     assert {r["lang_pred"] for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_training_texts_of_repeated_rows(spark):
+    rows = [("the same text", "aa")] * 2000 + [(f"text {i}", "bb") for i in range(300)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    texts, labels = language.training_texts(table, most=40)
+    assert labels.count("aa") == 1 and 0 < labels.count("bb") <= 40 and len(set(texts)) == len(texts)
+    assert language.training_texts(table.repartition(7), most=40) == (texts, labels)
+
+
 def test_text_scores(docs, texts):
     rows = {r["doc_id"]: r for r in context_tree.score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
     tokens = {i: [*WORD.findall((t or "").translate(LOWER)), "\n"] for i, t in enumerate(texts)}
