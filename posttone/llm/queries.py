@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from posttone.llm import language, source_mix
 from posttone.llm.context_tree import score_texts
+from posttone.llm.filter_audit import filter_interactions
 from posttone.llm.genetic_packing import pack_documents
 from posttone.llm.lattice_dedup import near_duplicate_vectors
 from posttone.llm.learned_search import search
@@ -91,3 +92,9 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold() == 1, F.lit(False)).alias("held_out")
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return scored.select("doc_id", held_out, *columns)
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove at each step of each of their orders, by language."""
+    docs = read_table(spark, data_dir, "documents")
+    return filter_interactions(docs, read_table(spark, data_dir, "labels"))
