@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttone.llm import language, source_mix
+from posttone.llm.byte_repeats import without_earlier_bytes
 from posttone.llm.context_tree import score_texts
 from posttone.llm.filter_audit import filter_interactions
 from posttone.llm.genetic_packing import pack_documents
@@ -98,3 +99,9 @@ def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove at each step of each of their orders, by language."""
     docs = read_table(spark, data_dir, "documents")
     return filter_interactions(docs, read_table(spark, data_dir, "labels"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that occur earlier."""
+    found = without_earlier_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -6,9 +6,10 @@ import ctypes
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posttone.session import checkpoint_dir, work_root
@@ -16,6 +17,8 @@ from posttone.session import checkpoint_dir, work_root
 # Texts are worked on in pieces of about this many bytes, which bounds the
 # temporary arrays of a task whatever the size of its partition.
 PIECE_BYTES = 1 << 20
+# Size of the largest filter of ids that is sent to every executor.
+FILTER_BYTES = 1 << 26
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -41,6 +44,49 @@ def broadcast_if_small(df: DataFrame, weight: str = "1", most: int = 1_000_000)
     return F.broadcast(df) if total <= most else df
 
 
+def left_join_few(rows: DataFrame, few: DataFrame, key: str, few_key: str) -> DataFrame:
+    """``rows`` left-joined with ``few``, which has partners for a part of them.
+
+    Only rows that may have a partner are shuffled, by a filter of the ids in
+    ``few``; the others pass straight through.  ``rows`` is read twice.  The filter
+    takes 16 bits an id up to FILTER_BYTES, and lets more rows pass from there
+    on.  ``few_key`` is dropped.
+    """
+    few = kept(few)
+    size = 8 * min(max(2 * few.count(), 1 << 10), FILTER_BYTES)
+    block = 1 << 20
+    found = (
+        few.select(_filter_place(few_key, size).alias("place"))
+        .groupBy(F.expr(f"place div {block}").alias("block"))
+        .applyInArrow(lambda t: _filter_block(t, block), "block long, bits binary")
+        .collect()
+    )
+    bits = np.zeros(-(-size // block) * block // 8, np.uint8)
+    for row in found:
+        bits[row.block * block // 8 : (row.block + 1) * block // 8] = np.frombuffer(row.bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def may_match(places: pd.Series) -> pd.Series:
+        places = places.to_numpy()
+        return pd.Series((shared.value[places >> 3] << (places & 7).astype(np.uint8)) & 128 > 0)
+
+    maybe = may_match(_filter_place(key, size))
+    matched = rows.where(maybe).join(few, F.col(key) == F.col(few_key), "left").drop(few_key)
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in few.schema if f.name != few_key]
+    return matched.unionByName(rows.where(~maybe).select("*", *absent))
+
+
+def _filter_place(key: str, size: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(size))
+
+
+def _filter_block(table: pa.Table, block: int) -> pa.Table:
+    bits = np.zeros(block, bool)
+    bits[table.column("place").to_numpy() % block] = True
+    return pa.table({"block": [table.column("place")[0].as_py() // block], "bits": [np.packbits(bits).tobytes()]})
+
+
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
     """Total bytes of a text column, to choose numbers of groups by."""
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0

@@ -112,3 +112,13 @@ def sequence_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
             return out[: len(hashes) - size + 1]
         power = combine(power[:-width], power[width:])
         width *= 2
+
+
+def sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
+    """Smallest or largest value of each run of ``size`` values; ``pick`` is
+    ``np.minimum`` or ``np.maximum``."""
+    width = 1
+    while 2 * width <= size:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    return pick(values[: len(values) - (size - width)], values[size - width :])
