@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posttone.llm.fm_index import FMIndex
+from posttone.llm.shared_keys import COUNTS, SharedKeys, key_counts, shared_keys
 from posttone.llm.tables import (
-    broadcast_if_small,
-    filter_bytes,
     firsts,
     kept,
+    left_join_few,
     packed,
     pieces,
     run_positions,
@@ -43,7 +43,7 @@ from posttone.llm.tables import (
     text_bytes,
     unpacked,
 )
-from posttone.llm.words import combine, find_words, sequence_hashes, word_hashes
+from posttone.llm.words import combine, find_words, sequence_hashes, sliding, word_hashes
 
 BLOCK = 10
 # Keys that one counting task is sized for, and words of one shard.
@@ -69,23 +69,12 @@ def repeated_spans(
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).dropna()
     size = text_bytes(texts)
     tasks = size // (6 * BLOCK * TASK_KEYS) + 1
-    width = filter_bytes(size) // tasks + 1
     least = max(COMMON, size // 10_000_000)  # at most some thousand keys are very common
-    counted = (
-        texts.select("text")
-        .mapInArrow(lambda b: _window_keys(b, window, tasks), "task int, keys binary, uses binary")
-        .groupBy("task")
-        .applyInArrow(lambda t: _shared_keys(t, 8 * width, least), "task int, bits binary, common binary")
-        .collect()
-    )
-    bits = np.zeros(tasks * width, np.uint8)
-    for row in counted:
-        bits[row.task * width : (row.task + 1) * width] = np.frombuffer(row.bits, np.uint8)
-    common = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r.common, np.uint64) for r in counted)]))
-    shared = spark.sparkContext.broadcast((bits, common))
+    counts = texts.select("text").mapInArrow(lambda b: _window_keys(b, window, tasks), COUNTS)
+    shared = spark.sparkContext.broadcast(shared_keys(counts, tasks, least))
     regions = kept(
         texts.mapInArrow(
-            lambda b: _regions(b, window, tasks, *shared.value),
+            lambda b: _regions(b, window, shared.value),
             "region long, key long, doc_id long, text_key long, start int, words binary",
         )
     )
@@ -118,10 +107,8 @@ def without_repeats(
     """
     spans = repeated_spans(docs, id_column, text_column, window)
     spans = spans.select(F.col("doc_id").alias("_owner"), F.col("spans").alias("_spans"))
-    spans = broadcast_if_small(spans, "size(_spans)")
-    new = ["kept_text", "n_words", "n_removed"]
-    docs = docs.drop(*new)
-    joined = docs.join(spans, docs[id_column] == spans["_owner"], "left").drop("_owner")
+    docs = docs.drop("kept_text", "n_words", "n_removed")
+    joined = left_join_few(docs, spans, id_column, "_owner")
     schema = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + ["kept_text string, n_words long, n_removed long"]
     )
@@ -143,15 +130,6 @@ def _text_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return _ordered_sums(hashes, counts).view(np.int64)
 
 
-def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """Smallest or largest value of each run of ``size`` values."""
-    width = 1
-    while 2 * width <= size:
-        values = pick(values[:-width], values[width:])
-        width *= 2
-    return pick(values[: len(values) - (size - width)], values[size - width :])
-
-
 def _runs(texts: pa.Array, window: int, common: np.ndarray):
     """Runs of windows with one key: words, their hashes, and for each run its
     text, first word, number of windows and key; and whether the key is that of
@@ -163,7 +141,7 @@ def _runs(texts: pa.Array, window: int, common: np.ndarray):
         return words, hashes, *[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64), np.empty(0, bool)
     blocks = sequence_hashes(hashes, BLOCK)
     count = window - BLOCK + 1
-    keys = combine(_sliding(blocks, count, np.minimum), _sliding(blocks, count, np.maximum))
+    keys = combine(sliding(blocks, count, np.minimum), sliding(blocks, count, np.maximum))
     windows = words.counts[long] - window + 1
     at = run_positions(firsts(words.counts)[long], windows)
     keys, text = keys[at], np.repeat(long, windows)
@@ -174,55 +152,18 @@ def _runs(texts: pa.Array, window: int, common: np.ndarray):
     return words, hashes, text[new], at[new], np.diff(np.append(new, len(at))), keys[new], single[new]
 
 
-def _task_of(keys: np.ndarray, tasks: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(tasks)) >> np.uint64(32)
-
-
 def _window_keys(batches: Iterator[pa.RecordBatch], window: int, tasks: int) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         _, _, text, _, _, keys, _ = _runs(batch.column("text"), window, np.empty(0, np.uint64))
         _, once = np.unique(combine(keys, text.astype(np.uint64)), return_index=True)
         keys, uses = np.unique(keys[once], return_counts=True)
-        of = _task_of(keys, tasks)
-        names, first = np.unique(of, return_index=True)
-        sizes = np.diff(np.append(first, len(keys)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names.astype(np.int32)), packed(keys, sizes), packed(uses.astype(np.int32), sizes)],
-            ["task", "keys", "uses"],
-        )
-
-
-def _filter_bit(keys: np.ndarray, size: int) -> np.ndarray:
-    return ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(size // 8 * 8)).astype(np.int64)
-
-
-def _shared_keys(table: pa.Table, size: int, least: int) -> pa.Table:
-    keys, _ = unpacked(table.column("keys"), "uint64")
-    uses = unpacked(table.column("uses"), "int32")[0].astype(np.int64)
-    order = np.argsort(keys)
-    keys, uses = keys[order], uses[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    total = np.add.reduceat(uses, first)
-    bits = np.zeros(size // 8 * 8, bool)
-    bits[_filter_bit(keys[first[total > 1]], size)] = True
-    return pa.table(
-        {
-            "task": pa.array([table.column("task")[0].as_py()], pa.int32()),
-            "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()),
-            "common": pa.array([keys[first[total >= least]].tobytes()], pa.binary()),
-        }
-    )
+        yield key_counts(keys, uses, tasks)
 
 
-def _regions(
-    batches: Iterator[pa.RecordBatch], window: int, tasks: int, bits: np.ndarray, common: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    width = len(bits) // tasks
+def _regions(batches: Iterator[pa.RecordBatch], window: int, known: SharedKeys) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
-        words, hashes, text, start, windows, keys, single = _runs(batch.column("text"), window, common)
-        place = _filter_bit(keys, 8 * width)
-        octet = bits[_task_of(keys, tasks).astype(np.int64) * width + (place >> 3)]
-        shared = np.flatnonzero(single | ((octet << (place & 7).astype(np.uint8)) & 128 > 0))
+        words, hashes, text, start, windows, keys, single = _runs(batch.column("text"), window, known.common)
+        shared = np.flatnonzero(single | known.may_hold(keys))
         if not len(shared):
             continue
         text, start, windows, keys = text[shared], start[shared], windows[shared], keys[shared]
