@@ -8,12 +8,12 @@ copy stays.
    strings have equal keys, and neighbouring ones mostly share one.  Keys are
    counted over all documents.
 2. Runs of strings under a key that occurs again become regions and go to
-   shards by key.  Equal regions are merged on the way, and only
-   the first one's place is kept.  Strings under a very common key are keyed by
-   all their bytes instead, so no shard grows with one key.
-3. Each shard lays its regions end to end in order of their places, sorts their
-   suffixes, and computes longest previous factors.  A factor of 100 bytes or
-   more is a copy.  Other regions equal to one of these are copies as a whole.
+   shards by key.  Of equal regions that a task meets, only the first one goes
+   there; the others are copies already.  Strings under a very common key are
+   keyed by all their bytes instead, so no shard grows with one key.
+3. Each shard lays its distinct regions end to end in order of their places, sorts
+   their suffixes, and computes longest previous factors.  A factor of 100 bytes
+   or more is a copy.
 4. Covered bytes are taken out of the texts.
 
 Regions are compared by 64-bit hashes, strings in a shard by their bytes.
@@ -35,7 +35,6 @@ from posttone.llm.shared_keys import COUNTS, SharedKeys, key_counts, shared_keys
 from posttone.llm.tables import (
     PIECE_BYTES,
     firsts,
-    kept,
     left_join_few,
     packed,
     pieces,
@@ -55,6 +54,9 @@ TASK_SPANS = 1_000_000
 # Uses from which a key counts as very common.
 COMMON = 20_000
 
+PLACE = ("doc_id", "text_key", "start")
+REGIONS = "shard int, region long, doc_id long, text_key long, start long, length long, bytes binary"
+
 
 def repeated_ranges(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 100, common: int = COMMON
@@ -73,31 +75,14 @@ def repeated_ranges(
     size = text_bytes(texts)
     tasks = 2 * size // (window - GRAM) // TASK_KEYS + 1
     counts = texts.select("text").mapInArrow(lambda b: _string_keys(b, window, tasks), COUNTS)
-    keys = docs.sparkSession.sparkContext.broadcast(
-        shared_keys(counts, tasks, max(common, size // 10_000_000))  # at most some thousand are very common
-    )
-    regions = kept(
-        texts.mapInArrow(
-            lambda b: _regions(b, window, keys.value),
-            "region long, key long, doc_id long, text_key long, start long, strings int, bytes binary",
-        )
-    )
-    place = F.struct("doc_id", "text_key", "start")
-    distinct = regions.groupBy("region").agg(
-        F.min(place).alias("least"), F.first("key").alias("key"), F.first("bytes", ignorenulls=True).alias("bytes")
-    )
-    shards = (regions.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // SHARD_BYTES + 1
-    copies = (
-        distinct.select("region", "least.*", "bytes", F.pmod("key", F.lit(shards)).alias("shard"))
-        .groupBy("shard")
-        .applyInArrow(lambda t: _shard_copies(t, window), "region long, first_id long, first_key long, first long, copies binary")
-    )
-    spans = regions.drop("key", "bytes").join(copies, "region").mapInArrow(
-        lambda b: _spans(b, window), "doc_id long, text_key long, start long, end long"
-    )
-    merging = regions.count() // TASK_SPANS + 1
+    found = shared_keys(counts, tasks, max(common, size // 10_000_000))  # at most some thousand are very common
+    shards = found.uses * (window + (window - GRAM) // 2) // SHARD_BYTES + 1
+    keys = docs.sparkSession.sparkContext.broadcast(found)
     return (
-        spans.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(merging)).alias("part"))
+        texts.mapInArrow(lambda b: _regions(b, window, shards, keys.value), REGIONS)
+        .groupBy("shard")
+        .applyInArrow(lambda t: _shard_copies(t, window), "doc_id long, text_key long, start long, end long")
+        .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(found.uses // TASK_SPANS + 1)).alias("part"))
         .applyInArrow(_merged, "doc_id long, ranges binary")
     )
 
@@ -176,8 +161,12 @@ def _runs(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return new, np.diff(np.append(new, len(keys)))
 
 
-def _regions(batches: Iterator[pa.RecordBatch], window: int, shared: SharedKeys) -> Iterator[pa.RecordBatch]:
+def _regions(
+    batches: Iterator[pa.RecordBatch], window: int, shards: int, shared: SharedKeys
+) -> Iterator[pa.RecordBatch]:
+    """Regions with their bytes; those known to be copies come without bytes."""
     power, inverse = _powers(PIECE_BYTES + window)
+    earliest: dict[int, tuple] = {}  # of regions under very common keys
     for batch in pieces(batches, "text"):
         data, offsets = column_bytes(batch.column("text"))
         ids = batch.column("doc_id").to_numpy()
@@ -202,25 +191,34 @@ def _regions(batches: Iterator[pa.RecordBatch], window: int, shared: SharedKeys)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * power[: len(grams)], dtype=np.uint64)])
             content = (sums[first + length - GRAM + 1] - sums[first]) * inverse[first]
             region = combine(combine(content, length.astype(np.uint64)), keys)
-            once = np.sort(np.unique(region, return_index=True)[1])
-            there = np.zeros(len(region), bool)
-            there[once] = True
-            filled = packed(part[run_positions(first[once], length[once])], np.where(there, length, 0))
-            validity = pa.py_buffer(np.packbits(there, bitorder="little"))
             for t in np.unique(text).tolist():
                 if t not in text_keys:
                     text_keys[t] = _text_key(data[offsets[t] : offsets[t + 1]])
+            doc, text_key = ids[text], np.array([text_keys[t] for t in text.tolist()])
+            begin = first + lo - offsets[text]
+            order = np.lexsort([begin, text_key, doc, region])
+            new_place = np.concatenate([[True], np.diff(np.column_stack([doc, text_key, begin])[order], axis=0).any(axis=1)])
+            new_region = np.concatenate([[True], region[order][1:] != region[order][:-1]])
+            # Rows written twice have equal places; none of them is a copy.
+            leader = np.maximum.accumulate(np.where(new_region, np.arange(len(order)), 0))
+            group = np.cumsum(new_place | new_region)
+            is_first = np.empty(len(order), bool)
+            is_first[order] = group == group[leader]
+            for r in np.flatnonzero(often[use] & is_first).tolist():
+                place = (int(doc[r]), int(text_key[r]), int(begin[r]))
+                known = earliest.setdefault(int(region[r]), place)
+                is_first[r] = place <= known
+                earliest[int(region[r])] = min(place, known)
+            filled = packed(part[run_positions(first[is_first], length[is_first])], np.where(is_first, length, 0))
+            validity = pa.py_buffer(np.packbits(is_first, bitorder="little"))
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array((keys % np.uint64(shards)).astype(np.int32)),
                     pa.array(region.view(np.int64)),
-                    pa.array(keys.view(np.int64)),
-                    pa.array(ids[text]),
-                    pa.array([text_keys[t] for t in text.tolist()], pa.int64()),
-                    pa.array(first + lo - offsets[text]),
-                    pa.array(strings.astype(np.int32)),
+                    *map(pa.array, (doc, text_key, begin, length)),
                     pa.Array.from_buffers(pa.binary(), len(region), [validity, *filled.buffers()[1:]]),
                 ],
-                ["region", "key", "doc_id", "text_key", "start", "strings", "bytes"],
+                ["shard", "region", *PLACE, "length", "bytes"],
             )
 
 
@@ -233,47 +231,30 @@ def _string_hashes(grams: np.ndarray, at: np.ndarray, window: int) -> np.ndarray
 
 
 def _shard_copies(table: pa.Table, window: int) -> pa.Table:
-    """For each region of one shard: which of its strings are copies of earlier ones."""
-    names = ("doc_id", "text_key", "start")
-    order = np.lexsort([table.column(name).to_numpy() for name in reversed(names)])
-    table = table.take(pa.array(order))
-    data, length = unpacked(table.column("bytes"), "uint8")
-    strings = length - window + 1
-    places = run_positions(firsts(length), strings)
-    copy = previous_factors(data, places, window) >= window
-    region = np.repeat(np.arange(len(length)), strings)
-    edge = np.concatenate([[True], region[1:] != region[:-1]]) if len(region) else np.empty(0, bool)
-    last = np.append(edge[1:], True)
-    begin = np.flatnonzero(copy & (edge | ~np.append(False, copy[:-1])))
-    end = np.flatnonzero(copy & (last | ~np.append(copy[1:], False)))
-    base = firsts(length)[region[begin]]
-    spans = np.column_stack([places[begin] - base, places[end] - base + window]).astype(np.int64)
-    found = np.bincount(region[begin], minlength=len(length))
-    columns = {"first_id": "doc_id", "first_key": "text_key", "first": "start"}
-    return pa.table(
-        {"region": table.column("region")}
-        | {new: table.column(old) for new, old in columns.items()}
-        | {"copies": packed(spans.ravel(), 2 * found)}
-    )
-
-
-def _spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The removed bytes of each region: those of copies in the first one, all of the others."""
-    for batch in batches:
-        column = {name: batch.column(name).to_numpy() for name in batch.schema.names if name != "copies"}
-        other = column["doc_id"] != column["first_id"]
-        other |= (column["text_key"] != column["first_key"]) | (column["start"] != column["first"])
-        copies, numbers = unpacked(batch.column("copies"), "int64")
-        row = np.repeat(np.arange(len(other)), numbers // 2)
-        copies = copies.reshape(-1, 2)[~other[row]]
-        row = np.concatenate([row[~other[row]], np.flatnonzero(other)])
-        whole = column["strings"][other].astype(np.int64) + window - 1
-        start = np.concatenate([copies[:, 0], np.zeros(len(whole), np.int64)]) + column["start"][row]
-        end = np.concatenate([copies[:, 1], whole]) + column["start"][row]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column["doc_id"][row]), pa.array(column["text_key"][row]), pa.array(start), pa.array(end)],
-            ["doc_id", "text_key", "start", "end"],
-        )
+    """The copied bytes of one shard's regions, as ranges of their documents."""
+    place = np.column_stack([table.column(name).to_numpy() for name in PLACE])
+    region, length = (table.column(name).to_numpy() for name in ("region", "length"))
+    filled = np.flatnonzero(table.column("bytes").is_valid().to_numpy())
+    order = filled[np.lexsort(place[filled].T[::-1])]
+    _, first, which = np.unique(region[order], return_index=True, return_inverse=True)
+    whole = np.ones(len(region), bool)
+    whole[order] = (place[order] != place[order[first[which]]]).any(axis=1)
+    # Distinct regions, end to end in order of their places.
+    laid = order[np.sort(first)]
+    data, sizes = unpacked(table.column("bytes").take(pa.array(laid)), "uint8")
+    strings = sizes - window + 1
+    at = run_positions(firsts(sizes), strings)
+    copy = previous_factors(data, at, window) >= window
+    own = np.repeat(np.arange(len(laid)), strings)
+    edge = np.flatnonzero(np.diff(own, prepend=-1))
+    before, after = np.append(False, copy)[:-1], np.append(copy, False)[1:]
+    before[edge], after[edge[1:] - 1] = False, False
+    begin, end = np.flatnonzero(copy & ~before), np.flatnonzero(copy & ~after)
+    row = np.concatenate([np.flatnonzero(whole), laid[own[begin]]])
+    base = firsts(sizes)[own[begin]]
+    start = place[row, 2] + np.concatenate([np.zeros(whole.sum(), np.int64), at[begin] - base])
+    size = np.concatenate([length[whole], at[end] - at[begin] + window])
+    return pa.table({"doc_id": place[row, 0], "text_key": place[row, 1], "start": start, "end": start + size})
 
 
 def _merged(table: pa.Table) -> pa.Table:

@@ -19,12 +19,13 @@ MOST_BYTES = 1 << 26
 @dataclass
 class SharedKeys:
     """``bits``: each task's part of the filter, from the bit ``starts`` on, ``sizes`` long;
-    ``common``: the very common keys, sorted."""
+    ``common``: the very common keys, sorted; ``uses``: how often shared keys occur in all."""
 
     bits: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     common: np.ndarray
+    uses: int = 0
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False only for keys that occur once."""
@@ -51,15 +52,14 @@ def shared_keys(counts: DataFrame, tasks: int, common: int) -> SharedKeys:
     keys pass.
     """
     rows = counts.groupBy("task").applyInArrow(
-        lambda t: _task_filter(t, 8 * (MOST_BYTES // tasks), common), "task int, bits binary, common binary"
+        lambda t: _task_filter(t, 8 * (MOST_BYTES // tasks), common), "task int, bits binary, common binary, uses long"
     ).collect()
     parts = {row.task: np.frombuffer(row.bits, np.uint8) for row in rows}
     bits = [parts.get(task, np.zeros(1, np.uint8)) for task in range(tasks)]
     sizes = np.array([8 * len(b) for b in bits])
     often = [np.frombuffer(row.common, np.uint64) for row in rows]
-    return SharedKeys(
-        np.concatenate(bits), np.cumsum(sizes) - sizes, sizes, np.sort(np.concatenate([np.empty(0, np.uint64), *often]))
-    )
+    often = np.sort(np.concatenate([np.empty(0, np.uint64), *often]))
+    return SharedKeys(np.concatenate(bits), np.cumsum(sizes) - sizes, sizes, often, sum(row.uses for row in rows))
 
 
 def _task_of(keys: np.ndarray, tasks: int) -> np.ndarray:
@@ -86,5 +86,6 @@ def _task_filter(table: pa.Table, most: int, common: int) -> pa.Table:
             "task": pa.array([table.column("task")[0].as_py()], pa.int32()),
             "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()),
             "common": pa.array([keys[first[total >= common]].tobytes()], pa.binary()),
+            "uses": pa.array([int(total[total > 1].sum())]),
         }
     )

@@ -66,19 +66,16 @@ def test_long_texts_are_cut_into_slices_without_loss(spark, monkeypatch):
     rows = [(0, "".join(texts[:50])), (1, "".join(texts[30:])), (2, "".join(texts[10:40]))]
     found = {}
     batch = pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in rows], "text": [r[1] for r in rows]})
-    keys = [k for b in byte_repeats._string_keys(iter([batch]), 100, 1) for k in b.column("keys").to_pylist()]
-    every = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in keys]))
     one = np.full(1, 255, np.uint8)
     known = byte_repeats.SharedKeys(one, np.zeros(1, np.int64), np.full(1, 8), np.empty(0, np.uint64))
-    for region in byte_repeats._regions(iter([batch]), 100, known):
+    for region in byte_repeats._regions(iter([batch]), 100, 1 << 20, known):
         for row in region.to_pylist():
-            assert np.uint64(row["key"] % 2**64) in every
-            for i in range(row["start"], row["start"] + row["strings"]):
-                assert found.setdefault((row["doc_id"], i), row["key"]) == row["key"]
+            for i in range(row["start"], row["start"] + row["length"] - 99):
+                assert found.setdefault((row["doc_id"], i), row["shard"]) == row["shard"]
     strings = {(d, i): t.encode()[i : i + 100] for d, t in rows for i in range(len(t.encode()) - 99)}
     assert set(found) == set(strings)
     by_string = {}
-    assert all(by_string.setdefault(strings[place], key) == key for place, key in found.items())
+    assert all(by_string.setdefault(strings[place], shard) == shard for place, shard in found.items())
 
 
 def test_rows_with_the_same_id_or_none(spark):
