@@ -34,12 +34,12 @@ from posttone.llm.fm_index import FMIndex
 from posttone.llm.shared_keys import COUNTS, SharedKeys, key_counts, shared_keys
 from posttone.llm.tables import (
     firsts,
-    kept,
     left_join_few,
     packed,
     pieces,
     run_positions,
     run_sums,
+    stored,
     text_bytes,
     unpacked,
 )
@@ -72,7 +72,7 @@ def repeated_spans(
     least = max(COMMON, size // 10_000_000)  # at most some thousand keys are very common
     counts = texts.select("text").mapInArrow(lambda b: _window_keys(b, window, tasks), COUNTS)
     shared = spark.sparkContext.broadcast(shared_keys(counts, tasks, least))
-    regions = kept(
+    regions = stored(
         texts.mapInArrow(
             lambda b: _regions(b, window, shared.value),
             "region long, key long, doc_id long, text_key long, start int, words binary",

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posttone.session import checkpoint_dir, work_root
+from posttone.session import checkpoint_dir, run_id, work_dir, work_root
 
 # Texts are worked on in pieces of about this many bytes, which bounds the
 # temporary arrays of a task whatever the size of its partition.
@@ -36,6 +36,16 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as a compressed table and read back.
+
+    Takes less disk than ``kept`` where rows hold long binary values.
+    """
+    path = work_dir(df.sparkSession, "tables", run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, weight: str = "1", most: int = 1_000_000) -> DataFrame:
     """``df`` computed once, and marked for broadcast if the sum of ``weight``,
     its number of values, is at most ``most``.  A larger one joins by shuffle."""
