@@ -11,9 +11,9 @@ indexes, one per shard:
    They go to shards by key.  A filter of bounded size tells which keys are
    shared; where it errs, a region is looked up in vain.  Windows under a very common
    key are keyed by all their words instead, so no shard grows with one key.
-3. Equal regions are merged.  Each shard indexes its regions and runs them
-   through backward search; runs of ten words are the index's symbols, so five
-   steps match a window.  The range of suffixes gives the smallest document.
+3. Each task sends the first of equal regions to its shard, which merges those of
+   all tasks, indexes them and runs them through backward search.  Runs of ten
+   words are the index's symbols, so five steps match a window.  The range of suffixes gives the smallest document.
 4. Covered words are taken out of the texts.
 
 Words are compared by 32-bit hashes, so windows would have to differ in words
@@ -78,13 +78,12 @@ def repeated_spans(
             "region long, key long, doc_id long, text_key long, start int, words binary",
         )
     )
-    distinct = regions.groupBy("region").agg(
-        F.min("doc_id").alias("least"), F.first("key").alias("key"), F.first("words", ignorenulls=True).alias("words")
-    )
     total = regions.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     shards = total // (4 * SHARD_WORDS) + 1
     owners = (
-        distinct.groupBy(F.pmod("key", F.lit(shards)).alias("shard"))
+        regions.where("words is not null")
+        .select("region", "doc_id", "words", F.pmod("key", F.lit(shards)).alias("shard"))
+        .groupBy("shard")
         .applyInArrow(lambda t: _search_shard(t, window), "region long, owners binary")
     )
     return (
@@ -161,6 +160,8 @@ def _window_keys(batches: Iterator[pa.RecordBatch], window: int, tasks: int) ->
 
 
 def _regions(batches: Iterator[pa.RecordBatch], window: int, known: SharedKeys) -> Iterator[pa.RecordBatch]:
+    """Regions; the first of equal ones in this task, by document, has its words."""
+    least: dict[int, int] = {}
     for batch in pieces(batches, "text"):
         words, hashes, text, start, windows, keys, single = _runs(batch.column("text"), window, known.common)
         shared = np.flatnonzero(single | known.may_hold(keys))
@@ -172,8 +173,12 @@ def _regions(batches: Iterator[pa.RecordBatch], window: int, known: SharedKeys)
         cells = short[run_positions(start, length)]
         region = combine(_ordered_sums(cells.astype(np.uint64), length), keys)
         text_key = _text_keys(hashes, words.counts)
-        _, one = np.unique(region, return_index=True)
-        one.sort()
+        doc = batch.column("doc_id").cast(pa.int64()).to_numpy()[text]
+        order = np.lexsort([doc, region])
+        one = order[np.unique(region[order], return_index=True)[1]]
+        earlier = [least.get(r, d + 1) > d for r, d in zip(region[one].tolist(), doc[one].tolist())]
+        one = np.sort(one[np.array(earlier, bool)])
+        least.update(zip(region[one].tolist(), doc[one].tolist()))
         own = np.zeros(len(region), np.int64)
         own[one] = length[one]
         filled = packed(cells[run_positions(firsts(length)[one], length[one])], own)
@@ -185,7 +190,7 @@ def _regions(batches: Iterator[pa.RecordBatch], window: int, known: SharedKeys)
             [
                 pa.array(region.view(np.int64)),
                 pa.array(keys.view(np.int64)),
-                pa.array(batch.column("doc_id").cast(pa.int64()).to_numpy()[text]),
+                pa.array(doc),
                 pa.array(text_key[text]),
                 pa.array((start - firsts(words.counts)[text]).astype(np.int32)),
                 filled,
@@ -196,8 +201,11 @@ def _regions(batches: Iterator[pa.RecordBatch], window: int, known: SharedKeys)
 
 def _search_shard(table: pa.Table, window: int) -> pa.Table:
     """The smallest document of each window of each region of one shard."""
+    region, doc = (table.column(name).to_numpy() for name in ("region", "doc_id"))
+    order = np.lexsort([doc, region])
+    table = table.take(pa.array(order[np.unique(region[order], return_index=True)[1]]))
     words, length = unpacked(table.column("words"), "uint32")
-    least = table.column("least").to_numpy()
+    least = table.column("doc_id").to_numpy()
     blocks = sequence_hashes(words.astype(np.uint64) * np.uint64(0x100000001), BLOCK)
     # Ten interleaved rows of symbols for each region, each followed by a stop.
     steps, stride = window // BLOCK, BLOCK
