@@ -34,8 +34,11 @@ from posttone.operators.scoring import add_scores
 from posttone.operators.tracking import normalize_tweets as normalize_deliveries
 from posttone.plans import evaluation, layout, records, reports, tweets
 from posttone.plans.context import Dataset
+from posttone.plans.corrections import purge_authors, recover_text_ids
+from posttone.plans.incremental import GrowingPosts, before
 from posttone.plans.ingest import IngestResult, checked_records, ingest_messages, rejected_records
 from posttone.plans.publish import labelled_messages, publish
+from posttone.schemas import POST_COLUMNS
 from posttone.sources import jdbc, jsonl
 from posttone.sources.store import (
     KeyedTable,
@@ -56,21 +59,28 @@ RANGE_HI = dt.datetime(2025, 4, 8, tzinfo=UTC)
 
 
 def backfill(ds: Dataset) -> IngestResult:
-    """Ingest every record of the dataset's topic table into its store."""
-    return ingest_messages(ds.messages(), ds.scorer(), ds.posts(), ds.quarantine())
+    """Ingest the records of the dataset's topic table that aren't stored yet."""
+    return ds.posts().ingest(ds.messages(), ds.scorer())
 
 
 def stored_posts(ds: Dataset) -> DataFrame:
-    """The stored posts of the records as they are now, backfilled if need be.
+    """The stored posts of the records as they are now.
 
-    Jobs that run at the same time wait for a single backfill.
+    Records that arrived since the last job are appended first; jobs that run at
+    the same time wait for a single update.
     """
-    store: KeyedTable = ds.posts()
-    if not store.complete():
-        with only_writer(ds.spark, f"{store.path}-backfill"):
-            if not store.complete():
+    return up_to_date(ds).read()
+
+
+def up_to_date(ds: Dataset) -> GrowingPosts:
+    store = ds.posts()
+    done = f"{store.path}/read-{ds.version(POST_MESSAGES)}"
+    if not path_exists(ds.spark, done):
+        with only_writer(ds.spark, done):
+            if not path_exists(ds.spark, done):
                 backfill(ds)
-    return store.read()
+                ds.spark.range(1).coalesce(1).write.parquet(done)
+    return store
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +129,7 @@ def check_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rejected records to the quarantine table and read it back."""
     ds = Dataset(spark, data_dir)
-    quarantine = ds.quarantine()
+    quarantine = ds.posts().quarantine
     quarantine.append_unseen(rejected_records(checked_records(ds.messages())))
     return quarantine.read()
 
@@ -313,6 +323,52 @@ def merge_new_posts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = ME
     return store.top.read()
 
 
+def incremental_ingest_posts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
+    """Fill one table in two scheduled runs: what the topic held at ``cutoff``,
+    then all of it.  Each post has its event date and the run that stored it."""
+    ds = Dataset(spark, data_dir)
+    store = GrowingPosts(spark, ds.fresh_out("incremental"))
+    messages = ds.messages()
+    for met in (before(messages, cutoff), messages):
+        store.ingest(met, ds.scorer())
+    store.merge_files()
+    return store.table.read()
+
+
+def purge_author_posts(
+    spark: SparkSession, data_dir: str, authors: tuple[str, ...] = ("flashdeal_alerts",)
+) -> DataFrame:
+    """Delete what is stored of some authors from a copy of the stored posts."""
+    ds = Dataset(spark, data_dir)
+    posts, quarantine = _copies(ds, "purged")
+    purge_authors(posts, quarantine, ds.table(POST_MESSAGES), authors)
+    return posts.read()
+
+
+def recover_quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save quarantined records whose id came as text; returns the posts stored.
+
+    They go to a layer of their own over the stored posts, which stay as they are.
+    """
+    ds = Dataset(spark, data_dir)
+    folder = ds.fresh_out("recovered")
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    base = up_to_date(ds)
+    quarantine.append_unseen(base.quarantine.read())
+    posts = LayeredTable(base.table, posts_table(spark, f"{folder}/posts"))
+    recover_text_ids(posts, quarantine, ds.scorer())
+    return posts.top.read()
+
+
+def _copies(ds: Dataset, name: str) -> tuple[KeyedTable, KeyedTable]:
+    """The stored posts and their quarantine, copied for a job that changes them."""
+    store, folder = up_to_date(ds), ds.fresh_out(name)
+    posts, quarantine = posts_table(ds.spark, f"{folder}/posts"), quarantine_table(ds.spark, f"{folder}/quarantine")
+    posts.append_unseen(store.read())
+    quarantine.append_unseen(store.quarantine.read())
+    return posts, quarantine
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -386,7 +442,8 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts with event time in [2025-04-01, 2025-04-08) UTC."""
-    return reports.filter_time_range(_posts(spark, data_dir), RANGE_LO, RANGE_HI)
+    dated = up_to_date(Dataset(spark, data_dir)).table.read()
+    return layout.time_range_on_layout(dated, RANGE_LO, RANGE_HI).select(*POST_COLUMNS)
 
 
 def filter_label(spark: SparkSession, data_dir: str) -> DataFrame:

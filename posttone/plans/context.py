@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from posttone.operators.lexicon import Lexicon
 from posttone.operators.scoring import Scorer, lexicon_scorer
+from posttone.plans.incremental import GrowingPosts
 from posttone.session import apply_defaults, dataset_key, run_id, work_dir
 from posttone.sources import tables
-from posttone.sources.store import KeyedTable, path_version, posts_table, quarantine_table
+from posttone.sources.store import path_version
 
 STORE_VERSION = "v1"
 
@@ -77,16 +78,11 @@ class Dataset:
     def version(self, name: str) -> str:
         """A short name for an input table's present content.
 
-        What is stored from a table lies under its version, so reports never
-        read what an earlier version gave.
+        A new one tells that there is more to ingest, or to train on.
         """
         path = tables.table_path(self.data_dir, name)
         return dataset_key(path, *map(str, path_version(self.spark, path)))
 
-    def posts(self) -> KeyedTable:
-        version = self.version(tables.POST_MESSAGES)
-        return posts_table(self.spark, self.out("posts", version))
-
-    def quarantine(self) -> KeyedTable:
-        version = self.version(tables.POST_MESSAGES)
-        return quarantine_table(self.spark, self.out("quarantine", version))
+    def posts(self) -> GrowingPosts:
+        """The stored posts of the topic, and their quarantine."""
+        return GrowingPosts(self.spark, self.out("topic"))

@@ -46,30 +46,47 @@ def path_version(spark: SparkSession, path: str) -> tuple[int, int]:
 
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
-LOCK_WAIT_SECONDS = 3600.0
+# Writers renew their lock files this often.  One that stays unchanged for the
+# second time was left by an application that died.
+LOCK_RENEWAL_SECONDS = 20.0
+LOCK_EXPIRY_SECONDS = 120.0
 
 
 @contextmanager
 def only_writer(spark: SparkSession, path: str) -> Iterator[None]:
     """Hold the right to write to ``path``, waiting for other writers.
 
-    An application that dies while writing leaves its lock file behind.  It is
-    never taken over: after an hour's wait this raises, naming the file.
+    A writer has a numbered lock file beside the table and renews it while it
+    works.  The file of an application that died is left alone; once it has
+    expired, the next writer takes the next number.
     """
     with _LOCKS_GUARD:
         lock = _LOCKS.setdefault(path, threading.Lock())
     with lock:
         jvm = spark.sparkContext._jvm
-        file = jvm.org.apache.hadoop.fs.Path(f"{path}.lock")
-        fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        until = time.monotonic() + LOCK_WAIT_SECONDS
-        while not _created(fs, file):
-            if time.monotonic() > until:
-                raise TimeoutError(f"{path}.lock exists: another application writes, or died writing")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{path}.lock.*")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        since: dict[str, tuple[int, float]] = {}
+        while True:
+            found = {str(f.getPath().getName()): f.getModificationTime() for f in fs.globStatus(pattern) or ()}
+            since = {
+                name: since[name] if since.get(name, (None,))[0] == changed else (changed, time.monotonic())
+                for name, changed in found.items()
+            }
+            if all(time.monotonic() - seen > LOCK_EXPIRY_SECONDS for _, seen in since.values()):
+                number = max((int(name.rsplit(".", 1)[1]) for name in found), default=0) + 1
+                file = jvm.org.apache.hadoop.fs.Path(f"{path}.lock.{number}")
+                if _created(fs, file):
+                    break
             time.sleep(0.5)
+        done = threading.Event()
+        renewal = threading.Thread(target=_renew, args=(fs, file, done), daemon=True)
+        renewal.start()
         try:
             yield
         finally:
+            done.set()
+            renewal.join()
             fs.delete(file, False)
 
 
@@ -82,6 +99,11 @@ def _created(fs, file) -> bool:
         raise
 
 
+def _renew(fs, file, done: threading.Event) -> None:
+    while not done.wait(LOCK_RENEWAL_SECONDS):
+        fs.create(file, True).close()
+
+
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -145,11 +167,22 @@ class KeyedTable:
                 self._writer(rows).parquet(self._versions()[1])
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Rows whose key is not stored yet."""
+        """Rows whose key is neither stored nor closed."""
+        rows = self.still_open(rows)
         if not self.exists():
             return rows
         return rows.join(self.read().select(*self.key), list(self.key), "left_anti")
 
+    def closed(self) -> KeyedTable:
+        """Keys of deleted rows, which stay closed to later appends."""
+        keys = T.StructType([self.schema[name] for name in self.key])
+        return KeyedTable(self.spark, f"{self.path}.closed", keys, self.key)
+
+    def still_open(self, rows: DataFrame) -> DataFrame:
+        """Rows whose key is not closed."""
+        closed = self.closed()
+        return rows.join(closed.read(), list(self.key), "left_anti") if closed.exists() else rows
+
     def append_unseen(self, rows: DataFrame) -> int:
         """Append rows with unseen keys; returns how many were appended."""
         with only_writer(self.spark, self.path):

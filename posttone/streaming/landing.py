@@ -206,7 +206,7 @@ def start_posts_stream(
             .dropDuplicates(["kpartition", "koffset"])
         )
         enriched = enrich(records.select(*PARSED_FIELDS), ["id"], scorer)
-        rows = stamp_ingestion(enriched, now_utc()).withColumn("batch_id", F.lit(int(batch_id)))
+        rows = stamp_ingestion(posts.still_open(enriched), now_utc()).withColumn("batch_id", F.lit(int(batch_id)))
         folder = f"{posts.path}/batch_id={int(batch_id)}"
         if path_exists(spark, folder):
             done = spark.read.schema(POSTS_SCHEMA).parquet(folder).select("id")

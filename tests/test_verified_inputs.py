@@ -21,6 +21,7 @@ from posttone.streaming import landing
 # Made-up posts, some deliberately malformed.
 GOOD = ['{"id":1,"text":"a"}', ' {"id":2,"text":"a } b"}\n', '{"id":3,"text":"x","more":{"k":"}"}}']
 BAD = ['{"id":1,"text":"a"} trailing', '{"id":1,"text":"a"}{"id":2}', '{"id":1},{"id":2}', "{'id':1,'text':'a'}", "[1]", "null"]
+BAD += ['{"id":1,"text":"a"}] junk {"x":1}', '{"id":1,"text":"a"}} junk {"x":1}', '{"id":1,"text":"a"},"w":{"x":1}']
 
 
 def _messages(spark, values):
@@ -32,9 +33,9 @@ def _messages(spark, values):
 
 def test_only_single_objects_are_posts(spark):
     rows = parse_messages(_messages(spark, GOOD + BAD)).orderBy("koffset").collect()
-    assert [r["is_object"] for r in rows] == [True] * 3 + [False] * 6
-    assert [r["malformed"] for r in rows] == [False] * 3 + [True] * 6
-    assert [r["id"] for r in rows] == [1, 2, 3] + [None] * 6
+    assert [r["is_object"] for r in rows] == [True] * 3 + [False] * 9
+    assert [r["malformed"] for r in rows] == [False] * 3 + [True] * 9
+    assert [r["id"] for r in rows] == [1, 2, 3] + [None] * 9
 
 
 def test_one_object_check_of_null(spark):
