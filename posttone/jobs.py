@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from posttone.functions import text as text_fns
 from posttone.functions.labels import classify_polarity
+from posttone.ml import comparison
 from posttone.ml import features as ml_features
 from posttone.ml import model as ml_model
 from posttone.operators.custom import word_balance_scorer
@@ -32,7 +33,7 @@ from posttone.operators.lexicon import lexicon_entries as prepare_entries
 from posttone.operators.parse import decode_messages as decode_records
 from posttone.operators.scoring import add_scores
 from posttone.operators.tracking import normalize_tweets as normalize_deliveries
-from posttone.plans import evaluation, layout, records, reports, tweets
+from posttone.plans import discovery, evaluation, layout, records, reports, tweets
 from posttone.plans.context import Dataset
 from posttone.plans.corrections import purge_authors, recover_text_ids
 from posttone.plans.incremental import GrowingPosts, before
@@ -332,7 +333,7 @@ def incremental_ingest_posts(spark: SparkSession, data_dir: str, cutoff: dt.date
     for met in (before(messages, cutoff), messages):
         store.ingest(met, ds.scorer())
     store.merge_files()
-    return store.table.read()
+    return store.table.read().select(*POST_COLUMNS, "event_date", "run")
 
 
 def purge_author_posts(
@@ -443,7 +444,7 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts with event time in [2025-04-01, 2025-04-08) UTC."""
     dated = up_to_date(Dataset(spark, data_dir)).table.read()
-    return layout.time_range_on_layout(dated, RANGE_LO, RANGE_HI).select(*POST_COLUMNS)
+    return reports.filter_time_range(layout.time_range_on_layout(dated, RANGE_LO, RANGE_HI), RANGE_LO, RANGE_HI)
 
 
 def filter_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +463,12 @@ def keyword_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweets.keyword_sentiment_summary(stored_posts(ds), ds.table(TRACK_RULES))
 
 
+def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, authors and tone per UTC day and hashtag, and whether a rule tracks it."""
+    ds = Dataset(spark, data_dir)
+    return discovery.hashtag_trends(stored_posts(ds), ds.table(TRACK_RULES))
+
+
 # ------------------------------------------------------- layouts and sinks
 
 
@@ -488,12 +495,7 @@ def jdbc_append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     process only; point ``JdbcTarget`` at a shared server in production.
     """
     ds = Dataset(spark, data_dir)
-    folder = ds.fresh_out("jdbc")
-    target = jdbc.JdbcTarget(
-        url=f"jdbc:derby:{folder.removeprefix('file:')}/db;create=true",
-        table="posts",
-        driver="org.apache.derby.jdbc.EmbeddedDriver",
-    )
+    target = jdbc.embedded(ds.fresh_out("jdbc"))
     posts = stored_posts(ds)
     jdbc.append_posts(posts, target)
     jdbc.append_posts(posts, target)
@@ -539,6 +541,12 @@ def label_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.label_precision_recall(_predicted(spark, data_dir))
 
 
+def lexicon_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the lexicon lacks, or scores against their use in labelled posts."""
+    ds = Dataset(spark, data_dir)
+    return discovery.lexicon_review(ds.table(LABELLED_POSTS), ds.lexicon().entries)
+
+
 def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 5,000 labelled posts by id (not a random sample)."""
     labelled = Dataset(spark, data_dir).table(LABELLED_POSTS)
@@ -749,6 +757,16 @@ def model_lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("agree_share", F.col("agree") / F.col("posts"))
 
 
+def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both scorers' accuracy per hand label, the classifier's on unseen texts."""
+    ds = Dataset(spark, data_dir)
+    path = ds.fresh_out("comparison")
+    comparison.compare_scorers(ds.table(LABELLED_POSTS), ds.scorer()).write.parquet(path)
+    found = spark.read.parquet(path)
+    LOG.info("more accurate: %s", comparison.better_scorer(found))
+    return found
+
+
 # -------------------------------------------------------------- extensions
 
 

@@ -84,8 +84,9 @@ class _Run:
 
 
 def _by_date(posts: DataFrame) -> DataFrame:
-    """Few files for each date; a day with very many posts is split."""
-    return posts.repartitionByRange("event_date", "label", "timestamp")
+    """Few files for each date, ordered for the reports; adaptive execution splits
+    a day with very many posts."""
+    return posts.hint("rebalance", "event_date").sortWithinPartitions("event_date", "label", "timestamp")
 
 
 def before(messages: DataFrame, cutoff: dt.datetime) -> DataFrame:

@@ -38,6 +38,8 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "filter_label": (STORED_POSTS, "filter_label"),
     "preview_posts": (STORED_POSTS, "preview_posts"),
     "keyword_sentiment_summary": (STORED_POSTS + ("rule_keywords",), "keyword_sentiment_summary"),
+    "hashtag_trends": (STORED_POSTS + ("rule_keywords", "hashtags"), "hashtag_trends"),
+    "lexicon_review": (LABELLED, "lexicon_review"),
     "decode_messages": (RECORDS, "decode_messages"),
     "parse_messages": (RECORDS, "parse_messages"),
     "parse_event_time": (RECORDS, "parse_event_time"),

@@ -49,6 +49,13 @@ class JdbcTarget:
         return props
 
 
+def embedded(folder: str) -> JdbcTarget:
+    """A database in a local folder that only this process sees, to try things out."""
+    return JdbcTarget(
+        url=f"jdbc:derby:{folder.removeprefix('file:')}/db;create=true", driver="org.apache.derby.jdbc.EmbeddedDriver"
+    )
+
+
 def _reader(spark: SparkSession, target: JdbcTarget, query: str):
     r = spark.read.format("jdbc").option("url", target.url).option("query", query)
     for k, v in target.properties().items():
@@ -68,7 +75,7 @@ def table_exists(spark: SparkSession, target: JdbcTarget) -> bool:
 
 
 def table_statements(target: JdbcTarget) -> list[str]:
-    """The statements that create the table and its indexes."""
+    """The statements that create the table, its indexes and the view of its label summary."""
     postgres = target.url.startswith("jdbc:postgresql:")
     text, moment = ("TEXT", "TIMESTAMPTZ") if postgres else ("CLOB", "TIMESTAMP")
 
@@ -87,15 +94,22 @@ def table_statements(target: JdbcTarget) -> list[str]:
         "retweet_count": "BIGINT",
         "polarity": "DOUBLE PRECISION",
         "subjectivity": "DOUBLE PRECISION",
-        "label": short("label", 16),
+        "label": "VARCHAR(16)",
         "ingested_at": f"{moment} DEFAULT CURRENT_TIMESTAMP",
     }
     listed = ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
     indexes = [
         f'CREATE INDEX {target.table.replace(".", "_")}_{name} ON {target.table} ("{name}")'
-        for name in (("timestamp", "label") if postgres else ("timestamp",))
+        for name in ("timestamp", "label")
     ]
-    return [f"CREATE TABLE {target.table} ({listed})", *indexes]
+    # Polarity has four decimals, so sums of whole numbers give the exact mean.
+    sums = (
+        f'SELECT "label", COUNT(*) AS "total", SUM(FLOOR("polarity" * 10000 + 0.5)) AS "units" '
+        f'FROM {target.table} GROUP BY "label"'
+    )
+    mean = 'SIGN("units") * FLOOR(ABS("units") / "total" + 0.5) / 10000'
+    view = f'CREATE VIEW {target.table}_summary AS SELECT "label", "total", {mean} AS "avg_polarity" FROM ({sums}) AS sums'
+    return [f"CREATE TABLE {target.table} ({listed})", *indexes, view]
 
 
 def create_table(spark: SparkSession, target: JdbcTarget) -> None:
@@ -177,6 +191,11 @@ class PostsDatabase:
         )
 
 
+def read_summary(spark: SparkSession, target: JdbcTarget) -> DataFrame:
+    """Posts and mean polarity of each label, from the database's view."""
+    return _reader(spark, target, f'SELECT "label", "total", "avg_polarity" FROM {target.table}_summary').load()
+
+
 def append_posts(posts: DataFrame, target: JdbcTarget) -> int:
     """Append posts whose id is not stored yet; returns how many."""
     return PostsDatabase(posts.sparkSession, target).append_unseen(posts)
