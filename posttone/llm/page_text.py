@@ -26,15 +26,20 @@ from pyspark.sql import functions as F
 
 from posttone.llm.tables import pieces
 
-# Comments; elements without text for readers, with all they hold; tags; text.
+# Comments; tags; text.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)",
     re.S,
 )
+# Elements that hold no text for readers; the first two also when nothing closes them.
+_CODE = ("script", "style")
+_UNREAD = {
+    tag: re.compile(rf"</{tag}\s*>", re.I)
+    for tag in (*_CODE, "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title")
+}
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INLINE = frozenset(
@@ -58,19 +63,21 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?![a-z])", re.I)
 
 STRUCTURE_COST = 6.0
-# Evidence of a boilerplate name.  Wrappers of whole pages have such names too, so
-# it costs less than what the classifier gives to an ordinary paragraph.
-NAME_EVIDENCE = -0.25
 SMOOTHING = 0.6
 _FEATURES = 7
 
 
 @dataclass
 class Block:
-    """Text between two borders of blocks, and where it stands."""
+    """Text between two borders of blocks, and where it stands.
+
+    ``apart`` counts the elements between it and the block before, and
+    ``parent`` is the element around the one that holds it.
+    """
 
     text: str
-    path: tuple[int, ...]
+    apart: int
+    parent: int
     tag: str
     linked: int
     evidence: float
@@ -83,37 +90,113 @@ class _Open:
     number: int
     evidence: float
     example: int
+    place: int = 0
+    block: _Open | None = None
+    named: int = 0
+    content: bool = False
     hidden: bool = False
     linked: bool = False
     closed: bool = False
 
 
+class _Names:
+    """Elements with boilerplate names.
+
+    Whole pages are wrapped in such elements too.  One is a wrapper if it holds
+    more than half of the page's text, or an article on a page without any
+    article elsewhere.  All others are boilerplate, with what is in them.
+    """
+
+    def __init__(self):
+        self.above, self.size, self.article = [0], [0], [False]
+        self.free_article = False
+
+    def add(self, above: int) -> int:
+        self.above.append(above)
+        self.size.append(0)
+        self.article.append(False)
+        return len(self.above) - 1
+
+    def meet_article(self, named: int) -> None:
+        self.free_article |= not named
+        while named and not self.article[named]:
+            self.article[named] = True
+            named = self.above[named]
+
+    def boilerplate(self) -> list[bool]:
+        for name in range(len(self.size) - 1, 0, -1):
+            self.size[self.above[name]] += self.size[name]
+        out = [False]
+        for name in range(1, len(self.size)):
+            wrapper = 2 * self.size[name] > self.size[0] or self.article[name] and not self.free_article
+            out.append(not wrapper or out[self.above[name]])
+        return out
+
+
 def blocks(html: str) -> list[Block]:
-    """The page's text blocks in order; hidden elements and comments are left out."""
+    """The page's text blocks in order; hidden elements and comments are left out.
+
+    Takes time in proportion to the page, however deeply its elements are nested.
+    """
     found: list[Block] = []
-    stack = [_Open("", 0, 0.0, 0)]
+    named: list[int] = []
+    names = _Names()
+    root = _Open("", 0, 0.0, 0)
+    root.block = root
+    stack = [root]
+    count: dict[str, int] = {}
+    unclosed: set[str] = set()
+    # The element around each one, and its depth, blocks only.
+    above, depth = [0], [0]
     text: list[str] = []
-    linked = number = 0
+    linked = at = last = 0
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, last
         joined = " ".join(unescape("".join(text)).split()) if text else ""
         if joined:
-            holder = next(x for x in reversed(stack) if x.tag not in _INLINE)
-            path = tuple(x.number for x in stack if x.tag not in _INLINE)
-            found.append(Block(joined, path, holder.tag, linked, stack[-1].evidence, stack[-1].example))
+            top = stack[-1]
+            a, b, apart = top.block.number, last, 0
+            while a != b:
+                if depth[a] >= depth[b]:
+                    a = above[a]
+                else:
+                    b = above[b]
+                apart += 1
+            last = top.block.number
+            found.append(Block(joined, apart, above[last], top.block.tag, linked, top.evidence, top.example))
+            named.append(top.named)
+            names.size[top.named] += len(joined)
         text.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(html):
-        if token[5] is not None:
+    def close_from(place: int) -> None:
+        for element in stack[place:]:
+            count[element.tag] -= 1
+        del stack[place:]
+
+    while at < len(html):
+        token = _TOKEN.match(html, at)
+        at = token.end()
+        if token[4] is not None:
             if not stack[-1].hidden:
-                text.append(token[5])
-                linked += len(token[5].strip()) if stack[-1].linked else 0
+                text.append(token[4])
+                linked += len(token[4].strip()) if stack[-1].linked else 0
             continue
-        if token[3] is None:
+        if token[2] is None:
+            continue
+        tag = token[2].lower()
+        if tag in _UNREAD and not token[1]:
+            if tag == "svg" and token[3].endswith("/"):
+                continue
+            end = None if tag in unclosed else _UNREAD[tag].search(html, at)
+            if end:
+                at = end.end()
+            elif tag in _CODE:
+                break
+            else:
+                unclosed.add(tag)
             continue
-        tag = token[3].lower()
         if tag in _EMPTY:
             text.append(" " if tag == "br" else "")
             if tag == "hr":
@@ -121,27 +204,38 @@ def blocks(html: str) -> list[Block]:
             continue
         if tag not in _INLINE:
             close_block()
-        if token[2]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if at:
-                del stack[at:]
+        if token[1]:
+            if count.get(tag):
+                close_from(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
-        if tag in _SELF_CLOSING:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in _INLINE), 0)
-            if at and stack[at].tag == tag:
-                del stack[at:]
-        number += 1
-        stack.append(_opened(tag, token[4], number, stack[-1], any(x.tag in _CONTENT for x in stack)))
+        holder = stack[-1].block
+        if tag in _SELF_CLOSING and holder.tag == tag:
+            close_from(holder.place)
+        element = _opened(tag, token[3], len(above), stack[-1], names)
+        element.place = len(stack)
+        if tag in _INLINE:
+            element.block = stack[-1].block
+        else:
+            element.block = element
+            above.append(stack[-1].block.number)
+            depth.append(depth[above[-1]] + 1)
+        count[tag] = count.get(tag, 0) + 1
+        stack.append(element)
     close_block()
+    dropped = names.boilerplate()
+    for block, name in zip(found, named):
+        if dropped[name]:
+            block.evidence, block.example = -1.0, 0
     return found
 
 
-def _opened(tag: str, attributes: str, number: int, above: _Open, in_content: bool) -> _Open:
+def _opened(tag: str, attributes: str, number: int, above: _Open, names: _Names) -> _Open:
     evidence, example, hidden = above.evidence, above.example, above.hidden or tag == "head"
-    closed = above.closed or tag in _CLOSED
+    closed, named = above.closed or tag in _CLOSED, above.named
     if tag in _CONTENT and not closed:
         evidence, example = 1.0, 1
-    elif tag in _BOILERPLATE or tag == "header" and not in_content:
+        names.meet_article(named)
+    elif tag in _BOILERPLATE or tag == "header" and not above.content:
         evidence, example = -1.0, -1
     if attributes.strip():
         for name, *values in _ATTRIBUTE.findall(attributes):
@@ -151,15 +245,17 @@ def _opened(tag: str, attributes: str, number: int, above: _Open, in_content: bo
                 if words & _BOILERPLATE_NAMES and tag not in ("body", "html", *_CONTENT):
                     if _COMMENTS.search(value):
                         evidence, example, closed = -1.0, -1, True
-                    elif evidence > NAME_EVIDENCE:
-                        evidence, example = NAME_EVIDENCE, 0
+                    elif named == above.named:
+                        named = names.add(named)
                 elif words & _CONTENT_NAMES and evidence == 0:
                     evidence = 0.5
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 hidden = True
             elif name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 hidden = True
-    return _Open(tag, number, evidence, example, hidden, above.linked or tag == "a", closed)
+    content = above.content or tag in _CONTENT
+    linked = above.linked or tag == "a"
+    return _Open(tag, number, evidence, example, named=named, content=content, hidden=hidden, linked=linked, closed=closed)
 
 
 def features(block: Block) -> list[float]:
@@ -276,17 +372,14 @@ def main_text(html: str | None, classifier: BlockClassifier) -> str:
     gains = [o + STRUCTURE_COST * x.evidence for o, x in zip(classifier.odds(found), found)]
     if min(gains) < 0 < max(gains):
         edges = []
-        latest: dict[tuple[int, ...], int] = {}
+        latest: dict[int, int] = {}
         for i, block in enumerate(found):
             if i:
-                other = found[i - 1].path
-                shared = next((k for k, (a, b) in enumerate(zip(block.path, other)) if a != b), min(len(block.path), len(other)))
-                apart = len(block.path) + len(other) - 2 * shared
-                edges.append((i - 1, i, SMOOTHING * 2 / (1 + apart)))
-            above = latest.get(block.path[:-1])
-            if above is not None and above < i - 1:
-                edges.append((above, i, SMOOTHING))
-            latest[block.path[:-1]] = i
+                edges.append((i - 1, i, SMOOTHING * 2 / (1 + block.apart)))
+            before = latest.get(block.parent)
+            if before is not None and before < i - 1:
+                edges.append((before, i, SMOOTHING))
+            latest[block.parent] = i
         kept = content_side(gains, edges)
     else:
         kept = [gain > 0 for gain in gains]
