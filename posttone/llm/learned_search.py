@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from posttone.llm.tables import packed, unpacked
+from posttone.llm.tables import kept, packed, unpacked
 from posttone.llm.vectors import stored_type, usable_rows
 
 GRAPH_NEIGHBOURS = 10
@@ -163,8 +163,10 @@ def search(
     Ties go to the smaller id.  Vectors that are null, all zero or hold a null
     or non-finite component take no part, and vectors of another length than a
     query are no candidates of it.  The router is fitted to about ``sample``
-    vectors, chosen by a hash; the index holds every vector.  ``parts``, a power
-    of two, grows with the square root of the table unless given.
+    vectors, or eight for each part if that is more, chosen by a hash; the index
+    holds every vector.  ``parts``, a power of two, grows with the square root
+    of the table unless given.  A query that finds fewer than ``neighbours`` in its
+    parts is sent to all of them.
     """
     rows = vectors.select(F.col(id_column).alias("vec_id"), F.col(vector_column).alias("vector"))
     rows = rows.where("vec_id is not null")
@@ -172,6 +174,7 @@ def search(
     count = rows.count()
     if parts is None:
         parts = 2 ** max(3, min(12, int(np.log2(max(count, 1)) / 2) - 3))
+    sample = max(sample, 8 * parts)
     draw = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1_000_000))
     some = rows.where(draw < int(1_000_000 * min(1.0, sample / max(count, 1)))).orderBy("vec_id").limit(2 * sample)
     routers = {}
@@ -182,6 +185,23 @@ def search(
     filed = rows.withColumn("asked", F.coalesce(is_query, F.lit(False))).mapInArrow(
         lambda b: _filed(b, shared.value, kind), "part long, query boolean, vec_id long, vector binary"
     )
+    found = kept(_compared(filed, neighbours, kind))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
+    full = best.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"))
+    short = filed.where("query").dropDuplicates(["vec_id"]).join(full, "vec_id", "left_anti")
+    short = kept(short.withColumn("length", F.expr("part div 65536")).drop("part"))
+    if not short.isEmpty():
+        parts_of = filed.where("not query").select("part", F.expr("part div 65536").alias("length")).distinct()
+        again = short.join(parts_of, "length").select(*filed.columns)
+        more = _compared(again.unionByName(filed.where("not query")), neighbours, kind)
+        found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(more)
+        best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _compared(filed: DataFrame, neighbours: int, kind: str) -> DataFrame:
+    """``query_id, vec_id, score``: the nearest to each query in each block of its parts."""
     sizes = filed.groupBy("part").agg(
         F.ceil(F.count_if(~F.col("query")) / BLOCK_ROWS).cast("int").alias("blocks"),
         F.ceil(F.count_if("query") / BLOCK_QUERIES).cast("int").alias("rounds"),
@@ -194,17 +214,11 @@ def search(
     pair = F.when(F.col("query"), F.struct(F.col("with").alias("a"), F.col("mine").alias("b"))).otherwise(
         F.struct(F.col("mine").alias("a"), F.col("with").alias("b"))
     )
-    found = (
+    return (
         dealt.select("part", pair.alias("pair"), "query", "vec_id", "vector")
         .groupBy("part", "pair")
         .applyInArrow(lambda t: _ranked(t, neighbours, kind), "query_id long, vec_id long, score double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= neighbours)
-        .select("query_id", "rank", "vec_id", "score")
-    )
 
 
 def _filed(batches: Iterator[pa.RecordBatch], routers: dict[int, Router], kind: str) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import time
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from posttone.llm.components import connected_components
 from posttone.llm.lattice_dedup import near_duplicate_vectors, nearest_e8, neighbours
 from posttone.llm.learned_search import search
-from posttone.llm.page_text import BlockClassifier, content_side, extract, main_text, train
+from posttone.llm.page_text import BlockClassifier, blocks, content_side, extract, main_text, train
 
 SCHEMA = "vec_id long, embedding array<float>, label int, vector string"
 
@@ -102,3 +106,51 @@ def test_article_in_a_wrapper_with_a_boilerplate_name():
         assert main_text(plain, taught) == "First line, with words. Second line."
     assert main_text(f"<aside><article>{words}</article></aside>", BlockClassifier()) == ""
     assert main_text(f"<form><main>{words}</main></form>", BlockClassifier()) == "First line, with words. Second line."
+
+
+def _taught():
+    menu, words = "<nav><a href=x>Menu</a> <a href=y>More</a></nav>", "<p>First line, with words.</p><p>Second line.</p>"
+    return train([f"{menu}<article>{words}</article><footer>Us</footer>"])
+
+
+WORDS = "<p>First line, with words.</p><p>Second line.</p>"
+READ = "First line, with words. Second line."
+
+
+@pytest.mark.parametrize("name", ["advert", "notice", "sidebar", "promo", "newsletter", "related", "cookie-notice"])
+def test_paragraphs_in_adverts_and_notices_go(name):
+    advert = f"<div class='{name}'><p>Buy this, it is good.</p></div>"
+    assert main_text(f"<body><article>{WORDS}{advert}</article></body>", _taught()) == READ
+    assert main_text(f"<body>{advert}<article>{WORDS}</article>{advert}</body>", _taught()) == READ
+    teaser = f"<div class='{name}'><article><p>Read that, too.</p></article></div>"
+    assert main_text(f"<body><article>{WORDS}</article>{teaser}</body>", _taught()) == READ
+
+
+@pytest.mark.parametrize(
+    "before", ["<svg viewBox='0 0 1 1'/>", "<svg><path d='M0'/></svg>", "<button-group>", "<title-bar></title-bar>", "<iframe src=x>", "<button>Go</button>"]
+)
+def test_elements_before_the_article_leave_it_alone(before):
+    assert main_text(f"<body>{before}<article>{WORDS}</article></body>", _taught()) == READ
+
+
+@pytest.mark.parametrize("opened", ["<div>", "<b>", "<div></span>", "<button>", "<div class=menu>x", "<li><b>x"])
+def test_deep_pages_take_little_time(opened):
+    start = time.process_time()
+    blocks(opened * 50_000 + "<p>End")
+    assert time.process_time() - start < 5
+
+
+def test_many_parts_and_a_small_sample_still_route(spark):
+    """Every query gets its full number of neighbours, also from thin parts."""
+    vectors = _vectors()
+    table = _table(spark, vectors)
+    rows = search(table, F.col("vec_id") % 20 == 0, neighbours=20, sample=10, parts=16).collect()
+    asked = [*range(0, len(vectors), 20), 2000]
+    assert Counter(r["query_id"] for r in rows) == {q: 20 for q in asked}
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(40)] + [(40, [2.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(table, F.col("vec_id") == 3, neighbours=4).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [40, 0, 1, 2]
