@@ -50,9 +50,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix of sources takes."""
+    """How many words of each document the mix of sources takes, and at which slots."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return source_mix.mixed(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
+    found = source_mix.mixed(docs).withColumn("slots", F.col("passes.slot"))
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,9 @@ def mixed(
     """``docs`` with ``size, source_size, target, passes`` and ``taken`` added.
 
     ``size`` counts the text's words (null: 0); ``source_size`` and ``target``
-    are those of its source; ``passes`` holds the words taken in each run
-    through the source, and ``taken`` their sum.  A text without words is taken
+    are those of its source; ``passes`` holds, for each run through
+    the source that takes words of the text, the ``slot`` of the schedule where
+    they begin and the number of ``words``; ``taken`` is their sum.  A text without words is taken
     0 times.  Rows equal in id and text are told apart by their place only.
     Input columns of the new names are replaced.  Reruns give the same mix.
     """
@@ -95,10 +96,10 @@ def mixed(
     taken = (
         spans.join(takes, ["_s", "block"])
         .groupBy("_s", "_start", "pass")
-        .agg(F.sum(F.greatest(hi - lo, F.lit(0))).alias("words"))
+        .agg(F.min(F.when(hi > lo, F.col("slot"))).alias("slot"), F.sum(F.greatest(hi - lo, F.lit(0))).alias("words"))
         .where("words > 0")
         .groupBy("_s", "_start")
-        .agg(F.sort_array(F.collect_list("words"), asc=False).alias("passes"), F.sum("words").alias("taken"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "words"))).alias("passes"), F.sum("words").alias("taken"))
         .withColumn("_words", F.lit(True))
     )
     found = placed.withColumn("_words", F.col("size") > 0).join(taken, ["_s", "_start", "_words"], "left")
@@ -107,7 +108,7 @@ def mixed(
         "size",
         "source_size",
         "target",
-        F.coalesce("passes", F.array().cast("array<long>")).alias("passes"),
+        F.coalesce("passes", F.array().cast("array<struct<slot: long, words: long>>")).alias("passes"),
         F.coalesce("taken", F.lit(0)).alias("taken"),
     )
 
@@ -134,7 +135,7 @@ def _running(
 
 
 def _block_takes(targets: DataFrame) -> DataFrame:
-    """``_s, block, pass, take``: the words that each slot takes of its block."""
+    """``_s, block, pass, slot, take``: the words that each slot takes of its block."""
     size, words = F.col("source_size"), F.round("target").cast("long")
     blocks = F.expr(f"(source_size + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}")
     plan = targets.where("source_size > 0").select("_s", "source_size", words.alias("words"), blocks.alias("blocks"))
@@ -159,19 +160,22 @@ def _block_takes(targets: DataFrame) -> DataFrame:
     # Point p of 2^bits comes at the slot whose number has p's bits reversed.
     slot = F.conv(F.rpad(F.reverse(F.bin("point")), bits, "0"), 2, 10).cast("long")
     points = points.withColumn("slot", slot)
-    key = F.shiftleft("slot", 64 - bits)
+    key = F.shiftleft("slot", 63 - bits)  # not negative, so ranges stand in slot order
     ranked = _running(
         points.withColumn("one", F.lit(1)), "_s", key, [F.col("slot")], "one", "rank", 4 * total
     ).where("rank < slots")
     ranked = ranked.withColumns({"block": F.expr("rank % blocks"), "pass": F.expr("rank div blocks")})
     start = F.col("block") * BLOCK_WORDS
     take = F.least(F.lit(BLOCK_WORDS), size - start, F.col("words") - F.col("pass") * size - start)
-    return ranked.select("_s", "block", "pass", take.alias("take"))
+    return ranked.select("_s", "block", "pass", "slot", take.alias("take"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, slot_column: str | None = None, **options) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
+    ``slot_column`` names a column to add, by which the mix can be sorted: any
+    stretch of it then has about the same mixture of sources.
+
     A document comes once for each pass that takes at least half of its words.
     Documents stay whole, so a source can miss its target by half a document.
     """
@@ -180,5 +184,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     names["id_column"] = options.get("id_column", "doc_id")
     given = docs.select(row, *[F.col(name).alias(kind) for kind, name in names.items()])
     found = mixed(given, **options | {kind: kind for kind in names})
-    copies = F.filter("passes", lambda words: 2 * words >= F.col("size"))
-    return found.select("row", F.explode(copies)).select("row.*")
+    copies = F.filter("passes", lambda taken: 2 * taken["words"] >= F.col("size"))
+    slot = [F.col("copy.slot").alias(slot_column)] if slot_column else []
+    return found.select("row", F.explode(copies).alias("copy")).select("row.*", *slot)

@@ -168,6 +168,20 @@ def test_mix_reaches_targets(docs, texts):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_stretches_of_the_mix_have_the_same_mixture(spark):
+    # Made up: 6000 texts of 100 words, a third of them from each source.
+    rows = [(i, "word " * 100, "abc"[i % 3]) for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # Weights 5, 2, 1 share 900,000 words; the first source stops at twice its 200,000.
+    shares = {"a": 400_000 / 900_000, "b": 500_000 * 2 / 3 / 900_000, "c": 500_000 / 3 / 900_000}
+    targets = {r["source"]: r["target"] / 900_000 for r in mixed(table).select("source", "target").distinct().collect()}
+    assert all(abs(targets[s] - shares[s]) < 1e-9 for s in shares)
+    order = [r["source"] for r in mixed_documents(table, slot_column="slot").orderBy("slot").collect()]
+    for start in range(0, len(order) - 1000, 500):
+        part = order[start : start + 1000]
+        assert all(abs(part.count(s) / 1000 - share) < 0.05 for s, share in shares.items()), start
+
+
 def test_language_model_on_unseen_texts(docs):
     draw = random.Random(1)
     kinds = {"aa": ["the", "thing", "with", "ship"], "bb": ["über", "schön", "nicht", "eins"]}
