@@ -4,8 +4,12 @@ A text is the average of the embeddings of its hashed subwords, runs of three
 and of four bytes within a word and its borders.  A linear softmax over that
 average gives the language.  Both are trained together by stochastic gradient
 descent.  As both steps are linear, prediction adds up one number per subword
-and language from a table.  Scores are calibrated on texts held back from
-training, which also set the score under which a prediction is rejected.
+and language from a table.  Scores are calibrated on texts held back from training.
+
+The softmax must choose some language, also for a text in none of them.  So a
+prediction is rejected by how familiar the text's subwords are: their average
+log frequency in the training texts.  The limit is set where it best tells held
+texts, seen with all languages, from the same texts seen without their own.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ BUCKET_BITS = 16
 DIMENSIONS = 16
 EPOCHS = 8
 RATE = 0.5
+# Rejecting a text in a learned language costs as much as accepting this many others.
+LOSS = 20
 # Weights are summed as whole numbers of this part, so sums don't depend on order.
 _UNIT = 1e-5
 
@@ -38,13 +44,15 @@ _LETTERS[128:] = np.arange(128, 256)
 @dataclass
 class LanguageModel:
     """``table``: weights by bucket and language; ``sharpness`` multiplies the
-    average before the softmax; scores below ``least`` are rejected."""
+    average before the softmax; texts less familiar than ``least`` by the log
+    frequencies in ``familiar`` are rejected."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
+    familiar: np.ndarray
     sharpness: float = 1.0
-    least: float = 0.0
+    least: float = -np.inf
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +118,51 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
             bias -= rate * error
             # Scaled up, as each subword is only a small part of the average.
             embeddings[buckets] -= rate * 20 * np.outer(part, back)
-    model = LanguageModel(languages, np.round(embeddings @ weights / _UNIT).astype(np.int64), bias)
-    return _calibrated(model, [texts[i] for i in held], target[held])
+    uses = np.zeros((len(languages), 1 << BUCKET_BITS))
+    for i in used:
+        uses[target[i], features[i][0]] += features[i][1]
+    table = np.round(embeddings @ weights / _UNIT).astype(np.int64)
+    model = LanguageModel(languages, table, bias, _log_frequencies(uses.sum(axis=0)))
+    held_texts = [texts[i] for i in held]
+    model.least = _limit(model.familiar, uses, held_texts, target[held])
+    return _calibrated(model, held_texts, target[held])
+
+
+def _log_frequencies(uses: np.ndarray) -> np.ndarray:
+    return np.round(np.log((uses + 0.5) / (uses.sum() + 0.5 * len(uses))) / _UNIT).astype(np.int64)
+
+
+def familiarity(familiar: np.ndarray, buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Average log frequency of each text's subwords, plus twice its standard
+    error, so that short texts aren't rejected by chance."""
+    runs, total = counts.ravel(), np.maximum(counts.sum(axis=0), 1)
+    own = familiar[buckets]
+    mean = run_sums(own, runs).reshape(2, -1).sum(axis=0) * _UNIT / total
+    # Squares in hundredths keep sums of whole numbers far from overflow.
+    square = run_sums(np.round(own * (_UNIT * 10)).astype(np.int64) ** 2, runs).reshape(2, -1).sum(axis=0) / 100 / total
+    return mean + 2 * np.sqrt(np.maximum(square - mean**2, 0) / total)
+
+
+def _limit(familiar: np.ndarray, uses: np.ndarray, texts: list[str], target: np.ndarray) -> float:
+    """The familiarity that best tells learned languages from others.
+
+    Each language in turn plays one that wasn't learned.  With one language
+    there is no other to compare with, and only texts less familiar than all
+    held ones, by the width of their range, are rejected.
+    """
+    if not texts:
+        return -np.inf
+    found = [subwords(pa.array([text], pa.large_string())) for text in texts]
+    own = np.array([familiarity(familiar, *x)[0] for x in found])
+    if len(uses) == 1:
+        return float(2 * own.min() - own.max())
+    without = [_log_frequencies(uses.sum(axis=0) - part) for part in uses]
+    others = np.array([familiarity(without[k], *x)[0] for k, x in zip(target, found)])
+    values = np.unique(np.concatenate([own, others]))
+    limits = np.concatenate([values[:1] - 1, (values[1:] + values[:-1]) / 2])
+    lost = np.searchsorted(np.sort(own), limits)
+    accepted = len(others) - np.searchsorted(np.sort(others), limits)
+    return float(limits[np.argmin(LOSS * lost + accepted)])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -119,10 +170,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def logits(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    buckets, counts = subwords(texts)
+def logits(model: LanguageModel, buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A row per text, a column per language, from what ``subwords`` gives."""
     total = np.maximum(counts.sum(axis=0), 1)
-    out = np.empty((len(texts), len(model.languages)))
+    out = np.empty((counts.shape[1], len(model.languages)))
     runs = counts.ravel()
     for k in range(len(model.languages)):
         sums = run_sums(np.ascontiguousarray(model.table[:, k])[buckets], runs).reshape(2, -1).sum(axis=0)
@@ -131,19 +182,14 @@ def logits(model: LanguageModel, texts: pa.Array) -> np.ndarray:
 
 
 def _calibrated(model: LanguageModel, texts: list[str], target: np.ndarray) -> LanguageModel:
-    """Fits the sharpness to the held texts, and rejects scores lower than half
-    of the lowest that a right prediction got there."""
+    """Fits the sharpness to the held texts."""
     if not len(texts):
         return model
-    found = np.concatenate([logits(model, pa.array([text], pa.large_string())) for text in texts])
+    found = np.concatenate([logits(model, *subwords(pa.array([text], pa.large_string()))) for text in texts])
     row = np.arange(len(target))
     options = np.geomspace(0.05, 20, 60)
     losses = [-np.log(_softmax(found * x)[row, target] + 1e-12).mean() for x in options]
     model.sharpness = float(options[int(np.argmin(losses))])
-    scores = _softmax(found * model.sharpness)
-    right = scores.argmax(axis=1) == target
-    if right.any():
-        model.least = float(scores[right].max(axis=1).min()) / 2
     return model
 
 
@@ -191,16 +237,18 @@ def _identified(
         known = batch.column("_lettered").to_numpy(zero_copy_only=False)
         if model is None:
             known = np.zeros(len(known), bool)
-            scores, best = np.zeros(len(known)), np.zeros(len(known), int)
+            accepted, scores, best = known, np.zeros(len(known)), np.zeros(len(known), int)
             names = np.array([UNKNOWN], object)
         else:
-            found = _softmax(logits(model, batch.column(text_column)) * model.sharpness)
+            own = subwords(batch.column(text_column))
+            found = _softmax(logits(model, *own) * model.sharpness)
             scores, best = found.max(axis=1), found.argmax(axis=1)
+            accepted = known & (familiarity(model.familiar, *own) >= model.least)
             names = np.array(model.languages, object)
         columns = {n: batch.column(n) for n in batch.schema.names if n != "_lettered"}
         columns |= {
             "lang_pred": pa.array(np.where(known, names[best], UNKNOWN), pa.string()),
             "score": pa.array(np.where(known, scores, 0.0)),
-            "accepted": pa.array(known & (scores >= (model.least if model else 0))),
+            "accepted": pa.array(accepted),
         }
         yield pa.RecordBatch.from_pydict(columns)

@@ -188,7 +188,7 @@ def test_language_model_on_unseen_texts(docs):
     pairs = [(" ".join(draw.choices(words, k=20)), k) for k, words in kinds.items() for _ in range(60)]
     model = language.train(*map(list, zip(*pairs)))
     unseen = [" ".join(draw.choices(words, k=6)) for words in kinds.values()]
-    assert language.logits(model, pa.array(unseen)).argmax(axis=1).tolist() == [0, 1]
+    assert language.logits(model, *language.subwords(pa.array(unseen))).argmax(axis=1).tolist() == [0, 1]
     found = {r["doc_id"]: r for r in language.identify(docs, model).collect()}
     assert len(found) == docs.count()
     blank = docs.where("text is null or trim(text) in ('', '\n')").first()["doc_id"]
@@ -196,6 +196,22 @@ def test_language_model_on_unseen_texts(docs):
     assert {r["lang_pred"] for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_languages_that_were_not_learned_are_rejected(spark):
+    # Made up: three languages, each with words from its own syllables.
+    draw = random.Random(3)
+    sounds = {"aa": ["tha", "ing", "wer"], "bb": ["sch", "ün", "eit"], "cc": ["ção", "lho", "qui"]}
+    words = {k: ["".join(draw.choices(own, k=draw.randint(1, 3))) for _ in range(40)] for k, own in sounds.items()}
+    write = lambda kind, length: " ".join(draw.choices(words[kind], k=length))
+    for left_out in sounds:
+        learned = [k for k in sounds if k != left_out for _ in range(80)]
+        model = language.train([write(k, 30) for k in learned], learned)
+        kinds = [k for k in sounds for _ in range(40)]
+        rows = [(write(k, draw.choice((3, 30, 300))), k) for k in kinds] + [("привет как дела сегодня", left_out)]
+        found = language.identify(spark.createDataFrame(rows, "text string, kind string"), model).collect()
+        assert all(r["accepted"] == (r["kind"] != left_out) for r in found)
+        assert all(r["lang_pred"] == r["kind"] for r in found if r["accepted"])
+
+
 def test_training_texts_of_repeated_rows(spark):
     rows = [("the same text", "aa")] * 2000 + [(f"text {i}", "bb") for i in range(300)]
     table = spark.createDataFrame(rows, "text string, lang string")
