@@ -33,7 +33,7 @@ from posttone.operators.lexicon import lexicon_entries as prepare_entries
 from posttone.operators.parse import decode_messages as decode_records
 from posttone.operators.scoring import add_scores
 from posttone.operators.tracking import normalize_tweets as normalize_deliveries
-from posttone.plans import discovery, evaluation, layout, records, reports, tweets
+from posttone.plans import discovery, evaluation, layout, records, reports, thresholds, tweets
 from posttone.plans.context import Dataset
 from posttone.plans.corrections import purge_authors, recover_text_ids
 from posttone.plans.incremental import GrowingPosts, before
@@ -469,6 +469,11 @@ def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.hashtag_trends(stored_posts(ds), ds.table(TRACK_RULES))
 
 
+def repeated_post_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts posted again and again, who posts them and how they move the mean polarity."""
+    return discovery.repeated_texts(_posts(spark, data_dir))
+
+
 # ------------------------------------------------------- layouts and sinks
 
 
@@ -526,6 +531,16 @@ def accuracy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_gate(label_accuracy(spark, data_dir), 0.70)
 
 
+def tune_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of polarity thresholds rated by hand labels; logs the best one."""
+    ds = Dataset(spark, data_dir)
+    path = ds.fresh_out("thresholds")
+    thresholds.threshold_grid(ds.table(LABELLED_POSTS), ds.scorer()).write.parquet(path)
+    found = spark.read.parquet(path)
+    LOG.info("best thresholds: %s", thresholds.best_thresholds(found).first())
+    return found
+
+
 def misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled posts whose pipeline label differs from the hand label."""
     return evaluation.misclassified(_predicted(spark, data_dir))

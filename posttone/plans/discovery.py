@@ -1,5 +1,5 @@
-"""What the tracking rules and the lexicon miss: hashtags on the rise, and words
-whose use differs from their score."""
+"""What the tracking rules and the lexicon miss: hashtags on the rise, texts posted
+again and again, and words whose use differs from their score."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from posttone.functions.labels import LABELS, NEGATIVE, POSITIVE
 from posttone.functions.text import clean_text, strip_urls, tokenize
 from posttone.operators.tracking import rule_keywords
-from posttone.plans.reports import avg_polarity, polarity_count, polarity_sum
+from posttone.plans.reports import POLARITY_DECIMALS, avg_polarity, polarity_count, polarity_sum
 
 HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
 
@@ -63,6 +63,41 @@ def hashtag_trends(posts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def repeated_texts(posts: DataFrame) -> DataFrame:
+    """Texts that two or more posts share but for numbers, links and mentions.
+
+    ``pattern`` is the clean text with each run of digits as one 0.
+    ``top_author`` has the most of its posts, and ``shift`` tells how far they
+    move the mean polarity of all posts (null if there are no others).  Posts
+    whose clean text is empty count in the means only.
+
+    Posts are counted by author first, so that a text with a large share of all
+    posts is spread over many tasks.
+    """
+    pattern = F.regexp_replace("clean_text", "[0-9]+", "0").alias("pattern")
+    by_author = posts.groupBy(pattern, "username").agg(
+        F.count("*").alias("posts"), polarity_sum(), polarity_count(),
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
+    )
+    least_first = F.when(F.col("username").isNotNull(), F.struct(-F.col("posts"), "username"))
+    shared = by_author.where("pattern != ''").groupBy("pattern").agg(
+        F.sum("posts").alias("posts"),
+        F.count("username").alias("authors"),
+        F.min(least_first)["username"].alias("top_author"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("_pol_sum").alias("_pol_sum"),
+        F.sum("_pol_n").alias("_pol_n"),
+    )
+    total, count = posts.agg(polarity_sum(), polarity_count()).first()
+    total, count = F.lit(int(total or 0)), F.lit(count)
+    others = F.try_divide((total - F.col("_pol_sum")).cast("double"), count - F.col("_pol_n"))
+    return shared.where("posts > 1").select(
+        "pattern", "posts", "authors", "top_author", "first_time", "last_time", avg_polarity(),
+        ((total.cast("double") / count - others) / 10**POLARITY_DECIMALS).alias("shift"),
+    )
+
+
 def lexicon_review(labelled: DataFrame, entries: DataFrame) -> DataFrame:
     """How each word is used in hand-labelled posts, against its lexicon entry.
 

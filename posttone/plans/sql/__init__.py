@@ -39,6 +39,8 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "preview_posts": (STORED_POSTS, "preview_posts"),
     "keyword_sentiment_summary": (STORED_POSTS + ("rule_keywords",), "keyword_sentiment_summary"),
     "hashtag_trends": (STORED_POSTS + ("rule_keywords", "hashtags"), "hashtag_trends"),
+    "repeated_post_campaigns": (STORED_POSTS, "repeated_texts"),
+    "tune_label_thresholds": (LABELLED, "threshold_grid"),
     "lexicon_review": (LABELLED, "lexicon_review"),
     "decode_messages": (RECORDS, "decode_messages"),
     "parse_messages": (RECORDS, "parse_messages"),

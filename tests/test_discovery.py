@@ -13,11 +13,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from posttone.functions.labels import LABELS
 from posttone.ml.comparison import better_scorer, compare_scorers, unseen_predictions
 from posttone.operators.lexicon import Lexicon
 from posttone.operators.scoring import lexicon_scorer
-from posttone.plans.discovery import hashtag_trends, lexicon_review
+from posttone.plans.discovery import hashtag_trends, lexicon_review, repeated_texts
 from posttone.plans.reports import label_summary
+from posttone.plans.thresholds import best_thresholds, rate_thresholds
 from posttone.schemas import LEXICON_SCHEMA
 from posttone.session import run_id, work_dir
 from posttone.sources.jdbc import PostsDatabase, embedded, read_summary
@@ -50,6 +52,45 @@ def test_hashtag_trends_over_gaps_and_letter_case(spark):
     }
 
 
+def test_repeated_texts_but_for_numbers(spark):
+    rows = [
+        ("now 23 off hurry", "bob", 1, 0.5), ("now 5 off hurry", "ann", None, 0.1), ("now 0 off hurry", None, 3, 0.0),
+        ("now off hurry", "ann", 4, -0.2), ("", "ann", 5, 0.6), ("", "ann", 5, 0.6), ("7a", None, 2, 0.0), ("8a", None, 1, 0.0),
+    ]
+    times = [(t, u, d and dt.datetime(2025, 3, d), p) for t, u, d, p in rows]
+    posts = spark.createDataFrame(times, "clean_text string, username string, timestamp timestamp, polarity double")
+    found = {r["pattern"]: r for r in repeated_texts(posts).collect()}
+    assert set(found) == {"now 0 off hurry", "0a"}
+    row, unnamed = found["now 0 off hurry"], found["0a"]
+    assert tuple(row)[1:7] == (3, 2, "ann", dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 3), 0.2)
+    assert row["shift"] == pytest.approx(1.6 / 8 - 1.0 / 5)
+    assert (unnamed["authors"], unnamed["top_author"]) == (0, None)
+    assert unnamed["shift"] == pytest.approx(1.6 / 8 - 1.6 / 6)
+    only = repeated_texts(posts.where("clean_text like '%a'")).first()
+    assert (only["posts"], only["shift"]) == (2, None)
+    assert repeated_texts(posts.limit(0)).count() == 0
+
+
+def test_thresholds_against_every_pair_counted(spark):
+    draw = random.Random(4)
+    rows = [(draw.choice(LABELS), draw.choice((-1.0, -0.1, -0.0999, 0.0, 0.1, 0.1001, 0.57, 1.0))) for _ in range(60)]
+    found = rate_thresholds(spark.createDataFrame(rows, "expected_label string, polarity double")).collect()
+    assert len(found) == 101 * 101 and sum(r["best"] for r in found) == 1
+    correct = {}
+    for r in found:
+        low, high = float(r["lower"]), float(r["upper"])
+        given = [(e, "positive" if p > high else "negative" if p < low else "neutral") for e, p in rows]
+        counts = tuple(sum(e == g == name for e, g in given) for name in ("positive", "neutral", "negative"))
+        assert (r["positive_correct"], r["neutral_correct"], r["negative_correct"]) == counts, (low, high)
+        assert r["accuracy"] == sum(counts) / len(rows)
+        away = round(100 * abs(low + 0.1)) + round(100 * abs(high - 0.1))
+        correct[-sum(counts), away, -low, high] = r["best"]
+    assert correct[min(correct)]
+    none = rate_thresholds(spark.createDataFrame([], "expected_label string, polarity double"))
+    best = best_thresholds(none).first()
+    assert (float(best["lower"]), float(best["upper"]), best["accuracy"], best["passed"]) == (-0.1, 0.1, 0.0, False)
+
+
 def test_lexicon_review_finds_missing_and_opposed_words(spark, lexicon):
     rows = [("good day good", "positive"), ("Day odd", "negative"), ("odd", "negative"), ("good", "negative")]
     rows += [("table bad", "neutral"), (None, "positive"), ("good", " Positive"), ("good", None)]
