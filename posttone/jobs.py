@@ -33,7 +33,7 @@ from posttone.operators.lexicon import lexicon_entries as prepare_entries
 from posttone.operators.parse import decode_messages as decode_records
 from posttone.operators.scoring import add_scores
 from posttone.operators.tracking import normalize_tweets as normalize_deliveries
-from posttone.plans import discovery, evaluation, layout, records, reports, thresholds, tweets
+from posttone.plans import discovery, evaluation, formats, layout, records, reports, thresholds, tone, tweets
 from posttone.plans.context import Dataset
 from posttone.plans.corrections import purge_authors, recover_text_ids
 from posttone.plans.incremental import GrowingPosts, before
@@ -196,6 +196,11 @@ def reject_reasons_by_partition(spark: SparkSession, data_dir: str) -> DataFrame
     return records.reject_reasons_by_partition(Dataset(spark, data_dir).messages())
 
 
+def message_format_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types as producers sent them, with their first and last record."""
+    return formats.message_formats(Dataset(spark, data_dir).messages())
+
+
 # ----------------------------------------------------------- text functions
 
 
@@ -469,6 +474,12 @@ def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.hashtag_trends(stored_posts(ds), ds.table(TRACK_RULES))
 
 
+def explain_tone_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words behind each week's change in mean polarity."""
+    ds = Dataset(spark, data_dir)
+    return tone.tone_changes(stored_posts(ds), ds.lexicon())
+
+
 def repeated_post_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts posted again and again, who posts them and how they move the mean polarity."""
     return discovery.repeated_texts(_posts(spark, data_dir))

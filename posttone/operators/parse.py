@@ -70,7 +70,7 @@ def is_json_object(post: Column, json_str: Column) -> Column:
     return (
         F.when(post.isNull(), F.lit(False))
         .when(post[CORRUPT_FIELD].isNull(), F.lit(True))
-        .otherwise(F.try_parse_json(json_str).isNotNull())
+        .otherwise(F.from_json(json_str, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull())
     )
 
 

@@ -102,12 +102,16 @@ def _term_values(rows: DataFrame) -> tuple[Column, Column, Column]:
     return is_term, pol6, sub6
 
 
-def term_sums(posts: DataFrame, keys: list[str], lexicon: Lexicon) -> DataFrame:
-    """Per key: integer sums of term values (scaled by 10^6) and term count."""
+def term_values(posts: DataFrame, keys: list[str], lexicon: Lexicon) -> DataFrame:
+    """Each term with its ``word`` and its values, scaled by 10^6."""
     rows = _term_rows(posts, keys, lexicon)
     is_term, pol6, sub6 = _term_values(rows)
-    terms = rows.where(is_term).select(*keys, pol6.alias("pol6"), sub6.alias("sub6"))
-    return terms.groupBy(*keys).agg(
+    return rows.where(is_term).select(*keys, F.col("tok").alias("word"), pol6.alias("pol6"), sub6.alias("sub6"))
+
+
+def term_sums(posts: DataFrame, keys: list[str], lexicon: Lexicon) -> DataFrame:
+    """Per key: integer sums of term values (scaled by 10^6) and term count."""
+    return term_values(posts, keys, lexicon).groupBy(*keys).agg(
         F.sum("pol6").alias("pol_sum"),
         F.sum("sub6").alias("sub_sum"),
         F.count(F.lit(1)).alias("terms"),

@@ -40,6 +40,9 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "keyword_sentiment_summary": (STORED_POSTS + ("rule_keywords",), "keyword_sentiment_summary"),
     "hashtag_trends": (STORED_POSTS + ("rule_keywords", "hashtags"), "hashtag_trends"),
     "repeated_post_campaigns": (STORED_POSTS, "repeated_texts"),
+    "complaint_incidents": (STORED_POSTS + ("rule_keywords",), "complaint_incidents"),
+    "explain_tone_change": (STORED_POSTS + ("week_words",), "tone_changes"),
+    "message_format_changes": (RECORDS + ("objects",), "message_formats"),
     "tune_label_thresholds": (LABELLED, "threshold_grid"),
     "lexicon_review": (LABELLED, "lexicon_review"),
     "decode_messages": (RECORDS, "decode_messages"),

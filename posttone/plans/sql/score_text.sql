@@ -49,13 +49,13 @@ _term_neg AS (
     FROM _term_lead
 ),
 _term_values AS (
-    SELECT k, negated,
+    SELECT k, tok, negated,
            CASE WHEN NOT modified THEN 1.0 WHEN negated THEN 1.0 / p1_intensity ELSE p1_intensity END AS kk,
            polarity, subjectivity
     FROM _term_neg
 ),
 _term_scaled AS (
-    SELECT k,
+    SELECT k, tok AS word,
            CAST(round(round(least(greatest(polarity * kk, -1.0), 1.0)
                             * CASE WHEN negated THEN -0.5 ELSE 1.0 END, 6) * 1000000) AS BIGINT) AS pol6,
            CAST(round(round(least(subjectivity * kk, 1.0), 6) * 1000000) AS BIGINT) AS sub6
