@@ -28,14 +28,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from posttone.operators.enrich import enrich
 from posttone.operators.parse import decode_value
 from posttone.operators.scoring import Scorer
 from posttone.plans.ingest import PARSED_FIELDS, lean_checked
 from posttone.schemas import POST_COLUMNS, POSTS_SCHEMA
-from posttone.sources.store import KeyedTable, now_utc, path_exists, stamp_ingestion
+from posttone.sources.store import KeyedTable, now_utc, only_writer, path_exists, stamp_ingestion
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -142,12 +143,39 @@ PROGRESS_SCHEMA = T.StructType(
 OBSERVED = "landed"
 
 
-def written_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, WRITTEN_SCHEMA, ("batch_id",))
+class BatchLog:
+    """A row of counts for each micro-batch, in a folder of its own.
 
+    Adding one reads none of the others, so it costs the same however long a stream
+    runs.  The first row of a micro-batch stays.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def add(self, row: tuple) -> None:
+        """``row`` starts with the micro-batch's id."""
+        folder = f"{self.path}/batch_id={row[0]}"
+        with only_writer(self.spark, self.path):
+            if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+                counts = self.spark.createDataFrame([row], self.schema).drop("batch_id")
+                counts.coalesce(1).write.mode("append").parquet(folder)
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.dropDuplicates(["batch_id"]).select(*self.schema.names)
+
+
+def written_log(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, WRITTEN_SCHEMA)
 
-def progress_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, PROGRESS_SCHEMA, ("batch_id",))
+
+def progress_log(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, PROGRESS_SCHEMA)
 
 
 def start_posts_stream(
@@ -157,7 +185,7 @@ def start_posts_stream(
     posts: KeyedTable,
     checkpoint: str,
     trigger: dict | None = None,
-    written: KeyedTable | None = None,
+    written: BatchLog | None = None,
 ) -> StreamingQuery:
     """Store each new id's earliest record, enriched, under its batch id.
 
@@ -178,8 +206,7 @@ def start_posts_stream(
         # checkpoint it (shared folder) so the stateful plan runs once.
         stored = store_new(batch.checkpoint(eager=True), batch_id)
         if written is not None:
-            row = spark.createDataFrame([(int(batch_id), int(stored))], WRITTEN_SCHEMA)
-            written.append_unseen(row)
+            written.add((int(batch_id), int(stored)))
 
     def store_new(touched: DataFrame, batch_id: int) -> int:
         batch_time = touched.agg(F.max("last_seen")).first()[0]
@@ -242,26 +269,51 @@ def awaited_progress(query: StreamingQuery, every_seconds: float = 0.5) -> list[
 
 def progress_rows(query: StreamingQuery) -> list[tuple]:
     """Per-batch counts of landed records from the query's recent progress."""
-    out = []
-    for p in query.recentProgress:
-        observed = (p.observedMetrics or {}).get(OBSERVED)
-        if observed is None:
-            continue
-        seconds = (p.durationMs or {}).get("triggerExecution", 0) / 1000.0
-        out.append(
-            (
-                int(p.batchId),
-                p.timestamp,
-                float(seconds),
-                int(observed["rows_read"]),
-                int(observed["accepted"]),
-                int(observed["rejected"]),
-            )
-        )
-    return out
+    return [row for row in map(_progress_row, query.recentProgress) if row]
+
+
+def _progress_row(progress: StreamingQueryProgress) -> tuple | None:
+    observed = (progress.observedMetrics or {}).get(OBSERVED)
+    if observed is None:
+        return None
+    seconds = (progress.durationMs or {}).get("triggerExecution", 0) / 1000.0
+    counts = (int(observed[name]) for name in ("rows_read", "accepted", "rejected"))
+    return (int(progress.batchId), progress.timestamp, float(seconds), *counts)
+
+
+class _ProgressKeeper(StreamingQueryListener):
+    def __init__(self, query: StreamingQuery, log: BatchLog):
+        self.query_id = str(query.id)
+        self.log = log
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        row = _progress_row(event.progress) if str(event.progress.id) == self.query_id else None
+        if row:
+            self.log.add(row)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.id) == self.query_id:
+            self.log.spark.streams.removeListener(self)
+
+
+def keep_progress(query: StreamingQuery, log: BatchLog) -> None:
+    """Store the counts of each micro-batch as it ends, for as long as the query runs.
+
+    Spark reports progress a moment after a micro-batch, and after the last one
+    maybe only when the query has ended.
+    """
+    log.spark.streams.addListener(_ProgressKeeper(query, log))
+    for row in progress_rows(query):
+        log.add(row)
 
 
-def batch_metrics(progress: KeyedTable, written: KeyedTable) -> DataFrame:
+def batch_metrics(progress: BatchLog, written: BatchLog) -> DataFrame:
     """Rows read, accepted, rejected and written per micro-batch, and rate."""
     joined = progress.read().join(written.read(), "batch_id", "left")
     rate = F.when(F.col("seconds") > 0, F.col("rows_read") / F.col("seconds")).otherwise(F.lit(0.0))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -186,3 +188,40 @@ def test_landed_stream_equals_batch(spark, source, lexicon):
 
     run()  # restart from both checkpoints: nothing new, nothing added
     assert landing.read_batched_posts(posts).count() == len(batched)
+
+
+def test_counts_are_readable_while_the_stream_runs(spark, source, lexicon):
+    from posttone.streaming import landing
+
+    base = work_dir(spark, "tests", "counts-" + run_id())
+    land, posts = f"{base}/landing", landing.batched_posts_table(spark, f"{base}/posts")
+    landing.start_landing_stream(_stream(spark, source), land, f"{base}/ck-land", NOW).awaitTermination()
+    progress, written = landing.progress_log(spark, f"{base}/progress"), landing.written_log(spark, f"{base}/written")
+    assert landing.batch_metrics(progress, written).count() == 0
+    query = landing.start_posts_stream(
+        landing.landing_stream(spark, land), land, lexicon_scorer(lexicon), posts, f"{base}/ck-posts",
+        {"processingTime": "1 second"}, written=written,
+    )
+    landing.keep_progress(query, progress)
+    end = time.monotonic() + 60
+    while not progress.read().count() and time.monotonic() < end:
+        time.sleep(0.2)
+    running = query.isActive
+    rows = landing.batch_metrics(progress, written).where("rows_read > 0").collect()
+    query.stop()
+    assert running
+    assert [(r["rows_read"], r["accepted"], r["rejected"]) for r in rows] == [(25, 24, 1)]
+    assert rows[0]["written"] == posts.read().count()
+    progress.add((rows[0]["batch_id"], "again", 0.0, 0, 0, 0))
+    assert progress.read().where("started_at = 'again'").count() == 0
+
+
+def test_counts_written_by_two_threads_at_once(spark):
+    from posttone.streaming import landing
+
+    log = landing.written_log(spark, work_dir(spark, "tests", "log-" + run_id()))
+    with ThreadPoolExecutor(4) as threads:
+        list(threads.map(log.add, [(n // 4, n // 4) for n in range(12)]))
+    assert sorted(tuple(r) for r in log.read().collect()) == [(0, 0), (1, 1), (2, 2)]
+    files = spark.read.parquet(log.path)
+    assert files.count() == 3
