@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from posttone.llm.previous_factors import previous_factors
 from posttone.llm.shared_keys import COUNTS, SharedKeys, key_counts, shared_keys
 from posttone.llm.tables import (
-    PIECE_BYTES,
     firsts,
     left_join_few,
     packed,
@@ -49,10 +48,13 @@ GRAM = 32
 # Keys that one counting task is sized for, bytes of one shard, and spans of one
 # merging task.
 TASK_KEYS = 1_500_000
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 1_000_000
 TASK_SPANS = 1_000_000
 # Uses from which a key counts as very common.
 COMMON = 20_000
+# Each byte has a dozen numbers of eight bytes while its strings get their keys,
+# so texts are worked on in smaller pieces than elsewhere.
+PIECE_BYTES = 1 << 18
 
 PLACE = ("doc_id", "text_key", "start")
 REGIONS = "shard int, region long, doc_id long, text_key long, start long, length long, bytes binary"
@@ -131,14 +133,19 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
 def _string_keys(batches: Iterator[pa.RecordBatch], window: int, tasks: int) -> Iterator[pa.RecordBatch]:
     """The pieces that are a key of some string around them, and how often they occur."""
     width = window - GRAM + 1
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE_BYTES):
         for _, _, grams, keys, _, start, count in _slices(batch.column("text"), window):
             at = run_positions(start, count)
             chosen = np.zeros(len(grams) + width - 1, np.uint64)
             chosen[at + width - 1] = keys[at]
             # A key is at most each piece around it, so the largest decides.
             is_key = sliding(chosen, width, np.maximum) == grams
-            yield key_counts(*np.unique(grams[is_key], return_counts=True), tasks)
+            yield key_counts(*np.unique(_spread(grams[is_key]), return_counts=True), tasks)
+
+
+def _spread(keys: np.ndarray) -> np.ndarray:
+    """Smallest hashes are small numbers; hashed again, keys spread evenly over tasks."""
+    return combine(keys, np.uint64(0))
 
 
 def _text_key(data: np.ndarray) -> int:
@@ -167,7 +174,7 @@ def _regions(
     """Regions with their bytes; those known to be copies come without bytes."""
     power, inverse = _powers(PIECE_BYTES + window)
     earliest: dict[int, tuple] = {}  # of regions under very common keys
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE_BYTES):
         data, offsets = column_bytes(batch.column("text"))
         ids = batch.column("doc_id").to_numpy()
         text_keys: dict[int, int] = {}
@@ -175,7 +182,7 @@ def _regions(
             if not len(own):
                 continue
             at, text = run_positions(start, count), np.repeat(own, count)
-            keys = keys[at]
+            keys = _spread(keys[at])
             new, strings = _runs(keys, text)
             often = np.isin(keys[new], shared.common)
             if often.any():

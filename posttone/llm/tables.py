@@ -108,8 +108,8 @@ def filter_bytes(text_size: int) -> int:
     return int(min(max(text_size // 400, 1 << 17), 1 << 26))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows of about PIECE_BYTES of ``column``.
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows of about ``size`` bytes of ``column``.
 
     A single longer text makes a piece of its own.
     """
@@ -117,7 +117,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             yield batch.slice(lo, hi - lo)

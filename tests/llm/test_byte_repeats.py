@@ -104,3 +104,14 @@ def test_previous_factors_equal_brute_force(letters, order):
         best.append(max(lengths, default=0))
     found = previous_factors(np.frombuffer(data.encode(), np.uint8), places, order)
     assert found.tolist() == best
+
+
+def test_counting_tasks_get_equal_shares_of_the_keys():
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdefgh ", k=2000)) for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    shares = np.zeros(4, np.int64)
+    for counts in byte_repeats._string_keys(iter([batch]), 100, 4):
+        for task, keys in zip(counts.column("task").to_pylist(), counts.column("keys").to_pylist()):
+            shares[task] += len(keys) // 8
+    assert shares.min() > 0.8 * shares.mean()
