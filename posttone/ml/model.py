@@ -28,6 +28,9 @@ LOG = logging.getLogger(__name__)
 NUM_FEATURES = 10_000
 ACCURACY_TARGET = 0.70
 SEED = 42
+# The forest keeps a number for each bucket of each post, 40 kB a post, so this
+# many posts take 200 MB of the task that works on them.
+TASK_POSTS = 5_000
 
 
 def training_rows(labelled: DataFrame) -> DataFrame:
@@ -68,8 +71,14 @@ def sentiment_pipeline(
     return Pipeline(stages=[indexer, tokenizer, tf, idf, forest, to_name])
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` over so many partitions that none has many more than TASK_POSTS."""
+    partitions = -(-rows.count() // TASK_POSTS)
+    return rows.repartition(partitions) if rows.rdd.getNumPartitions() < partitions else rows
+
+
 def fit(labelled: DataFrame, **params) -> PipelineModel:
-    return sentiment_pipeline(**params).fit(training_rows(labelled))
+    return sentiment_pipeline(**params).fit(dealt(training_rows(labelled)))
 
 
 def save(model: PipelineModel, path: str) -> None:

@@ -82,3 +82,13 @@ def test_stream_prediction_equals_batch(spark, labelled, fitted):
     streamed = sorted(tuple(r) for r in spark.read.parquet(f"{base}/out").collect())
     batch = sorted(tuple(r) for r in model.predict(fitted, posts, "id").collect())
     assert streamed == batch
+
+
+def test_training_tasks_hold_a_bounded_number_of_posts(spark, monkeypatch):
+    monkeypatch.setattr(model, "TASK_POSTS", 100)
+    # Made-up posts, all in one partition.
+    posts = spark.range(950).selectExpr("id AS post_id", "concat('word ', id) AS text").coalesce(1)
+    sizes = model.dealt(posts).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 950
+    assert max(sizes) <= 110
+    assert model.dealt(posts.limit(0)).count() == 0
