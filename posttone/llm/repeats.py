@@ -48,9 +48,11 @@ from posttone.llm.words import combine, find_words, sequence_hashes, sliding, wo
 BLOCK = 10
 # Keys that one counting task is sized for, and words of one shard.
 TASK_KEYS = 1_500_000
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 # Documents from which a key counts as very common.
 COMMON = 20_000
+# Several hashes a word are held at once, so texts are worked on in smaller pieces than elsewhere.
+PIECE_BYTES = 1 << 18
 
 
 def repeated_spans(
@@ -152,7 +154,7 @@ def _runs(texts: pa.Array, window: int, common: np.ndarray):
 
 
 def _window_keys(batches: Iterator[pa.RecordBatch], window: int, tasks: int) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE_BYTES):
         _, _, text, _, _, keys, _ = _runs(batch.column("text"), window, np.empty(0, np.uint64))
         _, once = np.unique(combine(keys, text.astype(np.uint64)), return_index=True)
         keys, uses = np.unique(keys[once], return_counts=True)
@@ -162,7 +164,7 @@ def _window_keys(batches: Iterator[pa.RecordBatch], window: int, tasks: int) ->
 def _regions(batches: Iterator[pa.RecordBatch], window: int, known: SharedKeys) -> Iterator[pa.RecordBatch]:
     """Regions; the first of equal ones in this task, by document, has its words."""
     least: dict[int, int] = {}
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE_BYTES):
         words, hashes, text, start, windows, keys, single = _runs(batch.column("text"), window, known.common)
         shared = np.flatnonzero(single | known.may_hold(keys))
         if not len(shared):
