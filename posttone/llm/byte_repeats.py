@@ -10,7 +10,8 @@ copy stays.
 2. Runs of strings under a key that occurs again become regions and go to
    shards by key.  Of equal regions that a task meets, only the first one goes
    there; the others are copies already.  Strings under a very common key are
-   keyed by all their bytes instead, so no shard grows with one key.
+   keyed by all their bytes instead, so no shard grows with one key; those
+   known to be copies are joined to ranges.
 3. Each shard lays its distinct regions end to end in order of their places, sorts
    their suffixes, and computes longest previous factors.  A factor of 100 bytes
    or more is a copy.
@@ -216,19 +217,38 @@ def _regions(
                 known = earliest.setdefault(int(region[r]), place)
                 is_first[r] = place <= known
                 earliest[int(region[r])] = min(place, known)
-            filled = packed(part[run_positions(first[is_first], length[is_first])], np.where(is_first, length, 0))
-            validity = pa.py_buffer(np.packbits(is_first, bitorder="little"))
+            joined, sizes = _joined(np.flatnonzero(often[use] & ~is_first), text, begin, length)
+            single = np.flatnonzero(is_first | ~often[use])
+            rows, sizes = np.concatenate([single, joined]), np.concatenate([length[single], sizes])
+            # A range has many keys, so it goes to any shard, by its document.
+            anywhere = combine(doc[joined].astype(np.uint64), begin[joined].astype(np.uint64))
+            to = np.concatenate([keys[single], anywhere]) % np.uint64(shards)
+            whole = is_first[rows]
+            filled = packed(part[run_positions(first[rows[whole]], sizes[whole])], np.where(whole, sizes, 0))
+            validity = pa.py_buffer(np.packbits(whole, bitorder="little"))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array((keys % np.uint64(shards)).astype(np.int32)),
-                    pa.array(region.view(np.int64)),
-                    *map(pa.array, (doc, text_key, begin, length)),
-                    pa.Array.from_buffers(pa.binary(), len(region), [validity, *filled.buffers()[1:]]),
+                    pa.array(to.astype(np.int32)),
+                    pa.array(region[rows].view(np.int64)),
+                    *(pa.array(column[rows]) for column in (doc, text_key, begin)),
+                    pa.array(sizes),
+                    pa.Array.from_buffers(pa.binary(), len(rows), [validity, *filled.buffers()[1:]]),
                 ],
                 ["shard", "region", *PLACE, "length", "bytes"],
             )
 
 
+def _joined(
+    rows: np.ndarray, text: np.ndarray, begin: np.ndarray, length: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each run of ``rows`` that touch or overlap in one text, and the run's
+    length.  Rows are in the order of texts, begins and ends."""
+    end = begin + length
+    apart = (text[rows[1:]] != text[rows[:-1]]) | (begin[rows[1:]] > end[rows[:-1]])
+    first, last = rows[np.append(True, apart)[: len(rows)]], rows[np.append(apart, True)[: len(rows)]]
+    return first, end[last] - begin[first]
+
+
 def _string_hashes(grams: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
     """A hash of all bytes of the strings at some places."""
     out = grams[at]

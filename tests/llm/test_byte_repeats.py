@@ -14,6 +14,7 @@ import pytest
 from posttone.llm import byte_repeats
 from posttone.llm.byte_repeats import without_earlier_bytes
 from posttone.llm.previous_factors import previous_factors
+from posttone.llm.shared_keys import SharedKeys
 
 SCHEMA = "doc_id long, text string, n_bytes string, _ranges int, bytes string"
 
@@ -115,3 +116,16 @@ def test_counting_tasks_get_equal_shares_of_the_keys():
         for task, keys in zip(counts.column("task").to_pylist(), counts.column("keys").to_pylist()):
             shares[task] += len(keys) // 8
     assert shares.min() > 0.8 * shares.mean()
+
+
+def test_copies_of_one_text_are_one_row_each():
+    """Even where each string of the text counts as very common."""
+    text = "".join(random.Random(3).choices("abcdefgh ", k=400))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "text": [text] * 50})
+    keys = [byte_repeats._spread(found[3]) for found in byte_repeats._slices(batch.column("text"), 100)]
+    everything = SharedKeys(np.array([255], np.uint8), np.array([0]), np.array([8]), np.unique(np.concatenate(keys)))
+    rows = pa.Table.from_batches(byte_repeats._regions(iter([batch]), 100, 4, everything))
+    copies = rows.filter(rows.column("bytes").is_null())
+    assert rows.num_rows - copies.num_rows == 301
+    assert sorted(copies.column("doc_id").to_pylist()) == list(range(1, 50))
+    assert set(copies.column("length").to_pylist()) == {400}
