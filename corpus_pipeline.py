@@ -16,6 +16,7 @@ from posttone.llm.genetic_packing import pack_documents
 from posttone.llm.ngram_join import without_near_duplicates
 from posttone.llm.queries import language_model
 from posttone.llm.repeats import without_repeats
+from posttone.llm.tables import use_small_batches
 from posttone.llm.tokens import default_ranks
 from posttone.session import run_id, work_dir
 from posttone.sources.tables import read_table
@@ -23,17 +24,20 @@ from posttone.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is recognized; the others go."""
+    use_small_batches(spark)
     found = language.identify(docs, language_model(docs))
     return found.where("accepted").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
+    use_small_batches(spark)
     return without_near_duplicates(docs)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have; empty ones go."""
+    use_small_batches(spark)
     found = without_repeats(docs).where("n_removed < n_words or n_words = 0")
     changed = F.col("n_removed") > 0
     found = found.withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
@@ -49,6 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The place of each document's token ids in sequences of 2048."""
+    use_small_batches(spark)
     return pack_documents(docs, default_ranks())
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttone.session import checkpoint_dir, run_id, work_dir, work_root
@@ -19,6 +19,16 @@ from posttone.session import checkpoint_dir, run_id, work_dir, work_root
 PIECE_BYTES = 1 << 20
 # Size of the largest filter of ids that is sent to every executor.
 FILTER_BYTES = 1 << 26
+# Rows that go to a Python worker at a time.
+BATCH_ROWS = 500
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Sends few rows at a time to Python workers, from now on in this session.
+
+    Spark sends 10,000, which for whole texts takes hundreds of MB of an executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def kept(df: DataFrame) -> DataFrame:
