@@ -14,13 +14,12 @@ The model is loaded once when the query starts.  Two ways to feed it:
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from posttone.ml.model import predict
+from posttone.ml.model import SentimentModel, predict
 from posttone.operators.dedupe import first_arrivals
 from posttone.plans.ingest import accepted_records, checked_records
 from posttone.sources.store import KeyedTable
@@ -36,7 +35,7 @@ def predictions_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_prediction_stream(
     messages: DataFrame,
-    model: PipelineModel,
+    model: SentimentModel,
     predictions: KeyedTable,
     checkpoint: str,
     trigger: dict | None = None,
@@ -60,7 +59,7 @@ def start_prediction_stream(
 
 def start_stored_posts_prediction(
     posts: DataFrame,
-    model: PipelineModel,
+    model: SentimentModel,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from posttone.ml import features, model
+from posttone.ml import features, forest, model
 from posttone.session import run_id, work_dir
 
 
@@ -92,3 +94,21 @@ def test_training_tasks_hold_a_bounded_number_of_posts(spark, monkeypatch):
     assert sum(sizes) == 950
     assert max(sizes) <= 110
     assert model.dealt(posts.limit(0)).count() == 0
+
+
+def test_forest_keeps_only_the_features_that_rows_have(spark):
+    # Made-up rows: each class has 200 features of its own among 10,000, in other parts for each row.
+    rows = [(i % 2, [i % 2 * 5000 + f for f in range(200) if f % 7 != i % 7]) for i in range(300)]
+    known = spark.createDataFrame(rows, "class int, features array<int>").selectExpr(
+        "features", "transform(features, f -> 1D) AS values", "class"
+    )
+    grown = [forest.grow(known.repartition(n), 2, 10_000, trees=10, max_depth=6, seed=1) for n in (1, 5)]
+    for name in ("feature", "threshold", "low", "counts"):
+        assert np.array_equal(getattr(grown[0], name), getattr(grown[1], name))
+    found = forest.SparseRows(pa.array([f for _, f in rows], pa.list_(pa.int32())), pa.array([[1.0] * len(f) for _, f in rows]), 10_000)
+    assert grown[0].classes(found).tolist() == [c for c, _ in rows]
+    assert found.dense(0, 300)[0].shape == (300, 401)
+    # Splits of one row against another, counted by hand: the value 2 of feature 3 parts the classes.
+    small = spark.createDataFrame([(0, 3, 1.0, c, 2, 2) for c in (0, 0)] + [(0, 3, 2.0, 1, 2, 2)] * 2,
+                                  "node int, feature int, value double, class int, all0 long, all1 long")
+    assert [tuple(r) for r in forest.best_splits(small, 2).collect()] == [(0, 2.0, 3, 2.0, 0, 2)]
