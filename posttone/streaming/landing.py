@@ -25,13 +25,14 @@ store provider for large id sets); no post text is kept in state.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from posttone.operators.enrich import enrich
+from posttone.operators.enrich import enrich, prepare
 from posttone.operators.parse import decode_value
 from posttone.operators.scoring import Scorer
 from posttone.plans.ingest import PARSED_FIELDS, lean_checked
@@ -178,6 +179,16 @@ def progress_log(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, PROGRESS_SCHEMA)
 
 
+def records_of(landed: DataFrame, new: DataFrame) -> DataFrame:
+    """The landed record of each new id, given the arrival key of one record per id.
+
+    What is left of an id are copies of that record.  They are dropped by id, as
+    scoring works by id too and then needn't shuffle the posts again.
+    """
+    found = landed.join(new, ["id", "broker_time", "kpartition", "koffset"], "left_semi")
+    return found.select(*PARSED_FIELDS).dropDuplicates(["id"])
+
+
 def start_posts_stream(
     landed: DataFrame,
     landing_path: str,
@@ -222,17 +233,23 @@ def start_posts_stream(
         ).first()
         if span["lo"] is None:
             return 0
-        records = (
+        landed_then = (
             spark.read.schema(LANDING_SCHEMA)
             .parquet(landing_path)
             .where(
                 F.col("landing_date").between(F.to_date(F.lit(span["lo"])), F.to_date(F.lit(span["hi"])))
                 & F.col("reject_reason").isNull()
             )
-            .join(new, ["id", "broker_time", "kpartition", "koffset"], "left_semi")
-            .dropDuplicates(["kpartition", "koffset"])
         )
-        enriched = enrich(records.select(*PARSED_FIELDS), ["id"], scorer)
+        # Read by the scorer, and by the join of the scores to the posts.
+        ready = prepare(records_of(landed_then, new)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store(enrich(ready, ["id"], scorer, prepared=True), batch_id)
+        finally:
+            ready.unpersist()
+        return int(span["n"])
+
+    def store(enriched: DataFrame, batch_id: int) -> None:
         rows = stamp_ingestion(posts.still_open(enriched), now_utc()).withColumn("batch_id", F.lit(int(batch_id)))
         folder = f"{posts.path}/batch_id={int(batch_id)}"
         if path_exists(spark, folder):
@@ -241,7 +258,6 @@ def start_posts_stream(
         rows.select(*BATCHED_POSTS_SCHEMA.fieldNames()).write.mode("append").partitionBy(
             "batch_id"
         ).parquet(posts.path)
-        return int(span["n"])
 
     return (
         first_seen_per_id(counted)

@@ -20,7 +20,7 @@ from posttone.schemas import LEXICON_SCHEMA
 from posttone.session import run_id, work_dir
 from posttone.sources.messages import file_stream
 from posttone.sources.store import posts_table, quarantine_table
-from posttone.streaming import dashboards
+from posttone.streaming import dashboards, landing
 from posttone.streaming.ingest import IngestSink, metrics_table, start_ingest_stream
 
 T0 = dt.datetime(2025, 3, 1)
@@ -225,3 +225,19 @@ def test_counts_written_by_two_threads_at_once(spark):
     assert sorted(tuple(r) for r in log.read().collect()) == [(0, 0), (1, 1), (2, 2)]
     files = spark.read.parquet(log.path)
     assert files.count() == 3
+
+
+def test_new_posts_are_shuffled_by_id_once_for_scoring(spark, sf001):
+    # Made-up records: two copies of one, and a later post under its id.
+    landed = spark.createDataFrame(
+        [(0, 5, 1, "good", "a"), (0, 5, 1, "good", "a"), (0, 9, 1, "bad", "b"), (1, 5, 2, "bad", "b")],
+        "kpartition int, koffset long, id long, text string, username string",
+    ).selectExpr(
+        "*", "TIMESTAMP'2025-03-01 00:00:00' AS broker_time", "'' AS timestamp", "1L AS like_count", "1L AS retweet_count"
+    )
+    new = landed.where("koffset = 5").select("id", "broker_time", "kpartition", "koffset").distinct()
+    records = landing.records_of(landed, new)
+    assert sorted((r["id"], r["text"]) for r in records.collect()) == [(1, "good"), (2, "bad")]
+    plan = records.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" in plan
+    assert "hashpartitioning(kpartition#" not in plan
