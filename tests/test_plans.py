@@ -7,7 +7,8 @@ import re
 
 from posttone import jobs
 from posttone.plans.context import Dataset
-from posttone.operators.enrich import label_text
+from posttone.operators.enrich import label_text, pack_tokens, unpack_tokens
+from posttone.plans.incremental import _by_date
 from posttone.plans.ingest import lean_checked
 from posttone.plans.reports import filter_time_range, top_negative_authors
 
@@ -53,3 +54,19 @@ def test_top_k_does_not_sort_everything(spark, sf001):
     posts = jobs.stored_posts(Dataset(spark, sf001))
     plan = _plan(top_negative_authors(posts, 10))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_tokens_come_back_after_a_shuffle(spark):
+    rows = [(1, "very good", ["very", "good"]), (2, "", []), (3, "one two", ["one two"]), (4, "a", None), (5, None, [])]
+    posts = spark.createDataFrame(rows, "id bigint, clean_text string, tokens array<string>")
+    packed = pack_tokens(posts)
+    assert {r["id"] for r in packed.where("tokens IS NOT NULL").collect()} == {3}
+    found = unpack_tokens(packed.repartition(3, "id"))
+    assert found.columns == posts.columns
+    assert sorted(map(tuple, found.collect())) == rows
+
+
+def test_posts_are_stored_by_date_without_shuffling_tokens(spark, sf001):
+    stored = jobs.up_to_date(Dataset(spark, sf001)).table.read()
+    above, below = _plan(_by_date(stored)).split("Exchange", 1)
+    assert "array_remove(split(" in above and "<=> tokens#" in below
