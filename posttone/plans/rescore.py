@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posttone.functions.labels import classify_polarity
+from posttone.operators.enrich import pack_tokens, unpack_tokens
 from posttone.operators.lexicon import Lexicon
-from posttone.operators.scoring import add_scores, lexicon_scorer
+from posttone.operators.scoring import join_scores, lexicon_scorer
 from posttone.schemas import POST_COLUMNS
 from posttone.sources.store import KeyedTable
 
 
 def rescore(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Stored posts with scores and label recomputed from their tokens."""
-    kept = posts.drop("polarity", "subjectivity", "label")
-    scored = add_scores(kept, ["id"], lexicon_scorer(lexicon))
+    scores = lexicon_scorer(lexicon)(posts.select("id", "clean_text", "tokens"), ["id"])
+    kept = pack_tokens(posts.drop("polarity", "subjectivity", "label"))
+    scored = unpack_tokens(join_scores(kept, ["id"], scores))
     return scored.withColumn("label", classify_polarity(F.col("polarity"))).select(*POST_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from posttone.operators.enrich import label_text, pack_tokens, unpack_tokens
 from posttone.plans.incremental import _by_date
 from posttone.plans.ingest import lean_checked
 from posttone.plans.reports import filter_time_range, top_negative_authors
+from posttone.plans.rescore import rescore
 
 
 def _plan(df) -> str:
@@ -70,3 +71,9 @@ def test_posts_are_stored_by_date_without_shuffling_tokens(spark, sf001):
     stored = jobs.up_to_date(Dataset(spark, sf001)).table.read()
     above, below = _plan(_by_date(stored)).split("Exchange", 1)
     assert "array_remove(split(" in above and "<=> tokens#" in below
+
+
+def test_rescoring_shuffles_no_tokens(spark, sf001):
+    ds = Dataset(spark, sf001)
+    above, below = _plan(rescore(jobs.stored_posts(ds), ds.lexicon())).split("Join", 1)
+    assert "array_remove(split(" in above and "<=> tokens#" in below
