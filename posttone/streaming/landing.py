@@ -142,6 +142,8 @@ PROGRESS_SCHEMA = T.StructType(
     ]
 )
 OBSERVED = "landed"
+# One record of an id.
+ARRIVAL_KEY = ["id", "broker_time", "kpartition", "koffset"]
 
 
 class BatchLog:
@@ -182,11 +184,12 @@ def progress_log(spark: SparkSession, path: str) -> BatchLog:
 def records_of(landed: DataFrame, new: DataFrame) -> DataFrame:
     """The landed record of each new id, given the arrival key of one record per id.
 
-    What is left of an id are copies of that record.  They are dropped by id, as
-    scoring works by id too and then needn't shuffle the posts again.
+    What is left of an id are copies of that record.  They are dropped by the whole
+    key, which the join has shuffled the records by.  Scoring by that key then
+    needn't shuffle them again either.
     """
-    found = landed.join(new, ["id", "broker_time", "kpartition", "koffset"], "left_semi")
-    return found.select(*PARSED_FIELDS).dropDuplicates(["id"])
+    found = landed.join(new, ARRIVAL_KEY, "left_semi")
+    return found.select(*ARRIVAL_KEY, *PARSED_FIELDS[1:]).dropDuplicates(ARRIVAL_KEY)
 
 
 def start_posts_stream(
@@ -244,7 +247,7 @@ def start_posts_stream(
         # Read by the scorer, and by the join of the scores to the posts.
         ready = prepare(records_of(landed_then, new)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store(enrich(ready, ["id"], scorer, prepared=True), batch_id)
+            store(enrich(ready, ARRIVAL_KEY, scorer, prepared=True), batch_id)
         finally:
             ready.unpersist()
         return int(span["n"])

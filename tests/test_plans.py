@@ -7,11 +7,12 @@ import re
 
 from posttone import jobs
 from posttone.plans.context import Dataset
-from posttone.operators.enrich import label_text, pack_tokens, unpack_tokens
+from posttone.operators.enrich import enrich, label_text, pack_tokens, prepare, unpack_tokens
 from posttone.plans.incremental import _by_date
 from posttone.plans.ingest import lean_checked
 from posttone.plans.reports import filter_time_range, top_negative_authors
 from posttone.plans.rescore import rescore
+from posttone.streaming.landing import ARRIVAL_KEY, records_of
 
 
 def _plan(df) -> str:
@@ -77,3 +78,16 @@ def test_rescoring_shuffles_no_tokens(spark, sf001):
     ds = Dataset(spark, sf001)
     above, below = _plan(rescore(jobs.stored_posts(ds), ds.lexicon())).split("Join", 1)
     assert "array_remove(split(" in above and "<=> tokens#" in below
+
+
+def test_new_posts_of_a_stream_are_shuffled_once(spark, sf001):
+    key = "id bigint, broker_time timestamp, kpartition int, koffset bigint"
+    fields = "text string, username string, timestamp string, like_count bigint, retweet_count bigint"
+    at = dt.datetime(2025, 3, 1)
+    record = (1, at, 0, 5, "good", "ann", None, 1, 1)
+    landed = spark.createDataFrame([record, record, (1, at, 0, 6, "bad", "ann", None, 1, 1)], f"{key}, {fields}")
+    records = records_of(landed, spark.createDataFrame([record[:4]], key).hint("merge"))
+    posts = enrich(prepare(records), ARRIVAL_KEY, Dataset(spark, sf001).scorer(), prepared=True)
+    assert [(r["id"], r["text"]) for r in posts.collect()] == [(1, "good")]
+    # The join shuffles the records; dropping copies needs nothing more.
+    assert "Exchange" not in _plan(records).split("SortMergeJoin", 1)[0]
